@@ -12,26 +12,37 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
+_MICROS_PER_DAY = 86_400_000_000
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """A zoned instant as the UTC wall clock (``timestamp_ntz``).
-
-    Independent of the session time zone: the instant is first rendered in
-    the session zone and then moved from that zone to UTC.
-    """
-    return F.convert_timezone(None, F.lit("UTC"), ts)
+def instant_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a zoned instant (``timestamp``)."""
+    return F.unix_micros(ts)
 
 
 def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a zoned instant."""
-    return F.to_date(utc_wall_clock(ts))
+    """The UTC calendar date of a zoned instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def date_micros(d: Column) -> Column:
+    """Microseconds since the epoch of midnight UTC starting date ``d``."""
+    return F.unix_date(d).cast("long") * F.lit(_MICROS_PER_DAY)
 
 
 def ntz_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
+    """Microseconds since the epoch of a ``timestamp_ntz`` read as UTC.
+
+    Built from the wall-clock fields, because converting or diffing NTZ
+    values passes through the session zone and shifts times that fall in a
+    daylight-saving gap there.
+    """
+    return (
+        date_micros(F.to_date(ts))
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    )
 
 
 def yyyymmdd(d: Column) -> Column:

@@ -39,16 +39,17 @@ def event_quality_report(
 ) -> DataFrame:
     """Thirteen (check, column_name, records) counts, zeros included.
 
-    Records are first reduced to one row per (file, line) carrying its copy
-    count and per-record flags, then per file, then to one row; the
-    manifest join happens at file grain.
+    One aggregation reduces the records to one row per file with every
+    flag counted; the manifest join happens at that file grain, and a
+    final one-row aggregation totals the counts. Duplicates are rows minus
+    distinct (file, line) keys, since a key identifies one record.
     """
     tokens = tuple(missing_tokens)
     text = cl.EVENT_TEXT_COLUMNS
     event_time = F.col("event_time")
     valid_time = cl.parse_event_time(event_time)
     late = valid_time.isNotNull() & (
-        F.timestamp_diff("MICROSECOND", valid_time, cal.utc_wall_clock(F.col("received_at"))) > _LATE_AFTER_MICROS
+        cal.instant_micros(F.col("received_at")) - cal.ntz_micros(valid_time) > _LATE_AFTER_MICROS
     )
     flags = {f"m_{c}": cl.is_missing(F.col(c), tokens) for c in text}
     flags["invalid_time"] = cl.is_invalid_event_time(event_time, tokens)
@@ -89,10 +90,10 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     second day after its event date; the delay is in hours, both times UTC.
     """
     t = F.col("event_time")
-    received = cal.utc_wall_clock(F.col("received_at"))
+    received = cal.instant_micros(F.col("received_at"))
     d = F.to_date(t)
-    cutoff = F.date_add(d, 2).cast("timestamp_ntz")
-    delay_hours = F.timestamp_diff("MICROSECOND", t, received) / F.lit(3_600_000_000.0)
+    cutoff = cal.date_micros(F.date_add(d, 2))
+    delay_hours = (received - cal.ntz_micros(t)) / F.lit(3_600_000_000.0)
     return (
         raw.where(t.isNotNull())
         .groupBy(d.alias("event_date"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarts.operators import activity, cohorts, fact, growth, load, members, miles, quality, reports
+from milemarts.plans import build
 from milemarts.sources import tables as io
 
 # Settings of the original report: a 2025-only calendar, fixed churn cutoffs
@@ -334,3 +335,12 @@ def approx_user_miles_quantiles_monthly(spark: SparkSession, data_dir: str) -> D
 
 def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return miles.top_earners(user_activity_monthly(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch build into a fresh folder; rows written per table."""
+    landed = landed_events(spark, data_dir)
+    return build.build_marts(spark, landed, io.fresh_dir(spark, "build_marts"), as_of=run_stamp(landed))

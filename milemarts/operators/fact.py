@@ -104,24 +104,17 @@ def first_last_event(fact: DataFrame) -> DataFrame:
     )
 
 
-def date_dimension(
-    spark: SparkSession,
-    start: str | _dt.date = "2025-01-01",
-    end: str | _dt.date = "2025-12-31",
-) -> DataFrame:
-    """A calendar with one row per day from ``start`` to ``end``, both included.
+def calendar_columns(days: DataFrame, day_col: str = "base_date") -> DataFrame:
+    """Calendar attributes for each date in column ``day_col`` of ``days``.
 
     Weeks start on Monday; ``week`` is 'W' and the unpadded ISO week number
     (without a year, so key on ``week_start_date``), ``month`` is YYYY-MM and
-    ``quarter`` Q1 to Q4. The range is generated by Spark, not the driver.
+    ``quarter`` Q1 to Q4.
     """
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("base_date")
-    )
-    d = F.col("base_date")
+    d = F.col(day_col)
     week_start = F.trunc(d, "week")
     return days.select(
-        d,
+        d.alias("base_date"),
         F.date_format(d, "yyyyMMdd").alias("yyyymmdd"),
         F.date_format(d, "EEEE").alias("day_name"),
         week_start.alias("week_start_date"),
@@ -133,3 +126,22 @@ def date_dimension(
         F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter"),
         F.trunc(d, "year").alias("year_start"),
     )
+
+
+def date_dimension(
+    spark: SparkSession,
+    start: str | _dt.date = "2025-01-01",
+    end: str | _dt.date = "2025-12-31",
+) -> DataFrame:
+    """A calendar with one row per day from ``start`` to ``end``, both included."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("base_date")
+    )
+    return calendar_columns(days)
+
+
+def date_dimension_for(fact: DataFrame) -> DataFrame:
+    """A calendar over the fact's dated span, generated on the executors."""
+    span = fact.agg(F.min("event_date_utc").alias("lo"), F.max("event_date_utc").alias("hi"))
+    days = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("base_date"))
+    return calendar_columns(days)

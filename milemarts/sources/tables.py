@@ -74,13 +74,19 @@ def write_table(
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and
     keeps the others, which is how incremental refreshes rewrite touched
-    ``dt`` partitions.
+    ``dt`` partitions. A partitioned write is first rebalanced on the
+    partition columns: adaptive execution then groups each partition's rows
+    into few tasks (few, large files) and splits a partition that is too
+    big for one task, so a hot day never lands in a single writer.
     """
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if cols:
+        df = df.hint("rebalance", *cols)
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    if cols:
+        writer = writer.partitionBy(*cols)
     writer.parquet(path)
 
 

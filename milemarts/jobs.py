@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarts.operators import activity, cohorts, fact, growth, load, members, miles, quality, reports
-from milemarts.plans import build
+from milemarts.plans import build, incremental
 from milemarts.sources import tables as io
 
 # Settings of the original report: a 2025-only calendar, fixed churn cutoffs
@@ -344,3 +344,37 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch build into a fresh folder; rows written per table."""
     landed = landed_events(spark, data_dir)
     return build.build_marts(spark, landed, io.fresh_dir(spark, "build_marts"), as_of=run_stamp(landed))
+
+
+def lifetime_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime snapshot of records received before 2025-06-01, merged with the rest."""
+    store = io.fresh_dir(spark, "lifetime_snapshots")
+    return incremental.lifetime_merge_run(spark, landed_events(spark, data_dir), store)
+
+
+def lifetime_snapshot_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lifetime snapshot per landing day; users, events and changes per day."""
+    store = io.fresh_dir(spark, "lifetime_chain")
+    return incremental.build_snapshot_chain(spark, landed_events(spark, data_dir), store)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landing day to an incrementally maintained fact and marts.
+
+    The backlog is applied in one run: each landing day owns its own
+    sub-partitions, so the stored tables equal those of applying the days
+    one by one in date order.
+    """
+    store = io.fresh_dir(spark, "incremental")
+    return incremental.refresh(spark, store, landed_events(spark, data_dir))
+
+
+def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension maintained by upserting landing-day batches.
+
+    The backlog of landing days is upserted as one batch; the merge rules
+    are minima and maxima, so the result equals applying the days in order.
+    """
+    store = io.fresh_dir(spark, "dim_users")
+    landed = landed_events(spark, data_dir)
+    return incremental.apply_dimension_batch(spark, store, "backlog", landed)

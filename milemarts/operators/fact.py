@@ -21,9 +21,13 @@ from milemarts.functions import cleaning as cl
 FACT_COLUMNS = [f.name for f in S.FACT_EVENTS.fields]
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """The event fact: event date, and 'null' for missing ids and dimensions."""
-    S.require_columns(raw, ["event_time", "miles_amount", *cl.DIMENSION_COLUMNS], "raw events")
+def clean_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The event fact: event date, and 'null' for missing ids and dimensions.
+
+    Columns named in ``keep`` (such as a landing day) are carried along
+    after the fact's own columns.
+    """
+    S.require_columns(raw, ["event_time", "miles_amount", *cl.DIMENSION_COLUMNS, *keep], "raw events")
     event_date = F.to_date("event_time")
     return raw.select(
         event_date.alias("event_date_utc"),
@@ -32,6 +36,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
         F.col("miles_amount").cast("double").alias("miles_amount"),
         *[cl.label_null(F.col(c)).alias(c) for c in ("platform", "utm_source", "country")],
         cal.yyyymmdd(event_date).alias("dt"),
+        *keep,
     )
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarts.operators import activity, cohorts, fact, growth, load, members, miles, quality, reports
-from milemarts.plans import build, incremental
+from milemarts.plans import build, incremental, resume
+from milemarts.streaming import streams
 from milemarts.sources import tables as io
 
 # Settings of the original report: a 2025-only calendar, fixed churn cutoffs
@@ -378,3 +379,37 @@ def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = io.fresh_dir(spark, "dim_users")
     landed = landed_events(spark, data_dir)
     return incremental.apply_dimension_batch(spark, store, "backlog", landed)
+
+
+def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed files one by one with a commit log, stop halfway, restart, finish."""
+    landed = landed_events(spark, data_dir)
+    store = io.fresh_dir(spark, "resume_ingest")
+    return resume.resume_ingest_run(spark, landed, landing_files(spark, data_dir), store, as_of=build.fixed_stamp(spark, run_stamp(landed)))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.landed_stream(spark, io.table_path(data_dir, "miles_events"))
+
+
+def stream_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact appended by a streaming query; returns the sink's content."""
+    return streams.stream_event_fact(spark, _stream(spark, data_dir), io.fresh_dir(spark, "stream_event_fact"))
+
+
+def stream_active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily active users with late records dropped and counted."""
+    return streams.stream_active_users_daily(spark, _stream(spark, data_dir), io.fresh_dir(spark, "stream_dau"))
+
+
+def stream_user_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user lifetime maintained from the stream with per-user state."""
+    return streams.stream_user_lifetime(spark, _stream(spark, data_dir), io.fresh_dir(spark, "stream_lifetime"))
+
+
+def stream_growth_accounting_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly growth accounting restated from the stream as events arrive."""
+    return streams.stream_growth_accounting_weekly(spark, _stream(spark, data_dir), io.fresh_dir(spark, "stream_growth"))

@@ -180,12 +180,15 @@ def build_snapshot_chain(spark: SparkSession, landed: DataFrame, store: str) ->
     # semi join broadcasts it.
     snapshots = expanded.join(F.broadcast(landing_days), "snapshot_date", "left_semi")
     io.write_table(snapshots, store, partition_by="snapshot_date", dynamic=True)
-    return snapshot_summary(spark, store)
+    return snapshot_summary(spark, store, landing_days)
 
 
-def snapshot_summary(spark: SparkSession, store: str) -> DataFrame:
-    """Per stored snapshot: users, total events and users changed that day."""
-    return (
+def snapshot_summary(spark: SparkSession, store: str, landing_days: DataFrame) -> DataFrame:
+    """Per landing day: the snapshot's users, total events and users changed that day.
+
+    A day whose snapshot is empty (no loadable record received yet) reads 0.
+    """
+    per_snapshot = (
         spark.read.parquet(store)
         .groupBy("snapshot_date")
         .agg(
@@ -194,6 +197,10 @@ def snapshot_summary(spark: SparkSession, store: str) -> DataFrame:
             F.count_if(F.col("updated_on") == F.col("snapshot_date")).alias("users_changed"),
         )
     )
+    return landing_days.join(per_snapshot, "snapshot_date", "left").select(
+        "snapshot_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("users", "total_events", "users_changed")],
+    )
 
 
 # ---------------------------------------------------------------- user dimension upsert

@@ -215,8 +215,11 @@ def stream_growth_accounting_weekly(spark: SparkSession, stream: DataFrame, out_
         .start()
     )
     _run(q)
-    cols = ["week_start", "new_user_count", "retained_user_count", "resurrected_user_count", "churned_user_count", "dt"]
-    return spark.read.parquet(growth_path).select(*cols)
+    schema = (
+        "week_start date, new_user_count bigint, retained_user_count bigint, "
+        "resurrected_user_count bigint, churned_user_count bigint, dt string"
+    )
+    return spark.read.schema(schema).parquet(growth_path)
 
 
 __all__ = [

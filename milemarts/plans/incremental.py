@@ -25,6 +25,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from milemarts import schema as S
 from milemarts.functions import calendar as cal
@@ -121,8 +122,9 @@ def advance_snapshot(spark: SparkSession, store: str, day: _dt.date, day_records
     ``updated_on``, the last landing day that changed them.
     """
     delta = lifetime_of(day_records).withColumn("updated_on", _day(day))
-    if os.path.exists(store):
-        earlier = spark.read.parquet(store).where(F.col("snapshot_date") < _day(day))
+    stored = io.read_if_exists(spark, store)
+    if stored is not None:
+        earlier = stored.where(F.col("snapshot_date") < _day(day))
         latest = earlier.agg(F.max("snapshot_date")).scalar()
         previous = earlier.where(F.col("snapshot_date") == latest).drop("snapshot_date")
     else:
@@ -241,8 +243,9 @@ def apply_dimension_batch(spark: SparkSession, store: str, version: str, batch_l
     only its own, so rerunning a batch replaces just what it wrote.
     """
     delta = fact.user_dimension(load.load_raw_events(batch_landed))
-    if os.path.exists(store):
-        earlier = spark.read.parquet(store).where(F.col("version") < F.lit(version))
+    stored = io.read_if_exists(spark, store)
+    if stored is not None:
+        earlier = stored.where(F.col("version") < F.lit(version))
         latest = earlier.agg(F.max("version")).scalar()
         current = earlier.where(F.col("version") == latest).drop("version")
     else:
@@ -257,7 +260,7 @@ def apply_dimension_batch(spark: SparkSession, store: str, version: str, batch_l
 
 def read_fact(spark: SparkSession, store: str) -> DataFrame:
     """The incrementally maintained fact, with each row's ``batch_date``."""
-    schema = S.FACT_EVENTS.add("batch_date", "date")
+    schema = T.StructType([*S.FACT_EVENTS.fields, T.StructField("batch_date", T.DateType())])
     return spark.read.schema(schema).parquet(os.path.join(store, "fct_events_d"))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from milemarts import schema as S
 from milemarts.operators import load
+from milemarts.sources import tables as io
 
 RAW_COLUMNS = [f.name for f in S.RAW_EVENTS.fields]
 LANDED_COLUMNS = [f.name for f in S.LANDED_EVENTS.fields]
@@ -53,15 +54,15 @@ COMMITTED = "committed"
 
 def commit_log(spark: SparkSession, store: str) -> DataFrame:
     """The committed files: one row per file whose rows are all stored."""
-    loaded = spark.read.parquet(os.path.join(store, "loaded"))
+    loaded = io.read_if_exists(spark, os.path.join(store, "loaded"))
+    if loaded is None:
+        return spark.createDataFrame([], "file_name string, committed_run timestamp")
     return loaded.where(F.col("reason") == F.lit(COMMITTED)).select(
         F.col("source_file").alias("file_name"), F.col("etl_at_utc").alias("committed_run")
     )
 
 
 def committed_files(spark: SparkSession, store: str) -> set[str]:
-    if not os.path.exists(os.path.join(store, "loaded")):
-        return set()
     return {r["file_name"] for r in commit_log(spark, store).select("file_name").toLocalIterator()}
 
 
@@ -125,15 +126,21 @@ def ingest_files(
     return committed
 
 
+def _committed_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of committed files only; an interrupted file's rows stay invisible."""
+    loaded = spark.read.parquet(os.path.join(store, "loaded"))
+    files = commit_log(spark, store).select(F.col("file_name").alias("source_file"))
+    return loaded.join(files, "source_file", "left_semi")
+
+
 def loaded_raw(spark: SparkSession, store: str) -> DataFrame:
     """The raw table assembled from every committed file."""
-    loaded = spark.read.parquet(os.path.join(store, "loaded"))
-    return loaded.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    return _committed_rows(spark, store).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
 def loaded_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """The quarantined records of every committed file, as landed."""
-    loaded = spark.read.parquet(os.path.join(store, "loaded")).where(F.col("reason") == F.lit(load.QUARANTINE_REASON))
+    loaded = _committed_rows(spark, store).where(F.col("reason") == F.lit(load.QUARANTINE_REASON))
     return loaded.select(
         F.col("landed_event_time").alias("event_time"),
         "user_id",

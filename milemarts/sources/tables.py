@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from milemarts import schema as S
@@ -90,12 +91,37 @@ def write_table(
     writer.parquet(path)
 
 
+TEXT_PARTITIONS = ("dt",)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A stored table; give ``schema`` so that ``dt`` reads back as text."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """A stored table.
+
+    Without ``schema`` the stored schema is used, except that a ``dt``
+    partition column always reads back as text (``yyyyMMdd``), never as the
+    number Spark would infer from the folder names.
+    """
+    if schema is None:
+        inferred = spark.read.parquet(path).schema
+        schema = T.StructType(
+            [T.StructField(f.name, T.StringType(), True) if f.name in TEXT_PARTITIONS else f for f in inferred.fields]
+        )
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None when nothing has been stored there yet.
+
+    Works on any file system Spark reads (local, HDFS, object stores): an
+    absent or empty folder is reported by Spark as a missing path or as a
+    schema it cannot infer.
+    """
+    try:
+        return read_table(spark, path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def shared_root(spark: SparkSession) -> str:

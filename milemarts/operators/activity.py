@@ -72,8 +72,12 @@ def active_users(
     else:
         measure = F.count_distinct("user_id").cast("long").alias(count_name)
     sets = [[F.col("_p"), F.col(d2)], [F.col("_p"), F.col(d1)], [F.col("_p"), F.col(d1), F.col(d2)], [F.col("_p")]]
+    # Distinct (period, segment, user) rows first: a map-side reduction of
+    # the events (a hot user becomes one row per period and segment), so the
+    # four-fold grouping-sets expansion runs on the reduced rows.
     agg = (
         df.select("_p", d1, d2, "user_id")
+        .distinct()
         .groupingSets(sets, "_p", d1, d2)
         .agg(measure, F.grouping(d1).alias("_g1"), F.grouping(d2).alias("_g2"))
     )

@@ -92,6 +92,11 @@ def first_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.first_last_event(_fact(spark, data_dir))
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar over the dated span of the events, one row per day."""
+    return fact.date_dimension_for(_fact(spark, data_dir))
+
+
 # ---------------------------------------------------------------- active users and activity
 
 

@@ -115,3 +115,16 @@ SELECT f.user_id,
 FROM f JOIN l ON f.user_id = l.user_id AND l.rn = 1
 WHERE f.rn = 1
 """
+
+DIM_DATE_SQL = EVENT_CTES + """
+, span AS (SELECT min(event_date_utc) AS lo, max(event_date_utc) AS hi FROM fact),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span WHERE lo IS NOT NULL)
+SELECT d AS base_date, strftime(d, '%Y%m%d') AS yyyymmdd, dayname(d) AS day_name,
+       CAST(date_trunc('week', d) AS DATE) AS week_start_date,
+       CAST(date_trunc('week', d) + INTERVAL 6 DAY AS DATE) AS week_end_date,
+       'W' || CAST(weekofyear(d) AS VARCHAR) AS week,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date, strftime(d, '%Y-%m') AS month,
+       CAST(date_trunc('quarter', d) AS DATE) AS quarter_start_date, 'Q' || CAST(quarter(d) AS VARCHAR) AS quarter,
+       CAST(date_trunc('year', d) AS DATE) AS year_start
+FROM days
+"""

@@ -36,13 +36,16 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.LANDING_FILES).parquet(path)
 
 
-def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed event CSV as landed text, with the landing columns added.
-
-    Every field is read as text and columns are selected by header name, so
-    the column order of the file does not matter. ``received_at`` is the
-    file's modification time and ``source_file`` its path; ``line_no`` is
-    unknown for CSV input and left NULL.
+def read_events_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Headed event CSV files as landed text, with the landing columns added.
+
+    Every field is read as text exactly as written (no trimming; an empty
+    field stays an empty string, which the loader treats as missing), and
+    columns are selected by header name, so the column order of the files
+    does not matter. ``received_at`` is each file's modification time and
+    ``source_file`` its path; ``line_no`` is unknown for CSV input and left
+    NULL. ``multiline`` allows quoted fields with line breaks (long campaign
+    tags), at the cost of reading each file in one task.
     """
     from pyspark.sql import functions as F
 
@@ -50,8 +53,11 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", multiline)
         .option("mode", "FAILFAST")
         .option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     S.require_columns(raw, text_cols, "event CSV")

@@ -88,13 +88,17 @@ def build_marts(
 ) -> DataFrame:
     """Build all fourteen tables under ``out_dir``; return (table_name, row_count).
 
-    Invalid-time records go to ``quarantine_events``. Empty input yields
+    Invalid-time records are appended to ``quarantine_events`` (partitioned
+    by landing day, replaced per day on reruns). Empty input yields
     empty tables that read back with their full schemas.
     """
     stamp = fixed_stamp(spark, as_of)
     written: dict[str, DataFrame] = {}
 
-    _store(spark, load.quarantine_bad_events(landed), out_dir, QUARANTINE_TABLE, False, None)
+    # The quarantine is appended to by landing day: a run replaces only the
+    # landing days it carries, so reruns never duplicate quarantined rows.
+    quarantined = load.quarantine_bad_events(landed).withColumn("batch_date", cal.utc_date(F.col("received_at")))
+    io.write_table(quarantined, os.path.join(out_dir, QUARANTINE_TABLE), partition_by="batch_date", dynamic=True)
     raw = _store(spark, load.load_raw_events(landed, as_of=stamp), out_dir, "raw_events_d", True, None)
     written["raw_events_d"] = raw
     written["dim_users"] = _store(spark, fact.user_dimension(raw), out_dir, "dim_users", False, stamp)

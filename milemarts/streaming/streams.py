@@ -85,14 +85,16 @@ def _on_time(event_date, received_at):
 def stream_active_users_daily(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Daily active users from on-time records; late records are dropped and counted.
 
-    Each micro-batch stores, under its batch id, its distinct on-time
-    (day, user) pairs, its late-record counts per day and its latest landing
-    time. A day closes once some record landed at or after the end of the
-    following day; closed days are then written to ``daily`` (replacing
-    their partitions). The returned table covers every day seen, open days
-    included, from the stored batch outputs.
+    Each micro-batch stores its distinct on-time (day, user) pairs and its
+    late-record counts partitioned by (event_date, batch_id), replacing only
+    its own partitions, so a replayed batch rewrites the same files. Then
+    only the days the batch touched are recounted, reading just those days'
+    partitions, and written to ``daily`` with ``closed`` set once some record
+    has landed at or after the end of the following day; a closed day's
+    count is final. The returned table holds every day seen.
     """
     state = os.path.join(out_dir, "_state")
+    daily = os.path.join(out_dir, "daily")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         raw = load.load_raw_events(batch).where(F.col("event_time").isNotNull())
@@ -102,20 +104,19 @@ def stream_active_users_daily(spark: SparkSession, stream: DataFrame, out_dir: s
             _on_time(F.to_date("event_time"), F.col("received_at")).alias("on_time"),
             "received_at",
         ).withColumn("batch_id", F.lit(batch_id))
-        io.write_table(
-            rows.where("on_time").select("event_date", "user_id", "batch_id").distinct(),
-            os.path.join(state, "pairs"), partition_by="batch_id", dynamic=True,
+        pairs = rows.where("on_time").select("event_date", "user_id", "batch_id").distinct()
+        io.write_table(pairs, os.path.join(state, "pairs"), partition_by=["event_date", "batch_id"], dynamic=True)
+        late = rows.groupBy("event_date", "batch_id").agg(
+            F.count_if(~F.col("on_time")).alias("dropped"), F.max("received_at").alias("last_received")
         )
-        io.write_table(
-            rows.groupBy("event_date", "batch_id").agg(
-                F.count_if(~F.col("on_time")).alias("dropped"), F.max("received_at").alias("last_received")
-            ),
-            os.path.join(state, "days"), partition_by="batch_id", dynamic=True,
-        )
-        totals = _daily_totals(spark, state)
-        seen_until = totals.agg(F.max("last_received")).scalar()
-        closed = totals.where(~_on_time(F.col("event_date"), seen_until))
-        io.write_table(closed.drop("last_received"), os.path.join(out_dir, "daily"), partition_by="event_date", dynamic=True)
+        io.write_table(late, os.path.join(state, "days"), partition_by=["event_date", "batch_id"], dynamic=True)
+        touched = F.broadcast(late.select("event_date").distinct())
+        stored_pairs = spark.read.parquet(os.path.join(state, "pairs")).join(touched, "event_date", "left_semi")
+        stored_days = spark.read.parquet(os.path.join(state, "days"))
+        seen_until = stored_days.agg(F.max("last_received")).scalar()
+        counts = _day_counts(stored_pairs, stored_days.join(touched, "event_date", "left_semi"))
+        out = counts.withColumn("closed", ~_on_time(F.col("event_date"), seen_until))
+        io.write_table(out, daily, partition_by="event_date", dynamic=True)
 
     q = (
         stream.writeStream.foreachBatch(per_batch)
@@ -124,21 +125,17 @@ def stream_active_users_daily(spark: SparkSession, stream: DataFrame, out_dir: s
         .start()
     )
     _run(q)
-    return _daily_totals(spark, state).drop("last_received")
+    return spark.read.schema("dau bigint, dropped_records bigint, closed boolean, event_date date").parquet(daily).select(
+        "event_date", "dau", "dropped_records"
+    )
 
 
-def _daily_totals(spark: SparkSession, state: str) -> DataFrame:
-    pairs = spark.read.parquet(os.path.join(state, "pairs"))
-    days = spark.read.parquet(os.path.join(state, "days"))
+def _day_counts(pairs: DataFrame, days: DataFrame) -> DataFrame:
+    """Distinct on-time users and late records per day, over all stored batches."""
     dau = pairs.groupBy("event_date").agg(F.count_distinct("user_id").alias("dau"))
-    per_day = days.groupBy("event_date").agg(
-        F.sum("dropped").cast("long").alias("dropped_records"), F.max("last_received").alias("last_received")
-    )
-    return per_day.join(dau, "event_date", "left").select(
-        "event_date",
-        F.coalesce(F.col("dau"), F.lit(0)).cast("long").alias("dau"),
-        "dropped_records",
-        "last_received",
+    late = days.groupBy("event_date").agg(F.sum("dropped").cast("long").alias("dropped_records"))
+    return late.join(dau, "event_date", "left").select(
+        F.coalesce(F.col("dau"), F.lit(0)).cast("long").alias("dau"), "dropped_records", "event_date"
     )
 
 

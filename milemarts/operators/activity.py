@@ -85,10 +85,10 @@ def active_users(
         F.when(F.col("_g1") == 1, F.lit(all_label)).otherwise(F.col(d1)).alias(d1),
         F.when(F.col("_g2") == 1, F.lit(all_label)).otherwise(F.col(d2)).alias(d2),
     ]
-    cols = [*period_out, *labelled, F.col(count_name)]
-    if not approximate:
-        cols.append(cal.yyyymmdd(F.col("_p")).alias("dt"))
-    return agg.select(*cols)
+    if approximate:
+        # Estimates are keyed by the period start alone, without label or dt.
+        return agg.select(period_out[0], *labelled, F.col(count_name))
+    return agg.select(*period_out, *labelled, F.col(count_name), cal.yyyymmdd(F.col("_p")).alias("dt"))
 
 
 def user_lifetime(fact: DataFrame) -> DataFrame:

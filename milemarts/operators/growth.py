@@ -33,14 +33,10 @@ def _classified(fact: DataFrame, g: Grain, date_range: tuple[str, str] | None) -
     the first period still comes from all of the user's dated events.
     """
     d = F.col("event_date_utc")
-    if date_range is None:
-        in_range: Column = F.lit(True)
-    else:
-        in_range = d.between(F.lit(date_range[0]).cast("date"), F.lit(date_range[1]).cast("date"))
     periods = (
         fact.where(d.isNotNull())
         .groupBy("user_id", g.start(d).alias("_p"))
-        .agg(F.max(in_range).alias("_in"))
+        .agg(F.max(_in_range(date_range)).alias("_in"))
     )
     w = Window.partitionBy("user_id").orderBy("_p")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -67,15 +63,23 @@ def _churn_date(g: Grain) -> Column:
     return F.when(F.col("_next").isNull() | (F.col("_next") != nxt), nxt)
 
 
-def _horizon(classified: DataFrame, churn_through: str | _dt.date | None) -> Column:
+def _in_range(date_range: tuple[str, str] | None) -> Column:
+    d = F.col("event_date_utc")
+    if date_range is None:
+        return d.isNotNull()
+    return d.between(F.lit(date_range[0]).cast("date"), F.lit(date_range[1]).cast("date"))
+
+
+def _horizon(fact: DataFrame, g: Grain, churn_through, date_range) -> Column:
     """The last period churn may be dated to, as a column.
 
-    The default, the latest active period, is a scalar subquery: it stays in
-    the plan and runs as a one-row aggregate, never through the driver.
+    The default, the latest active period, is a scalar subquery: a global
+    maximum over the events (one partial value per task), evaluated once in
+    the plan, never through the driver.
     """
     if churn_through is not None:
         return F.lit(str(churn_through)).cast("date")
-    return classified.agg(F.max("_p")).scalar()
+    return fact.where(_in_range(date_range)).agg(F.max(g.start(F.col("event_date_utc")))).scalar()
 
 
 def user_status(fact: DataFrame, grain: str | Grain, date_range: tuple[str, str] | None = None) -> DataFrame:
@@ -96,7 +100,7 @@ def churned_users(
     g = grain_of(grain)
     c = _classified(fact, g, date_range)
     churn = _churn_date(g)
-    return c.where(churn.isNotNull() & (churn <= _horizon(c, churn_through))).select(
+    return c.where(churn.isNotNull() & (churn <= _horizon(fact, g, churn_through, date_range))).select(
         churn.alias(g.period_col), "user_id", F.lit(CHURNED).alias("user_status")
     )
 
@@ -111,12 +115,17 @@ def growth_accounting(
 
     Each classified row emits its own status and, when the user is absent
     next period, a churn row for that period; both come from one pass over
-    the window output, then one aggregation by period.
+    the window output, then one aggregation by period. With the default
+    horizon, periods after the latest active one are cut from the
+    aggregated table (one row per period, bounded by the calendar), so the
+    events are read once.
     """
     g = grain_of(grain)
     c = _classified(fact, g, date_range)
     churn = _churn_date(g)
-    keep_churn = churn.isNotNull() & (churn <= _horizon(c, churn_through))
+    keep_churn = churn.isNotNull()
+    if churn_through is not None:
+        keep_churn = keep_churn & (churn <= F.lit(str(churn_through)).cast("date"))
     entries = F.array(
         F.struct(F.col("_p").alias("period"), _status(g).alias("status")),
         F.when(keep_churn, F.struct(churn.alias("period"), F.lit(CHURNED).alias("status"))),
@@ -128,6 +137,10 @@ def growth_accounting(
             for s in (NEW, RETAINED, RESURRECTED, CHURNED)
         ]
     )
+    if churn_through is None:
+        active = F.col("new_user_count") + F.col("retained_user_count") + F.col("resurrected_user_count")
+        last_active = F.max(F.when(active > 0, F.col("period"))).over(Window.partitionBy())
+        counts = counts.withColumn("_last", last_active).where(F.col("period") <= F.col("_last"))
     return counts.select(
         F.col("period").alias(g.period_col),
         "new_user_count",

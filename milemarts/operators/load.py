@@ -50,7 +50,10 @@ def load_raw_events(
     S.require_columns(landed, [f.name for f in S.LANDED_EVENTS.fields], "landed events")
     tokens = tuple(missing_tokens)
     cleaned = {c: cl.null_if_missing(F.col(c), tokens) for c in cl.EVENT_TEXT_COLUMNS}
-    event_time = cl.parse_event_time(cleaned["event_time"])
+    # After the filter a time is either missing or valid, so the pattern test
+    # need not run a second time: the cast alone yields the value, and NULL
+    # for the missing tokens, none of which reads as a timestamp.
+    event_time = cleaned["event_time"].try_cast("timestamp_ntz")
     return landed.where(_loadable(landed, tokens)).select(
         event_time.alias("event_time"),
         *[cleaned[c].alias(c) for c in ("user_id", "event_type", "transaction_category")],

@@ -109,13 +109,14 @@ def build_marts(
     fact_cols = stored_fact.select(*fact.FACT_COLUMNS)
     written["dim_date"] = _store(spark, fact.date_dimension_for(fact_cols), out_dir, "dim_date", False, stamp)
 
+    # Working table shared by the three active-user marts; read in full, so
+    # it is not partitioned.
     segments = _store(
         spark,
-        fact_cols.select("event_date_utc", "user_id", "country", "transaction_category").distinct()
-        .withColumn("dt", F.date_format("event_date_utc", "yyyyMMdd")),
+        fact_cols.select("event_date_utc", "user_id", "country", "transaction_category").distinct(),
         out_dir,
         "_user_day_segments",
-        True,
+        False,
         None,
     )
     for name, grain in (("s_active_users_d", "day"), ("s_active_users_w", "week"), ("s_active_users_m", "month")):

@@ -83,3 +83,8 @@ def test_utc_helpers_ignore_the_session_zone(spark):
     assert micros == int((dt.datetime(2025, 3, 9, 2, 30, 0, 250000) - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     inst = spark.createDataFrame([(dt.datetime(2025, 3, 9, 23, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
     assert inst.select(cal.utc_date(F.col("ts")).alias("d")).first().d == dt.date(2025, 3, 9)
+
+
+def test_no_missing_token_reads_as_a_time(spark):
+    df = spark.createDataFrame([(t,) for t in cl.MISSING_TOKENS], "s string")
+    assert df.where(F.col("s").try_cast("timestamp_ntz").isNotNull()).count() == 0

@@ -283,26 +283,50 @@ def apply_batches(spark: SparkSession, store: str, landed_batch: DataFrame) -> D
     return rows.select("dt", "batch_date").distinct()
 
 
-def refresh_marts(spark: SparkSession, store: str, touched: DataFrame) -> None:
+def _covering_days(days: list[_dt.date], grain: str) -> set[_dt.date]:
+    """Every date of the weeks (Monday to Sunday) or months containing ``days``."""
+    out: set[_dt.date] = set()
+    for d in days:
+        if grain == "week":
+            start = d - _dt.timedelta(days=d.weekday())
+            out.update(start + _dt.timedelta(days=i) for i in range(7))
+        else:
+            start = d.replace(day=1)
+            nxt = (start + _dt.timedelta(days=32)).replace(day=1)
+            out.update(start + _dt.timedelta(days=i) for i in range((nxt - start).days))
+    return out
+
+
+def _dt_filter(dts: set[str | None]) -> Column:
+    """A ``dt`` predicate the Parquet scan prunes partitions with."""
+    values = sorted(v for v in dts if v is not None)
+    cond = F.col("dt").isin(values) if values else F.lit(False)
+    return cond | F.col("dt").isNull() if None in dts else cond
+
+
+def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None]) -> None:
     """Recompute the marts for the periods of the touched ``dt`` values.
 
-    The touched set has at most one row per calendar date, a bound fixed by
-    the calendar rather than the event volume, so it is broadcast to prune
-    the fact scan.
+    The fact is read with a ``dt`` filter (the touched days for daily marts,
+    every day of the touched weeks or months for the others), so the scan
+    reads only those partitions. Growth is restated for the touched periods
+    and all later ones from the stored per-user activity; triangles and
+    lifetime are rebuilt from the stored per-user tables.
     """
     f = read_fact(spark, store).drop("batch_date")
-    dts = F.broadcast(touched.select("dt").distinct())
-    daily_scope = f.join(dts, f["dt"].eqNullSafe(dts["dt"]), "left_semi")
     io.write_table(
-        activity.active_users(daily_scope, "day"), os.path.join(store, "s_active_users_d"), partition_by="dt", dynamic=True
+        activity.active_users(f.where(_dt_filter(touched_dts)), "day"),
+        os.path.join(store, "s_active_users_d"),
+        partition_by="dt",
+        dynamic=True,
     )
-    dates = touched.where(F.col("dt").isNotNull()).select(F.to_date("dt", "yyyyMMdd").alias("d"))
+    days = [_dt.datetime.strptime(v, "%Y%m%d").date() for v in touched_dts if v is not None]
     for grain, suffix in (("week", "w"), ("month", "m")):
+        if not days:
+            continue
         g = grain_of(grain)
-        periods = dates.select(g.start(F.col("d")).alias("_p")).distinct()
-        scope = f.where(F.col("event_date_utc").isNotNull()).join(
-            F.broadcast(periods), g.start(F.col("event_date_utc")) == F.col("_p"), "left_semi"
-        )
+        covering = {d.strftime("%Y%m%d") for d in _covering_days(days, grain)}
+        scope = f.where(_dt_filter(covering))
         io.write_table(
             activity.active_users(scope, grain), os.path.join(store, f"s_active_users_{suffix}"), partition_by="dt", dynamic=True
         )
@@ -311,8 +335,8 @@ def refresh_marts(spark: SparkSession, store: str, touched: DataFrame) -> None:
         )
         stored_activity = spark.read.parquet(os.path.join(store, f"s_user_activity_{suffix}"))
         users = stored_activity.select(F.col(g.start_col).alias("event_date_utc"), "user_id")
-        first_touched = periods.agg(F.min("_p")).scalar()
-        restated = growth.growth_accounting(users, grain).where(F.col(g.period_col) >= first_touched)
+        first_touched = min(_covering_days(days, grain))
+        restated = growth.growth_accounting(users, grain).where(F.col(g.period_col) >= F.lit(first_touched))
         io.write_table(restated, os.path.join(store, f"s_user_retention_{suffix}"), partition_by="dt", dynamic=True)
         io.write_table(cohorts.retention_triangle(users, grain), os.path.join(store, f"s_user_retention_triangle_{suffix}"))
     summaries = spark.read.parquet(os.path.join(store, "_user_day_summary"))
@@ -322,23 +346,25 @@ def refresh_marts(spark: SparkSession, store: str, touched: DataFrame) -> None:
 def refresh(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFrame:
     """Apply the landing days in ``landed_batch`` and refresh the marts.
 
-    Returns one row per (batch_date, dt) written with ``rows_after``: the
-    fact rows with that ``dt`` among records received on or before
-    ``batch_date``, counted from the stored fact.
+    The touched ``dt`` values (at most one per calendar date) are brought to
+    the driver as a short list so that every later read prunes partitions
+    statically. Returns one row per (batch_date, dt) written with
+    ``rows_after``: the fact rows with that ``dt`` among records received on
+    or before ``batch_date``, counted from the stored fact.
     """
     touched = apply_batches(spark, store, landed_batch)
-    refresh_marts(spark, store, touched)
-    dts = F.broadcast(touched.select("dt").distinct())
-    f = read_fact(spark, store)
+    touched_dts = {r["dt"] for r in touched.select("dt").distinct().toLocalIterator()}
+    refresh_marts(spark, store, touched_dts)
     counts = (
-        f.join(dts, f["dt"].eqNullSafe(dts["dt"]), "left_semi")
+        read_fact(spark, store)
+        .where(_dt_filter(touched_dts))
         .groupBy("dt", "batch_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     running = F.sum("n").over(Window.partitionBy("dt").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0))
     after = counts.withColumn("rows_after", running.cast("long"))
-    keys = touched.select("dt", "batch_date")
-    joined = after.join(
-        F.broadcast(keys), after["dt"].eqNullSafe(keys["dt"]) & (after["batch_date"] == keys["batch_date"]), "left_semi"
-    )
-    return joined.select("batch_date", "dt", "rows_after")
+    batch_days = F.broadcast(touched.select("batch_date").distinct())
+    written = after.join(batch_days, "batch_date", "left_semi")
+    return written.join(
+        F.broadcast(touched), written["dt"].eqNullSafe(touched["dt"]) & (written["batch_date"] == touched["batch_date"]), "left_semi"
+    ).select("batch_date", "dt", "rows_after")

@@ -112,6 +112,11 @@ def active_users_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.active_users(_fact(spark, data_dir), "month")
 
 
+def active_users_by_platform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users by platform, by country, by both and overall."""
+    return activity.active_users(_fact(spark, data_dir), "day", dims=("platform", "country"))
+
+
 def approx_active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.active_users(_fact(spark, data_dir), "day", approximate=True)
 

@@ -7,28 +7,29 @@ than grouping sets, so the check does not share the jobs' formulation.
 from milemarts.operators.fact_sql import EVENT_CTES
 
 
-def _active_users(period_expr: str, period_cols: str, count_name: str, where: str) -> str:
+def _active_users(
+    period_expr: str, period_cols: str, count_name: str, where: str, dims: tuple[str, str] = ("transaction_category", "country")
+) -> str:
+    d1, d2 = dims
     parts = []
-    for cat, ctry in (
-        ("'all'", "country"),
-        ("transaction_category", "'all'"),
-        ("transaction_category", "country"),
-        ("'all'", "'all'"),
-    ):
-        group = ", ".join(["p"] + [c for c in (cat, ctry) if not c.startswith("'")])
+    for a, b in (("'all'", d2), (d1, "'all'"), (d1, d2), ("'all'", "'all'")):
+        group = ", ".join(["p"] + [c for c in (a, b) if not c.startswith("'")])
         parts.append(
-            f"SELECT p, {cat} AS transaction_category, {ctry} AS country, "
+            f"SELECT p, {a} AS {d1}, {b} AS {d2}, "
             f"CAST(count(DISTINCT user_id) AS BIGINT) AS {count_name} FROM ev GROUP BY {group}"
         )
     return (
         EVENT_CTES
         + f", ev AS (SELECT {period_expr} AS p, * FROM fact {where}), seg AS ("
         + " UNION ALL ".join(parts)
-        + f") SELECT {period_cols}, transaction_category, country, {count_name}, strftime(p, '%Y%m%d') AS dt FROM seg"
+        + f") SELECT {period_cols}, {d1}, {d2}, {count_name}, strftime(p, '%Y%m%d') AS dt FROM seg"
     )
 
 
 ACTIVE_USERS_DAILY_SQL = _active_users("event_date_utc", "p AS event_date_utc", "dau", "")
+ACTIVE_USERS_BY_PLATFORM_DAILY_SQL = _active_users(
+    "event_date_utc", "p AS event_date_utc", "dau", "", dims=("platform", "country")
+)
 ACTIVE_USERS_WEEKLY_SQL = _active_users(
     "CAST(date_trunc('week', event_date_utc) AS DATE)",
     "p AS week_start_date, 'W' || CAST(weekofyear(p) AS VARCHAR) AS week",

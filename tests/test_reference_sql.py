@@ -31,6 +31,11 @@ CASES = {
     "active_users_daily": (jobs.active_users_daily, activity_sql.ACTIVE_USERS_DAILY_SQL, False),
     "active_users_weekly": (jobs.active_users_weekly, activity_sql.ACTIVE_USERS_WEEKLY_SQL, False),
     "active_users_monthly": (jobs.active_users_monthly, activity_sql.ACTIVE_USERS_MONTHLY_SQL, False),
+    "active_users_by_platform_daily": (
+        jobs.active_users_by_platform_daily,
+        activity_sql.ACTIVE_USERS_BY_PLATFORM_DAILY_SQL,
+        False,
+    ),
     "user_lifetime": (jobs.user_lifetime, activity_sql.USER_LIFETIME_SQL, False),
     "user_activity_weekly": (jobs.user_activity_weekly, activity_sql.USER_ACTIVITY_WEEKLY_SQL, False),
     "user_activity_monthly": (jobs.user_activity_monthly, activity_sql.USER_ACTIVITY_MONTHLY_SQL, False),

@@ -13,7 +13,9 @@ redo replaces), so it is loaded again, never duplicated.
 
 The work list holds file names only — the same metadata Spark's own file
 listing keeps on the driver — never records; every record moves inside
-Spark jobs.
+Spark jobs. Where files are many and small, ``files_per_commit`` groups
+consecutive files into one commit unit (one job, one partition), keeping
+the same restart guarantees per unit.
 """
 
 from __future__ import annotations
@@ -66,8 +68,8 @@ def committed_files(spark: SparkSession, store: str) -> set[str]:
     return {r["file_name"] for r in commit_log(spark, store).select("file_name").toLocalIterator()}
 
 
-def _loaded_rows(spark: SparkSession, records: DataFrame, name: str, as_of: Column) -> DataFrame:
-    """Raw rows, quarantined rows and the commit row of one file, in one table."""
+def _loaded_rows(spark: SparkSession, records: DataFrame, names: list[str], as_of: Column) -> DataFrame:
+    """Raw rows, quarantined rows and one commit row per file, in one table."""
     raw = load.load_raw_events(records, as_of=as_of).select(
         *RAW_COLUMNS,
         F.lit(None).cast("string").alias("landed_event_time"),
@@ -86,15 +88,15 @@ def _loaded_rows(spark: SparkSession, records: DataFrame, name: str, as_of: Colu
         F.col("miles_amount").alias("landed_miles_amount"),
         "reason",
     )
-    marker = spark.range(1).select(
+    markers = spark.createDataFrame([(n,) for n in names], "source_file string").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.RAW_EVENTS.fields if f.name not in ("source_file", "etl_at_utc")],
-        F.lit(name).alias("source_file"),
+        "source_file",
         as_of.cast("timestamp").alias("etl_at_utc"),
         F.lit(None).cast("string").alias("landed_event_time"),
         F.lit(None).cast("string").alias("landed_miles_amount"),
         F.lit(COMMITTED).alias("reason"),
     )
-    return raw.unionByName(quarantined).unionByName(marker.select(*raw.columns))
+    return raw.unionByName(quarantined).unionByName(markers.select(*raw.columns))
 
 
 def ingest_files(
@@ -104,25 +106,29 @@ def ingest_files(
     store: str,
     as_of: _dt.datetime | Column | None = None,
     stop_after: int | None = None,
+    files_per_commit: int = 1,
 ) -> int:
     """Load the uncommitted files of the work list; return how many were committed.
 
-    ``stop_after`` stops the run after that many files were committed in it,
-    as an interrupted run would.
+    Files are committed in units of ``files_per_commit`` consecutive files
+    of the work list, one Spark job and one partition per unit (keyed by
+    its first file). A restart forms the same units from the same order, so
+    an interrupted unit is rewritten whole. ``stop_after`` stops the run
+    after that many files were committed in it, as an interrupted run would.
     """
     stamp = load.as_of_literal(as_of)
     done = committed_files(spark, store)
+    pending = [name for name in work_list(landed, manifest) if name not in done]
     loaded_path = os.path.join(store, "loaded")
     committed = 0
-    for name in work_list(landed, manifest):
-        if name in done:
-            continue
+    for i in range(0, len(pending), files_per_commit):
         if stop_after is not None and committed >= stop_after:
             break
-        rows = _loaded_rows(spark, landed.where(F.col("source_file") == F.lit(name)), name, stamp)
-        rows = rows.withColumn("file_key", F.lit(file_key(name))).coalesce(1)
+        unit = pending[i : i + files_per_commit]
+        rows = _loaded_rows(spark, landed.where(F.col("source_file").isin(unit)), unit, stamp)
+        rows = rows.withColumn("file_key", F.lit(file_key(unit[0]))).coalesce(1)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(loaded_path)
-        committed += 1
+        committed += len(unit)
     return committed
 
 

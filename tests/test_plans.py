@@ -142,7 +142,7 @@ def test_resume_after_a_stop_and_a_half_written_file(spark, small_dir, landed):
     assert resume.ingest_files(spark, landed, manifest, store, stamp, stop_after=2) == 2
     # An interrupted write: some rows of the next file stored, no commit row.
     nxt = files[2]
-    partial = resume._loaded_rows(spark, landed.where(F.col("source_file") == nxt).limit(3), nxt, load.as_of_literal(stamp))
+    partial = resume._loaded_rows(spark, landed.where(F.col("source_file") == nxt).limit(3), [nxt], load.as_of_literal(stamp))
     partial = partial.where(F.col("reason").isNull()).withColumn("file_key", F.lit(resume.file_key(nxt)))
     partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(
         os.path.join(store, "loaded")
@@ -151,3 +151,15 @@ def test_resume_after_a_stop_and_a_half_written_file(spark, small_dir, landed):
     same(load.load_raw_events(landed, as_of=stamp), resume.loaded_raw(spark, store))
     assert resume.commit_log(spark, store).count() == len(files)
     assert resume.ingest_files(spark, landed, manifest, store, stamp) == 0
+
+
+def test_resume_with_several_files_per_commit(spark, small_dir, landed):
+    store = fresh()
+    manifest = jobs.landing_files(spark, small_dir)
+    stamp = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    files = resume.work_list(landed, manifest)
+    first = resume.ingest_files(spark, landed, manifest, store, stamp, stop_after=1, files_per_commit=3)
+    assert first == min(3, len(files))
+    resume.ingest_files(spark, landed, manifest, store, stamp, files_per_commit=3)
+    same(load.load_raw_events(landed, as_of=stamp), resume.loaded_raw(spark, store))
+    assert resume.commit_log(spark, store).count() == len(files)

@@ -344,6 +344,11 @@ def approx_user_miles_quantiles_monthly(spark: SparkSession, data_dir: str) -> D
     return miles.user_miles_quantiles(user_activity_monthly(spark, data_dir))
 
 
+def miles_balance_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final, lowest and first-negative end-of-day miles balance per member."""
+    return miles.miles_balance(_fact(spark, data_dir))
+
+
 def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return miles.top_earners(user_activity_monthly(spark, data_dir))
 

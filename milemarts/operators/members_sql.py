@@ -56,3 +56,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY month_start_date
       FROM um WHERE total_miles_amount IS NOT NULL)
 SELECT month_start_date, CAST(rank AS BIGINT) AS rank, user_id, total_miles_amount FROM r WHERE rank <= 10
 """
+
+MILES_BALANCE_BY_USER_SQL = EVENT_CTES + """
+, ud AS (SELECT user_id, event_date_utc AS d, coalesce(sum(CAST(miles_amount AS DECIMAL(24, 6))), 0) AS net
+         FROM fact WHERE event_date_utc IS NOT NULL AND user_id <> 'null' GROUP BY 1, 2),
+run AS (SELECT a.user_id, a.d, sum(b.net) AS bal FROM ud a JOIN ud b ON b.user_id = a.user_id AND b.d <= a.d GROUP BY 1, 2),
+last AS (SELECT user_id, max(d) AS d FROM ud GROUP BY 1)
+SELECT r.user_id,
+       CAST(max(CASE WHEN r.d = l.d THEN r.bal END) AS DOUBLE) AS miles_balance,
+       CAST(min(r.bal) AS DOUBLE) AS lowest_balance,
+       min(CASE WHEN r.bal < 0 THEN r.d END) AS first_negative_date
+FROM run r JOIN last l ON l.user_id = r.user_id
+GROUP BY r.user_id
+"""

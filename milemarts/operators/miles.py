@@ -10,6 +10,9 @@ from milemarts.functions.cleaning import NULL_LABEL
 # Accuracy of the percentile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
+# Exact type for running miles balances.
+BALANCE_TYPE = "decimal(24,6)"
+
 
 def miles_by_category(fact: DataFrame) -> DataFrame:
     """Events, miles earned (positive), redeemed (negative) and net per month and category."""
@@ -63,3 +66,30 @@ def top_earners(monthly_activity: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
     )
     return ranked.select("month_start_date", F.col("rank").cast("long").alias("rank"), "user_id", "total_miles_amount")
+
+
+def miles_balance(fact: DataFrame) -> DataFrame:
+    """Each identified member's miles balance over time.
+
+    Signed amounts of timed events are netted per user and day first (a
+    map-side aggregation, so the busiest account becomes one row per day),
+    then a running sum over each user's days gives the end-of-day balance.
+    Output per user: the final balance, the lowest end-of-day balance and
+    the first day it ended below zero (NULL if never). Days whose amounts
+    are all NULL add nothing. Sums are exact decimals (amounts have at most
+    six decimal places), so a balance that returns to zero is exactly zero
+    and the sign test does not depend on summation order.
+    """
+    amount = F.col("miles_amount").cast(BALANCE_TYPE)
+    daily = (
+        fact.where(F.col("event_date_utc").isNotNull() & (F.col("user_id") != F.lit(NULL_LABEL)))
+        .groupBy("user_id", "event_date_utc")
+        .agg(F.coalesce(F.sum(amount), F.lit(0).cast(BALANCE_TYPE)).alias("_net"))
+    )
+    upto = Window.partitionBy("user_id").orderBy("event_date_utc").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.withColumn("_balance", F.sum("_net").over(upto))
+    return running.groupBy("user_id").agg(
+        F.max_by("_balance", "event_date_utc").cast("double").alias("miles_balance"),
+        F.min("_balance").cast("double").alias("lowest_balance"),
+        F.min(F.when(F.col("_balance") < 0, F.col("event_date_utc"))).alias("first_negative_date"),
+    )

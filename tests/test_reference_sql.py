@@ -104,6 +104,7 @@ CASES = {
     "mau_by_member_segment": (jobs.mau_by_member_segment, members_sql.MAU_BY_MEMBER_SEGMENT_SQL, False),
     "miles_by_category_monthly": (jobs.miles_by_category_monthly, members_sql.MILES_BY_CATEGORY_MONTHLY_SQL, False),
     "top_earners_monthly": (jobs.top_earners_monthly, members_sql.TOP_EARNERS_MONTHLY_SQL, False),
+    "miles_balance_by_user": (jobs.miles_balance_by_user, members_sql.MILES_BALANCE_BY_USER_SQL, False),
 }
 
 

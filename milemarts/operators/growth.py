@@ -162,3 +162,48 @@ def quick_ratio(growth: DataFrame, grain: str | Grain) -> DataFrame:
         lost.alias("lost"),
         F.try_divide(gained.cast("double"), lost.cast("double")).alias("quick_ratio"),
     )
+
+
+def growth_accounting_since(
+    activity: DataFrame, first_periods: DataFrame, grain: str | Grain, since: _dt.date
+) -> DataFrame:
+    """The growth rows of periods from ``since`` on, from recent activity only.
+
+    ``activity`` holds (user_id, period start as ``event_date_utc``) rows and
+    may be limited to periods from one before ``since``; ``first_periods``
+    gives each user's first period (``user_id``, ``first_period``), taken
+    from a lifetime table instead of the user's whole history. The result
+    equals the default :func:`growth_accounting` restricted to those
+    periods, at a cost that follows recent activity rather than all of it.
+    """
+    g = grain_of(grain)
+    since_col = F.lit(since).cast("date")
+    before = g.shift(since_col, -1)
+    recent = (
+        activity.select("user_id", F.col("event_date_utc").alias("_p"))
+        .where(F.col("_p") >= before)
+        .distinct()
+        .join(first_periods.select("user_id", F.col("first_period").alias("_first")), "user_id")
+    )
+    w = Window.partitionBy("user_id").orderBy("_p")
+    c = recent.withColumn("_prev", F.lag("_p").over(w)).withColumn("_next", F.lead("_p").over(w))
+    churn = _churn_date(g)
+    entries = F.array(
+        F.when(F.col("_p") >= since_col, F.struct(F.col("_p").alias("period"), _status(g).alias("status"))),
+        F.when(churn.isNotNull(), F.struct(churn.alias("period"), F.lit(CHURNED).alias("status"))),
+    )
+    rows = c.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.period", "e.status")
+    counts = rows.groupBy("period").agg(
+        *[F.count_if(F.col("status") == s).alias(f"{s}_user_count") for s in (NEW, RETAINED, RESURRECTED, CHURNED)]
+    )
+    active = F.col("new_user_count") + F.col("retained_user_count") + F.col("resurrected_user_count")
+    last_active = F.max(F.when(active > 0, F.col("period"))).over(Window.partitionBy())
+    counts = counts.withColumn("_last", last_active).where(F.col("period") <= F.col("_last"))
+    return counts.select(
+        F.col("period").alias(g.period_col),
+        "new_user_count",
+        "retained_user_count",
+        "resurrected_user_count",
+        "churned_user_count",
+        cal.yyyymmdd(F.col("period")).alias("dt"),
+    )

@@ -297,6 +297,13 @@ def _covering_days(days: list[_dt.date], grain: str) -> set[_dt.date]:
     return out
 
 
+def _period_before(start: _dt.date, grain: str) -> _dt.date:
+    """The start of the week or month before the one starting on ``start``."""
+    if grain == "week":
+        return start - _dt.timedelta(days=7)
+    return (start.replace(day=1) - _dt.timedelta(days=1)).replace(day=1)
+
+
 def _dt_filter(dts: set[str | None]) -> Column:
     """A ``dt`` predicate the Parquet scan prunes partitions with."""
     values = sorted(v for v in dts if v is not None)
@@ -320,6 +327,10 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None])
         partition_by="dt",
         dynamic=True,
     )
+    summaries = spark.read.parquet(os.path.join(store, "_user_day_summary"))
+    lifetime_path = os.path.join(store, "s_user_total_activity_d")
+    io.write_table(fold_lifetimes(summaries), lifetime_path)
+    lifetime = io.read_table(spark, lifetime_path)
     days = [_dt.datetime.strptime(v, "%Y%m%d").date() for v in touched_dts if v is not None]
     for grain, suffix in (("week", "w"), ("month", "m")):
         if not days:
@@ -333,14 +344,22 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None])
         io.write_table(
             activity.user_activity(scope, grain), os.path.join(store, f"s_user_activity_{suffix}"), partition_by="dt", dynamic=True
         )
-        stored_activity = spark.read.parquet(os.path.join(store, f"s_user_activity_{suffix}"))
+        stored_activity = io.read_table(spark, os.path.join(store, f"s_user_activity_{suffix}"))
         users = stored_activity.select(F.col(g.start_col).alias("event_date_utc"), "user_id")
         first_touched = min(_covering_days(days, grain))
-        restated = growth.growth_accounting(users, grain).where(F.col(g.period_col) >= F.lit(first_touched))
+        # Only periods from one before the first touched one are read (the
+        # activity is partitioned by period start); first periods come from
+        # the lifetime table.
+        before = _period_before(first_touched, grain)
+        recent = stored_activity.where(F.col("dt") >= F.lit(before.strftime("%Y%m%d"))).select(
+            F.col(g.start_col).alias("event_date_utc"), "user_id"
+        )
+        firsts = lifetime.where(F.col("first_event_date").isNotNull()).select(
+            "user_id", g.start(F.col("first_event_date")).alias("first_period")
+        )
+        restated = growth.growth_accounting_since(recent, firsts, grain, first_touched)
         io.write_table(restated, os.path.join(store, f"s_user_retention_{suffix}"), partition_by="dt", dynamic=True)
         io.write_table(cohorts.retention_triangle(users, grain), os.path.join(store, f"s_user_retention_triangle_{suffix}"))
-    summaries = spark.read.parquet(os.path.join(store, "_user_day_summary"))
-    io.write_table(fold_lifetimes(summaries), os.path.join(store, "s_user_total_activity_d"))
 
 
 def refresh(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milemarts import jobs
+from milemarts.operators import growth as growth_ops
 from milemarts.sources import tables as io
 
 GRAINS = {
@@ -81,3 +83,21 @@ def test_table_modes_replace_append_and_refresh_partitions(spark):
     io.write_table(a, path, partition_by="dt")
     assert sorted(r.v for r in io.read_table(spark, path).collect()) == [1, 2]
     assert io.read_if_exists(spark, path + "-missing") is None
+
+
+@pytest.mark.parametrize(
+    "grain,since",
+    [("week", "2025-01-06"), ("week", "2025-06-30"), ("month", "2025-03-01"), ("month", "2024-12-01")],
+)
+def test_growth_since_a_period_equals_the_full_accounting(spark, odd_dir, grain, since):
+    f = jobs.fct_events(spark, odd_dir)
+    period = f"{grain}_start"
+    full = growth_ops.growth_accounting(f, grain).where(F.col(period) >= F.lit(since).cast("date"))
+    start = F.trunc("event_date_utc", grain)
+    activity = f.where(F.col("event_date_utc").isNotNull()).select(start.alias("event_date_utc"), "user_id")
+    firsts = f.where(F.col("event_date_utc").isNotNull()).groupBy("user_id").agg(
+        F.trunc(F.min("event_date_utc"), grain).alias("first_period")
+    )
+    part = growth_ops.growth_accounting_since(activity, firsts, grain, dt.date.fromisoformat(since))
+    got = sorted(tuple(r) for r in part.collect())
+    assert got == sorted(tuple(r) for r in full.collect())

@@ -165,7 +165,7 @@ def quick_ratio(growth: DataFrame, grain: str | Grain) -> DataFrame:
 
 
 def growth_accounting_since(
-    activity: DataFrame, first_periods: DataFrame, grain: str | Grain, since: _dt.date
+    activity: DataFrame, first_periods: DataFrame, grain: str | Grain, since: _dt.date | Column
 ) -> DataFrame:
     """The growth rows of periods from ``since`` on, from recent activity only.
 
@@ -177,7 +177,7 @@ def growth_accounting_since(
     periods, at a cost that follows recent activity rather than all of it.
     """
     g = grain_of(grain)
-    since_col = F.lit(since).cast("date")
+    since_col = since if isinstance(since, Column) else F.lit(since).cast("date")
     before = g.shift(since_col, -1)
     recent = (
         activity.select("user_id", F.col("event_date_utc").alias("_p"))

@@ -186,7 +186,9 @@ def stream_growth_accounting_weekly(spark: SparkSession, stream: DataFrame, out_
     micro-batch emits the pairs it created or updated, stores them under its
     batch id, and rewrites the growth rows of every week from the earliest
     changed week on (statuses depend on the previous week, churn on the
-    next, and the default churn horizon moves with the latest week).
+    next, and the default churn horizon moves with the latest week). The
+    restatement windows only the weeks from the one before that on; each
+    user's first week is a plain minimum over the stored pairs.
     """
     f = fact.clean_events(load.load_raw_events(stream)).where(F.col("event_date_utc").isNotNull())
     pairs = f.groupBy(F.trunc("event_date_utc", "week").alias("week_start"), "user_id").agg(
@@ -197,11 +199,14 @@ def stream_growth_accounting_weekly(spark: SparkSession, stream: DataFrame, out_
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         io.write_table(batch.withColumn("batch_id", F.lit(batch_id)), activity_path, partition_by="batch_id", dynamic=True)
-        users = spark.read.parquet(activity_path).select(F.col("week_start").alias("event_date_utc"), "user_id")
-        earlier = spark.read.parquet(activity_path).where(F.col("batch_id") < F.lit(batch_id))
-        previous_last = earlier.agg(F.max("week_start")).scalar()
-        changed_from = F.least(batch.agg(F.min("week_start")).scalar(), F.coalesce(previous_last, F.lit("9999-12-31").cast("date")))
-        restated = growth.growth_accounting(users, "week").where(F.col("week_start") >= changed_from)
+        weeks = spark.read.parquet(activity_path)
+        previous_last = weeks.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("week_start")).scalar()
+        changed_from = F.least(
+            batch.agg(F.min("week_start")).scalar(), F.coalesce(previous_last, F.lit("9999-12-31").cast("date"))
+        )
+        firsts = weeks.groupBy("user_id").agg(F.min("week_start").alias("first_period"))
+        users = weeks.select(F.col("week_start").alias("event_date_utc"), "user_id")
+        restated = growth.growth_accounting_since(users, firsts, "week", changed_from)
         io.write_table(restated, growth_path, partition_by="dt", dynamic=True)
 
     q = (

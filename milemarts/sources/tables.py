@@ -39,9 +39,10 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
 def read_events_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Headed event CSV files as landed text, with the landing columns added.
 
-    Every field is read as text exactly as written (no trimming; an empty
-    field stays an empty string, which the loader treats as missing), and
-    columns are selected by header name, so the column order of the files
+    Every field is read as text exactly as written (no trimming, quotes and
+    line breaks inside quoted fields kept); an empty field reads as NULL,
+    which the loader treats as missing like any missing-value token.
+    Columns are selected by header name, so the column order of the files
     does not matter. ``received_at`` is each file's modification time and
     ``source_file`` its path; ``line_no`` is unknown for CSV input and left
     NULL. ``multiline`` allows quoted fields with line breaks (long campaign

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milemarts.functions import calendar as cal
@@ -128,21 +128,24 @@ def user_activity(fact: DataFrame, grain: str | Grain, date_range: tuple[str, st
 def stickiness(fact: DataFrame) -> DataFrame:
     """Each day's active users over the active users of its calendar month.
 
-    The distinct (day, user) pairs are formed once and feed both counts. The
-    monthly counts have one row per calendar month, a size fixed by the date
-    span rather than by the event volume, so joining them is a broadcast.
+    One pass: every dated event yields a day key and a month key, one
+    distinct count covers both (combining map-side, so the busiest user is
+    one row per key and task), and each day then finds its month's count
+    through a window over the aggregated rows, partitioned by month: about
+    31 day rows and one month row per partition, a size set by the calendar.
     """
-    pairs = (
-        fact.where(F.col("event_date_utc").isNotNull())
-        .select(F.col("event_date_utc").alias("d"), "user_id")
-        .distinct()
-        .withColumn("m", F.trunc("d", "month"))
+    d = F.col("event_date_utc")
+    keys = F.array(
+        F.struct(F.lit(False).alias("is_month"), d.alias("k")),
+        F.struct(F.lit(True).alias("is_month"), F.trunc(d, "month").alias("k")),
     )
-    daily = pairs.groupBy("d", "m").agg(F.count(F.lit(1)).alias("dau"))
-    monthly = pairs.groupBy("m").agg(F.count_distinct("user_id").alias("mau"))
-    return daily.join(F.broadcast(monthly), "m").select(
-        F.col("d").alias("event_date_utc"),
-        "dau",
+    keyed = fact.where(d.isNotNull()).select("user_id", F.explode(keys).alias("e")).select("user_id", "e.is_month", "e.k")
+    counts = keyed.groupBy("is_month", "k").agg(F.count_distinct("user_id").alias("n"))
+    month_total = F.max(F.when(F.col("is_month"), F.col("n"))).over(Window.partitionBy(F.trunc("k", "month")))
+    days = counts.withColumn("mau", month_total).where(~F.col("is_month"))
+    return days.select(
+        F.col("k").alias("event_date_utc"),
+        F.col("n").alias("dau"),
         "mau",
-        (F.col("dau") / F.col("mau")).alias("stickiness"),
+        (F.col("n") / F.col("mau")).alias("stickiness"),
     )

@@ -24,6 +24,8 @@ from milemarts.functions import cleaning as cl
 from milemarts.operators import activity, fact, growth, load
 from milemarts.sources import tables as io
 
+LIFETIME_COLUMNS = ["user_id", "first_event_date", "last_event_date", "total_event_count", "total_miles_amount"]
+
 
 def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed event records under ``source`` (a Parquet file or folder) as a stream.
@@ -146,16 +148,27 @@ def stream_user_lifetime(spark: SparkSession, stream: DataFrame, out_dir: str) -
     """Per-user lifetime kept in Spark's streaming aggregation state.
 
     The aggregation runs in update mode, so each micro-batch emits exactly
-    the users whose summary changed; they are upserted into ``lifetime`` by
-    writing them under the batch id. The current table is each user's row
-    from the latest batch that changed it.
+    the users whose summary changed. They are upserted into ``lifetime``:
+    the batch writes a new version (a partition named by its batch id)
+    holding the previous version's rows with the changed users replaced, so
+    a replayed batch rewrites the same version and readers see whole
+    versions only.
     """
     f = fact.clean_events(load.load_raw_events(stream))
     summary = activity.user_lifetime(f)
-    updates = os.path.join(out_dir, "lifetime_updates")
+    table = os.path.join(out_dir, "lifetime")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        io.write_table(batch.withColumn("batch_id", F.lit(batch_id)), updates, partition_by="batch_id", dynamic=True)
+        changed = batch.select(*LIFETIME_COLUMNS)
+        stored = io.read_if_exists(spark, table)
+        if stored is None:
+            current = changed
+        else:
+            earlier = stored.where(F.col("version") < F.lit(batch_id))
+            latest = earlier.agg(F.max("version")).scalar()
+            previous = earlier.where(F.col("version") == latest).select(*LIFETIME_COLUMNS)
+            current = previous.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed)
+        io.write_table(current.withColumn("version", F.lit(batch_id)), table, partition_by="version", dynamic=True)
 
     q = (
         summary.writeStream.outputMode("update")
@@ -165,15 +178,14 @@ def stream_user_lifetime(spark: SparkSession, stream: DataFrame, out_dir: str) -
         .start()
     )
     _run(q)
-    return current_lifetime(spark, updates)
+    return current_lifetime(spark, table)
 
 
-def current_lifetime(spark: SparkSession, updates: str) -> DataFrame:
-    """Each user's latest upserted lifetime row."""
-    stored = spark.read.parquet(updates)
-    cols = ["first_event_date", "last_event_date", "total_event_count", "total_miles_amount"]
-    latest = stored.groupBy("user_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select("user_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+def current_lifetime(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of the upserted lifetime table."""
+    stored = spark.read.parquet(table)
+    latest = stored.agg(F.max("version")).scalar()
+    return stored.where(F.col("version") == latest).select(*LIFETIME_COLUMNS)
 
 
 # ---------------------------------------------------------------- weekly growth accounting

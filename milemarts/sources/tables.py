@@ -134,18 +134,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, the place for job working data.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage. Only when it
-    is unset (a local session, as in tests) is a fresh local folder created
-    and set as the checkpoint folder.
+    On a cluster ``spark.checkpoint.dir`` must name shared storage: without it
+    each executor would write to its own disk, so this raises ``ValueError``.
+    Only a local session (as in tests) gets a fresh local folder, which is
+    then set as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="milemarts-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="milemarts-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

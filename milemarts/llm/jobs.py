@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milemarts.llm import mixing, token_files
+from milemarts.llm import mixing, token_files, warc
 from milemarts.sources import tables
 
 
@@ -29,3 +29,10 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.fresh_dir(spark, "tokens")
     token_files.write_tokens(_read(spark, data_dir, "documents"), path, tokenizer_path())
     return token_files.read_digests(spark.read.parquet(path))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from WARC archives written from the pages."""
+    folder = tables.fresh_dir(spark, "warc")
+    warc.write_archives(_read(spark, data_dir, "pages"), folder)
+    return warc.read_records(spark.read.parquet(f"{folder}/index"), folder).drop("payload")

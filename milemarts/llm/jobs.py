@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milemarts.llm import mixing, token_files, warc
+from milemarts.llm import licences, mixing, passages, token_files, warc
 from milemarts.sources import tables
 
 
@@ -36,3 +36,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = tables.fresh_dir(spark, "warc")
     warc.write_archives(_read(spark, data_dir, "pages"), folder)
     return warc.read_records(spark.read.parquet(f"{folder}/index"), folder).drop("payload")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat across documents, to be cut from all but the first."""
+    return passages.repeated_passages(_read(spark, data_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(_read(spark, data_dir, "documents")).drop("spans")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milemarts.llm import licences, mixing, passages, token_files, warc
+from milemarts.llm import licences, mixing, nearest, passages, quality, token_files, warc
 from milemarts.sources import tables
 
 
@@ -46,3 +47,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licences.scan_licences(_read(spark, data_dir, "documents")).drop("spans")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and decision for every document, from a network fitted on labelled documents."""
+    documents = _read(spark, data_dir, "documents")
+    network = quality.fit_on(documents, _read(spark, data_dir, "labels"))
+    return quality.score_documents(documents, network).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return nearest.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milemarts.llm import licences, mixing, nearest, passages, quality, token_files, warc
+from milemarts.llm import licences, mixing, near_duplicates, nearest, passages, quality, templates, token_files, warc
 from milemarts.sources import tables
 
 
@@ -61,3 +61,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     return nearest.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark questions found in documents, re-parameterised ones included."""
+    return templates.find_benchmark_items(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group and decision for every document, over shingles of four words."""
+    return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), width=4)

@@ -176,16 +176,24 @@ def fit_on(documents: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     return fit([bytes(r["text"]) for r in rows], np.array([r["quality"] for r in rows], dtype=np.float32))
 
 
-def _score(network: Network, keep_row: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(network: Network) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            kept = [batch[0]] if not keep_row else batch.columns
-            scores = pa.array(score_texts(network, texts_of(batch["text"])))
-            yield pa.RecordBatch.from_arrays([*kept, scores], names=[*batch.schema.names[: len(kept)], "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score_texts(network, texts_of(batch["text"])))], names=["doc_id", "score"])
 
     return run
 
 
 def score_documents(documents: DataFrame, network: Network) -> DataFrame:
     """doc_id and score of every document, from its whole text; a null text counts as empty."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score(network, False), "doc_id long, score double")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score(network), "doc_id long, score double")
+
+
+def keep_good(documents: DataFrame, network: Network, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            yield batch.filter(pa.array(score_texts(network, texts_of(batch["text"])) >= threshold))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milemarts.sources import tables
+
 #: Words that a removed passage has at least.
 LEAST_WORDS = 25
 #: A unit ends with a line, or with a sentence: one full stop, exclamation or question mark before white space.
@@ -62,10 +64,14 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     as one document, so a repeated row is not cut because of itself; documents
     without doc_id rank first.
     """
-    units = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_cut, UNIT_SCHEMA)
+    spark, path = documents.sparkSession, tables.fresh_dir(documents.sparkSession, "passages")
+    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_cut, UNIT_SCHEMA).write.parquet(f"{path}/units")
+    units = spark.read.parquet(f"{path}/units")
     place = F.struct("doc_id", "text_key", "unit")
     first = units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    later = units.join(first, ["digest", "check"]).where(place != F.col("first"))
+    # Stored, so that the join deals out its rows anew and can split those of a very common line.
+    first.write.parquet(f"{path}/first")
+    later = units.join(spark.read.parquet(f"{path}/first"), ["digest", "check"]).where(place != F.col("first"))
     own = ["doc_id", "text_key"]
     # Units without a gap between them share (unit - rank).
     run = F.col("unit") - F.dense_rank().over(Window.partitionBy(*own).orderBy("unit"))

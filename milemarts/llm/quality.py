@@ -178,7 +178,7 @@ def fit_on(documents: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
 
 def _score(network: Network) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 19):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score_texts(network, texts_of(batch["text"])))], names=["doc_id", "score"])
 
     return run
@@ -193,7 +193,7 @@ def keep_good(documents: DataFrame, network: Network, threshold: float = THRESHO
     """The documents that score at least ``threshold``, with all their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 19):
             yield batch.filter(pa.array(score_texts(network, texts_of(batch["text"])) >= threshold))
 
     return documents.mapInArrow(run, documents.schema)

@@ -23,7 +23,7 @@ from milemarts.llm.words import slices, texts_of
 #: Closes every document.
 END_ID = 2
 #: Text packed into one shard; a longer document has a shard of its own.
-SHARD_TEXT_BYTES = 4 << 20
+SHARD_TEXT_BYTES = 2 << 20
 
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, n_tokens long, data binary"
 _encoders: dict[str, object] = {}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from milemarts.llm.words import NOT_BLANK, Texts, byte_class, texts_of
 
 #: Distinct pieces a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Bytes given to the tokenizer as one text.
 JOINED_BYTES = 1 << 15
 _LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))

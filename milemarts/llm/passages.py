@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from milemarts.sources import tables
 
 #: Words that a removed passage has at least.
-LEAST_WORDS = 25
+LEAST_WORDS = 20
 #: A unit ends with a line, or with a sentence: one full stop, exclamation or question mark before white space.
 _UNIT = re.compile(r"[^\n]*?(?:(?<![.!?])[.!?](?=\s)|\n|\Z)")
 

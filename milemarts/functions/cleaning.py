@@ -61,11 +61,12 @@ DIMENSION_COLUMNS: tuple[str, ...] = (
 # The label the cleaned fact gives a missing id or dimension.
 NULL_LABEL = "null"
 
+# \z is the very end; $ would also accept a line feed after the value.
 # An event time: date, a space or 'T', clock time, optionally 1-6 fraction digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # An optionally signed decimal number such as 123, 25.16 or -3400.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_missing(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

@@ -40,3 +40,13 @@ def rate(numerator: Column, denominator: Column, places: int = 4) -> Column:
 def percent_cell(rate_col: Column, users: Column) -> Column:
     """A report cell like ``33% (1)``: the rate in percent, halves to even."""
     return F.format_string("%d%% (%d)", F.rint(rate_col * 100).cast("long"), users.cast("long"))
+
+
+def exact_sum(amount: Column) -> Column:
+    """Sum of a double column that does not depend on the order of its rows.
+
+    Amounts are added as decimals with twelve places, so 0.1 + 0.2 equals
+    0.3; amounts or totals too large for that are added as doubles.
+    """
+    exact = amount.try_cast("decimal(38,12)")
+    return F.coalesce(F.when(F.count(amount) == F.count(exact), F.try_sum(exact).cast("double")), F.sum(amount))

@@ -247,19 +247,27 @@ def retention_triangle_by_country_monthly(spark: SparkSession, data_dir: str) ->
 
 
 def segment_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_options(active_users_daily(spark, data_dir))
+    values = _fact(spark, data_dir).select("country", "transaction_category").distinct()
+    subtotals = values.select(*[F.lit(activity.ALL_LABEL).alias(c) for c in values.columns])
+    return reports.segment_options(values.unionByName(subtotals))
 
 
 def dau_series(spark: SparkSession, data_dir: str, country: str = "all", transaction_category: str = "all") -> DataFrame:
-    return reports.active_series(active_users_daily(spark, data_dir), "day", country, transaction_category)
+    return reports.active_series(
+        activity.segment_active_users(_fact(spark, data_dir), "day", country, transaction_category), "day", country, transaction_category
+    )
 
 
 def wau_series(spark: SparkSession, data_dir: str, country: str = "all", transaction_category: str = "all") -> DataFrame:
-    return reports.active_series(active_users_weekly(spark, data_dir), "week", country, transaction_category)
+    return reports.active_series(
+        activity.segment_active_users(_fact(spark, data_dir), "week", country, transaction_category), "week", country, transaction_category
+    )
 
 
 def mau_series(spark: SparkSession, data_dir: str, country: str = "all", transaction_category: str = "all") -> DataFrame:
-    return reports.active_series(active_users_monthly(spark, data_dir), "month", country, transaction_category)
+    return reports.active_series(
+        activity.segment_active_users(_fact(spark, data_dir), "month", country, transaction_category), "month", country, transaction_category
+    )
 
 
 def growth_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from milemarts.functions import calendar as cal
 from milemarts.functions.calendar import Grain, grain_of
+from milemarts.functions.numeric import exact_sum
 
 ALL_LABEL = "all"
 DEFAULT_DIMS: tuple[str, str] = ("transaction_category", "country")
 
-# Largest relative standard deviation used for approximate active users.
-APPROX_RSD = 0.01
+# Size of a distinct-count sketch: 2**13 registers, a standard error of about 1 %.
+# Small groups keep their few hashes only.
+SKETCH_LOG_K = 13
 
 
 def _period_frame(fact: DataFrame, grain: str) -> tuple[DataFrame, list[Column]]:
@@ -60,27 +62,25 @@ def active_users(
     ``grain`` is 'day', 'week' or 'month'. ``dims`` are the two segment
     columns; each is rolled up to ``all_label`` in the subtotal rows.
     ``date_range`` keeps only events dated inside it (both ends included).
-    With ``approximate`` the count is a HyperLogLog++ estimate (one pass,
-    no distinct step) in a column named ``active_users_estimate``.
+    With ``approximate`` the count is a HyperLogLog estimate in a column named
+    ``active_users_estimate``: events become one sketch per period and segment
+    before the shuffle, and subtotals merge sketches, so no user id is shuffled.
     """
     d1, d2 = dims
     df, period_out = _period_frame(_clip(fact, date_range), grain)
     count_name = {"day": "dau", "week": "wau", "month": "mau"}[grain]
+    sets = [[F.col("_p"), F.col(d2)], [F.col("_p"), F.col(d1)], [F.col("_p"), F.col(d1), F.col(d2)], [F.col("_p")]]
     if approximate:
-        measure = F.approx_count_distinct("user_id", APPROX_RSD).cast("long").alias("active_users_estimate")
         count_name = "active_users_estimate"
+        reduced = df.groupBy("_p", d1, d2).agg(F.hll_sketch_agg("user_id", SKETCH_LOG_K).alias("_users"))
+        measure = F.hll_sketch_estimate(F.hll_union_agg("_users")).alias(count_name)
     else:
+        # Distinct (period, segment, user) rows first: a map-side reduction of
+        # the events (a hot user becomes one row per period and segment), so the
+        # four-fold grouping-sets expansion runs on the reduced rows.
+        reduced = df.select("_p", d1, d2, "user_id").distinct()
         measure = F.count_distinct("user_id").cast("long").alias(count_name)
-    sets = [[F.col("_p"), F.col(d2)], [F.col("_p"), F.col(d1)], [F.col("_p"), F.col(d1), F.col(d2)], [F.col("_p")]]
-    # Distinct (period, segment, user) rows first: a map-side reduction of
-    # the events (a hot user becomes one row per period and segment), so the
-    # four-fold grouping-sets expansion runs on the reduced rows.
-    agg = (
-        df.select("_p", d1, d2, "user_id")
-        .distinct()
-        .groupingSets(sets, "_p", d1, d2)
-        .agg(measure, F.grouping(d1).alias("_g1"), F.grouping(d2).alias("_g2"))
-    )
+    agg = reduced.groupingSets(sets, "_p", d1, d2).agg(measure, F.grouping(d1).alias("_g1"), F.grouping(d2).alias("_g2"))
     labelled = [
         F.when(F.col("_g1") == 1, F.lit(all_label)).otherwise(F.col(d1)).alias(d1),
         F.when(F.col("_g2") == 1, F.lit(all_label)).otherwise(F.col(d2)).alias(d2),
@@ -91,6 +91,19 @@ def active_users(
     return agg.select(*period_out, *labelled, F.col(count_name), cal.yyyymmdd(F.col("_p")).alias("dt"))
 
 
+def segment_active_users(fact: DataFrame, grain: str, country: str = ALL_LABEL, transaction_category: str = ALL_LABEL) -> DataFrame:
+    """The rows that ``active_users`` has for one segment, counted from that segment's events alone."""
+    segment = {"transaction_category": transaction_category, "country": country}
+    for name, value in segment.items():
+        if value != ALL_LABEL:
+            fact = fact.where(F.col(name) == F.lit(value))
+    df, period_out = _period_frame(fact, grain)
+    count_name = {"day": "dau", "week": "wau", "month": "mau"}[grain]
+    counts = df.groupBy("_p").agg(F.count_distinct("user_id").cast("long").alias(count_name))
+    labels = [F.lit(value).alias(name) for name, value in segment.items()]
+    return counts.select(*period_out, *labels, count_name, cal.yyyymmdd(F.col("_p")).alias("dt"))
+
+
 def user_lifetime(fact: DataFrame) -> DataFrame:
     """First and last active date, event count and miles per user.
 
@@ -101,7 +114,7 @@ def user_lifetime(fact: DataFrame) -> DataFrame:
         F.min("event_date_utc").alias("first_event_date"),
         F.max("event_date_utc").alias("last_event_date"),
         F.count(F.lit(1)).alias("total_event_count"),
-        F.sum("miles_amount").alias("total_miles_amount"),
+        exact_sum(F.col("miles_amount")).alias("total_miles_amount"),
     )
 
 
@@ -113,7 +126,7 @@ def user_activity(fact: DataFrame, grain: str | Grain, date_range: tuple[str, st
         _clip(fact, date_range)
         .where(F.col("event_date_utc").isNotNull())
         .groupBy(p.alias("_p"), "user_id")
-        .agg(F.count(F.lit(1)).alias("total_event_count"), F.sum("miles_amount").alias("total_miles_amount"))
+        .agg(F.count(F.lit(1)).alias("total_event_count"), exact_sum(F.col("miles_amount")).alias("total_miles_amount"))
     )
     return agg.select(
         F.col("_p").alias(g.start_col),

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for growth accounting.
 
-Written with self-joins on (user, adjacent period) where the jobs use one
-window pass, so the two formulations check each other.
+Written with set operations on (user, period) where the jobs use one window
+pass, so the two formulations check each other.
 """
 
 from milemarts.operators.fact_sql import EVENT_CTES
@@ -11,34 +11,25 @@ _MONTH = "CAST(date_trunc('month', event_date_utc) AS DATE)"
 
 
 def _base(period: str, step: str, date_range: tuple[str, str] | None, horizon: str | None) -> str:
-    clip = ""
-    if date_range:
-        clip = f" AND event_date_utc BETWEEN DATE '{date_range[0]}' AND DATE '{date_range[1]}'"
-    limit = f"DATE '{horizon}'" if horizon else "(SELECT max(p) FROM act)"
+    """Sets of (user, period): ``expected`` are the active ones moved on by one period."""
+    inside = f"event_date_utc BETWEEN DATE '{date_range[0]}' AND DATE '{date_range[1]}'" if date_range else "true"
+    limit = f"DATE '{horizon}'" if horizon else "(SELECT max(p) FROM active)"
     return EVENT_CTES + f"""
-, act AS (SELECT DISTINCT user_id, {period} AS p FROM fact WHERE event_date_utc IS NOT NULL{clip}),
-life AS (SELECT user_id, {period.replace('event_date_utc', 'min(event_date_utc)')} AS first_p
-         FROM fact WHERE event_date_utc IS NOT NULL GROUP BY user_id),
+, seen AS (SELECT DISTINCT user_id, {period} AS p, {inside} AS inside FROM fact WHERE event_date_utc IS NOT NULL),
+active AS (SELECT DISTINCT user_id, p FROM seen WHERE inside),
+newcomer AS (SELECT user_id, min(p) AS p FROM seen GROUP BY user_id),
+expected AS (SELECT user_id, CAST(p + INTERVAL {step} AS DATE) AS p FROM active),
+known AS (FROM active EXCEPT FROM newcomer),
 status AS (
-  SELECT a.p, a.user_id,
-         CASE WHEN a.p = l.first_p THEN 'new'
-              WHEN prev.user_id IS NOT NULL THEN 'retained'
-              ELSE 'resurrected' END AS user_status
-  FROM act a JOIN life l ON l.user_id = a.user_id
-  LEFT JOIN act prev ON prev.user_id = a.user_id AND prev.p = CAST(a.p - INTERVAL {step} AS DATE)
-),
-churn AS (
-  SELECT CAST(a.p + INTERVAL {step} AS DATE) AS p, a.user_id, 'churned' AS user_status
-  FROM act a LEFT JOIN act nxt ON nxt.user_id = a.user_id AND nxt.p = CAST(a.p + INTERVAL {step} AS DATE)
-  WHERE nxt.user_id IS NULL AND CAST(a.p + INTERVAL {step} AS DATE) <= {limit}
+  SELECT *, 'new' AS user_status FROM (FROM active INTERSECT FROM newcomer)
+  UNION ALL SELECT *, 'retained' FROM (FROM known INTERSECT FROM expected)
+  UNION ALL SELECT *, 'resurrected' FROM (FROM known EXCEPT FROM expected)
 ),
+churn AS (SELECT *, 'churned' AS user_status FROM (FROM expected EXCEPT FROM active) WHERE p <= {limit}),
+tally AS (SELECT p, histogram(user_status) AS h FROM (FROM status UNION ALL FROM churn) GROUP BY p),
 growth AS (
-  SELECT p,
-         CAST(count(*) FILTER (WHERE user_status = 'new') AS BIGINT) AS new_user_count,
-         CAST(count(*) FILTER (WHERE user_status = 'retained') AS BIGINT) AS retained_user_count,
-         CAST(count(*) FILTER (WHERE user_status = 'resurrected') AS BIGINT) AS resurrected_user_count,
-         CAST(count(*) FILTER (WHERE user_status = 'churned') AS BIGINT) AS churned_user_count
-  FROM (SELECT * FROM status UNION ALL SELECT * FROM churn) GROUP BY p
+  SELECT p, {", ".join(f"CAST(coalesce(h['{s}'], 0) AS BIGINT) AS {s}_user_count" for s in ("new", "retained", "resurrected", "churned"))}
+  FROM tally
 )
 """
 

@@ -49,7 +49,7 @@ FROM fact WHERE event_date_utc IS NOT NULL GROUP BY 1, 2
 
 TOP_EARNERS_MONTHLY_SQL = EVENT_CTES + """
 , um AS (SELECT CAST(date_trunc('month', event_date_utc) AS DATE) AS month_start_date, user_id,
-                sum(miles_amount) AS total_miles_amount
+                CAST(sum(CAST(miles_amount AS DECIMAL(24, 6))) AS DOUBLE) AS total_miles_amount
          FROM fact WHERE event_date_utc IS NOT NULL AND user_id <> 'null' GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY month_start_date
                                    ORDER BY total_miles_amount DESC, user_id COLLATE "C") AS rank

@@ -304,6 +304,11 @@ def _period_before(start: _dt.date, grain: str) -> _dt.date:
     return (start.replace(day=1) - _dt.timedelta(days=1)).replace(day=1)
 
 
+def _period_after(start: _dt.date, grain: str) -> _dt.date:
+    """The start of the week or month after the one starting on ``start``."""
+    return start + _dt.timedelta(days=7) if grain == "week" else (start + _dt.timedelta(days=32)).replace(day=1)
+
+
 def _dt_filter(dts: set[str | None]) -> Column:
     """A ``dt`` predicate the Parquet scan prunes partitions with."""
     values = sorted(v for v in dts if v is not None)
@@ -338,6 +343,8 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None])
         g = grain_of(grain)
         covering = {d.strftime("%Y%m%d") for d in _covering_days(days, grain)}
         scope = f.where(_dt_filter(covering))
+        known = io.read_if_exists(spark, os.path.join(store, f"s_user_activity_{suffix}"))
+        latest = known.agg(F.max(g.start_col)).first()[0] if known is not None else None
         io.write_table(
             activity.active_users(scope, grain), os.path.join(store, f"s_active_users_{suffix}"), partition_by="dt", dynamic=True
         )
@@ -346,7 +353,9 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None])
         )
         stored_activity = io.read_table(spark, os.path.join(store, f"s_user_activity_{suffix}"))
         users = stored_activity.select(F.col(g.start_col).alias("event_date_utc"), "user_id")
-        first_touched = min(_covering_days(days, grain))
+        # Users of the latest period known so far churn in the next one, even if
+        # the new events lie further on.
+        first_touched = min([*_covering_days(days, grain), *([_period_after(latest, grain)] if latest else [])])
         # Only periods from one before the first touched one are read (the
         # activity is partitioned by period start); first periods come from
         # the lifetime table.

@@ -42,8 +42,9 @@ def read_events_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     Every field is read as text exactly as written (no trimming, quotes and
     line breaks inside quoted fields kept); an empty field reads as NULL,
     which the loader treats as missing like any missing-value token.
-    Columns are selected by header name, so the column order of the files
-    does not matter. ``received_at`` is each file's modification time and
+    Columns are selected by header name. All files must have the same header;
+    one that differs, in column order too, raises an error instead of being
+    misread. ``received_at`` is each file's modification time and
     ``source_file`` its path; ``line_no`` is unknown for CSV input and left
     NULL. ``multiline`` allows quoted fields with line breaks (long campaign
     tags), at the cost of reading each file in one task.
@@ -56,6 +57,7 @@ def read_events_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -96,8 +98,13 @@ def write_table(
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
+    if cols:
+        # A partitioned table without rows has no file to tell its schema.
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(os.path.join(path, SCHEMA_FOLDER))
 
 
+#: Holds an empty table with the columns of a partitioned one; readers skip names with an underscore.
+SCHEMA_FOLDER = "_schema"
 TEXT_PARTITIONS = ("dt",)
 
 
@@ -109,7 +116,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     number Spark would infer from the folder names.
     """
     if schema is None:
-        inferred = spark.read.parquet(path).schema
+        try:
+            inferred = spark.read.parquet(path).schema
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            inferred = spark.read.parquet(os.path.join(path, SCHEMA_FOLDER)).schema
         schema = T.StructType(
             [T.StructField(f.name, T.StringType(), True) if f.name in TEXT_PARTITIONS else f for f in inferred.fields]
         )
@@ -120,13 +132,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing has been stored there yet.
 
     Works on any file system Spark reads (local, HDFS, object stores): an
-    absent or empty folder is reported by Spark as a missing path or as a
-    schema it cannot infer.
+    absent folder, or one without files and stored schema, is reported by
+    Spark as a missing path.
     """
     try:
         return read_table(spark, path)
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 

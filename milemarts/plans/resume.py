@@ -37,7 +37,7 @@ LANDED_COLUMNS = [f.name for f in S.LANDED_EVENTS.fields]
 
 def file_key(name: str) -> str:
     """A stable, path-safe partition value for a landed file name."""
-    return hashlib.sha256(name.encode("utf-8")).hexdigest()[:20]
+    return hashlib.sha256(name.encode("utf-8")).hexdigest()
 
 
 def work_list(landed: DataFrame, manifest: DataFrame) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milemarts import jobs
 from milemarts.functions import calendar as cal
-from milemarts.operators import load
+from milemarts.operators import fact, growth, load
 from milemarts.plans import build, incremental, resume
 from milemarts.sources import tables as io
 from tests.conftest import assert_same_rows, spark_rows
@@ -164,3 +164,20 @@ def test_resume_with_several_files_per_commit(spark, small_dir, landed):
     resume.ingest_files(spark, landed, manifest, store, stamp, files_per_commit=3)
     same(load.load_raw_events(landed, as_of=stamp), resume.loaded_raw(spark, store))
     assert resume.commit_log(spark, store).count() == len(files)
+
+
+def test_refresh_after_quiet_weeks_reports_the_churn_between(spark, landed):
+    store = fresh()
+    event_day = F.substring("event_time", 1, 10)
+    received = cal.utc_date(F.col("received_at")).cast("string")
+    parts = [
+        landed.where(event_day.between("2025-03-03", "2025-03-09") & (received <= "2025-03-09")),
+        landed.where(event_day.between("2025-03-24", "2025-03-30") & (received >= "2025-03-24")),
+    ]
+    for part in parts:
+        incremental.refresh(spark, store, part)
+    both = parts[0].unionByName(parts[1])
+    expected = growth.growth_accounting(fact.clean_events(load.load_raw_events(both)), "week")
+    assert expected.count() == 3  # the two active weeks, and the first one's churn in the week after it
+    stored = io.read_table(spark, os.path.join(store, "s_user_retention_w"))
+    same(expected, stored.select(*expected.columns))

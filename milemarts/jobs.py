@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milemarts.operators import activity, cohorts, fact, growth, load, members, miles, quality, reports
+from milemarts.operators import activity, cohorts, fact, growth, load, members, miles, quality, reports, sessions
 from milemarts.plans import build, incremental, resume
 from milemarts.streaming import streams
 from milemarts.sources import tables as io
@@ -270,6 +270,11 @@ def mau_series(spark: SparkSession, data_dir: str, country: str = "all", transac
     )
 
 
+def session_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per user and day."""
+    return sessions.session_activity(_fact(spark, data_dir))
+
+
 def growth_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.growth_report(growth_accounting_weekly(spark, data_dir), "week")
 

@@ -17,6 +17,7 @@ from milemarts.operators import (
     members_sql,
     quality_sql,
     reports_sql,
+    sessions_sql,
 )
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
@@ -40,6 +41,7 @@ CASES = {
     "user_activity_weekly": (jobs.user_activity_weekly, activity_sql.USER_ACTIVITY_WEEKLY_SQL, False),
     "user_activity_monthly": (jobs.user_activity_monthly, activity_sql.USER_ACTIVITY_MONTHLY_SQL, False),
     "stickiness_daily": (jobs.stickiness_daily, activity_sql.STICKINESS_DAILY_SQL, False),
+    "session_activity_daily": (jobs.session_activity_daily, sessions_sql.SESSION_ACTIVITY_DAILY_SQL, False),
     "user_status_weekly": (jobs.user_status_weekly, growth_sql.USER_STATUS_WEEKLY_SQL, False),
     "user_status_monthly": (jobs.user_status_monthly, growth_sql.USER_STATUS_MONTHLY_SQL, False),
     "churned_users_weekly": (jobs.churned_users_weekly, growth_sql.CHURNED_USERS_WEEKLY_SQL, False),

@@ -11,7 +11,7 @@ which keeps the whole computation inside JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Veltkamp splitter for doubles: 2**27 + 1.
@@ -42,11 +42,14 @@ def percent_cell(rate_col: Column, users: Column) -> Column:
     return F.format_string("%d%% (%d)", F.rint(rate_col * 100).cast("long"), users.cast("long"))
 
 
-def exact_sum(amount: Column) -> Column:
+def exact_sum(amount: Column, window: WindowSpec | None = None) -> Column:
     """Sum of a double column that does not depend on the order of its rows.
 
     Amounts are added as decimals with twelve places, so 0.1 + 0.2 equals
-    0.3; amounts or totals too large for that are added as doubles.
+    0.3; amounts or totals too large for that are added as doubles. With a
+    ``window`` the sum runs over its frame.
     """
     exact = amount.try_cast("decimal(38,12)")
-    return F.coalesce(F.when(F.count(amount) == F.count(exact), F.try_sum(exact).cast("double")), F.sum(amount))
+    parts = [F.count(amount), F.count(exact), F.try_sum(exact), F.sum(amount)]
+    given, fitting, total, rough = parts if window is None else [part.over(window) for part in parts]
+    return F.coalesce(F.when(given == fitting, total.cast("double")), rough)

@@ -17,7 +17,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milemarts.operators import activity, cohorts, fact, growth, load, members, miles, quality, reports, sessions
+from milemarts.operators import (
+    acquisition,
+    activity,
+    cohorts,
+    deliveries,
+    fact,
+    growth,
+    load,
+    members,
+    miles,
+    quality,
+    reports,
+    sessions,
+)
 from milemarts.plans import build, incremental, resume
 from milemarts.streaming import streams
 from milemarts.sources import tables as io
@@ -80,6 +93,11 @@ def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact(spark, data_dir)
 
 
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event fact with retries and twice-loaded files counted once."""
+    return deliveries.dedup_events(_raw(spark, data_dir))
+
+
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.distinct_users(_raw(spark, data_dir))
 
@@ -366,6 +384,19 @@ def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return miles.top_earners(user_activity_monthly(spark, data_dir))
 
 
+def outstanding_miles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles still owed to members, by the month they were earned."""
+    return miles.outstanding_miles(dedup_events(spark, data_dir))
+
+
+def redemption_funnel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acquisition.redemption_funnel(_fact(spark, data_dir))
+
+
+def channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acquisition.channel_quality(_fact(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stored tables
 
 

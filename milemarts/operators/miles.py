@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milemarts.functions.cleaning import NULL_LABEL
+from milemarts.functions.numeric import exact_sum
 
 # Accuracy of the percentile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
-# Exact type for running miles balances.
-BALANCE_TYPE = "decimal(24,6)"
-
 
 def miles_by_category(fact: DataFrame) -> DataFrame:
     """Events, miles earned (positive), redeemed (negative) and net per month and category."""
@@ -76,20 +74,46 @@ def miles_balance(fact: DataFrame) -> DataFrame:
     then a running sum over each user's days gives the end-of-day balance.
     Output per user: the final balance, the lowest end-of-day balance and
     the first day it ended below zero (NULL if never). Days whose amounts
-    are all NULL add nothing. Sums are exact decimals (amounts have at most
-    six decimal places), so a balance that returns to zero is exactly zero
-    and the sign test does not depend on summation order.
+    are all NULL add nothing. Sums are exact decimals, so a balance that
+    returns to zero is exactly zero and the sign test does not depend on
+    summation order.
     """
-    amount = F.col("miles_amount").cast(BALANCE_TYPE)
     daily = (
         fact.where(F.col("event_date_utc").isNotNull() & (F.col("user_id") != F.lit(NULL_LABEL)))
         .groupBy("user_id", "event_date_utc")
-        .agg(F.coalesce(F.sum(amount), F.lit(0).cast(BALANCE_TYPE)).alias("_net"))
+        .agg(F.coalesce(exact_sum(F.col("miles_amount")), F.lit(0.0)).alias("_net"))
     )
     upto = Window.partitionBy("user_id").orderBy("event_date_utc").rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.withColumn("_balance", F.sum("_net").over(upto))
+    running = daily.withColumn("_balance", exact_sum(F.col("_net"), upto))
     return running.groupBy("user_id").agg(
-        F.max_by("_balance", "event_date_utc").cast("double").alias("miles_balance"),
-        F.min("_balance").cast("double").alias("lowest_balance"),
+        F.max_by("_balance", "event_date_utc").alias("miles_balance"),
+        F.min("_balance").alias("lowest_balance"),
         F.min(F.when(F.col("_balance") < 0, F.col("event_date_utc"))).alias("first_negative_date"),
     )
+
+
+def outstanding_miles(events: DataFrame) -> DataFrame:
+    """Miles earned and not yet spent, by the month they were earned.
+
+    ``events`` holds each event once. All of a user's spending, whenever it
+    happened, uses up their earnings month by month from the oldest, undated
+    ones last; spending beyond all earnings is dropped. Amounts are first
+    totalled per user and month. With the spending put before the months, a
+    running sum tells what is owed up to each month, and the month itself
+    holds at most its own earnings of that.
+    """
+    miles = F.col("miles_amount")
+    spent = miles < 0
+    totals = (
+        events.where(miles.isNotNull() & (miles != 0) & (F.col("user_id") != NULL_LABEL))
+        .groupBy("user_id", spent.alias("spent"), F.when(~spent, F.trunc("event_date_utc", "month")).alias("earn_month"))
+        .agg(exact_sum(miles).alias("miles"))
+    )
+    oldest_first = Window.partitionBy("user_id").orderBy(F.desc("spent"), F.asc_nulls_last("earn_month"))
+    owed = exact_sum(F.col("miles"), oldest_first.rowsBetween(Window.unboundedPreceding, 0))
+    left = totals.withColumn("left", F.greatest(F.lit(0.0), F.least("miles", owed))).where(~F.col("spent"))
+    return left.groupBy("earn_month").agg(
+        exact_sum(F.col("miles")).alias("miles_earned"),
+        exact_sum(F.col("left")).alias("outstanding_miles"),
+        F.count_if(F.col("left") > 0).alias("holders"),
+    )

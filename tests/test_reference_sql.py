@@ -10,8 +10,10 @@ import pytest
 
 from milemarts import jobs
 from milemarts.operators import (
+    acquisition_sql,
     activity_sql,
     cohorts_sql,
+    deliveries_sql,
     fact_sql,
     growth_sql,
     members_sql,
@@ -26,6 +28,10 @@ CASES = {
     "load_raw_events": (jobs.load_raw_events, fact_sql.LOAD_RAW_EVENTS_SQL, False),
     "quarantine_bad_events": (jobs.quarantine_bad_events, fact_sql.QUARANTINE_BAD_EVENTS_SQL, False),
     "fct_events": (jobs.fct_events, fact_sql.FCT_EVENTS_SQL, False),
+    "dedup_events": (jobs.dedup_events, deliveries_sql.DEDUP_EVENTS_SQL, False),
+    "outstanding_miles_by_month": (jobs.outstanding_miles_by_month, deliveries_sql.OUTSTANDING_MILES_BY_MONTH_SQL, False),
+    "redemption_funnel_monthly": (jobs.redemption_funnel_monthly, acquisition_sql.REDEMPTION_FUNNEL_MONTHLY_SQL, False),
+    "channel_quality": (jobs.channel_quality, acquisition_sql.CHANNEL_QUALITY_SQL, False),
     "distinct_users": (jobs.distinct_users, fact_sql.DISTINCT_USERS_SQL, False),
     "dim_users": (jobs.dim_users, fact_sql.DIM_USERS_SQL, False),
     "first_last_event": (jobs.first_last_event, fact_sql.FIRST_LAST_EVENT_SQL, False),

@@ -1,102 +1,70 @@
-"""Restartable ingest: load landed files one by one behind a commit log.
-
-The work list is the manifest in (landed_at, file_name) order, followed by
-any file seen in the records but missing from the manifest, in name order.
-For each file one Spark job writes the file's loaded rows into the file's
-own partition of the ``loaded`` table: typed raw rows and quarantined rows
-together (told apart by ``reason``), plus one commit row naming the file.
-The partition is replaced atomically at job commit, so the commit rows form
-the durable commit log: a file appears in it only once all of its rows are
-stored. A restart reads the log and skips committed files; a file whose job
-was interrupted left nothing behind (or an uncommitted partition that the
-redo replaces), so it is loaded again, never duplicated.
-
-The work list holds file names only — the same metadata Spark's own file
-listing keeps on the driver — never records; every record moves inside
-Spark jobs. Where files are many and small, ``files_per_commit`` groups
-consecutive files into one commit unit (one job, one partition), keeping
-the same restart guarantees per unit.
+"""Restartable ingest: load landed files in order behind a commit log.
+
+Files are loaded in (landed_at, file_name) order, then those that occur in
+the records but not in the manifest, by name. A run first stages the records
+of its files once, partitioned by landing day, and then loads one day after
+the other from its own partition. Each load writes to new folders under its
+own ``load_id``; only when all rows are stored are its files added to the
+commit log. Readers take rows of committed loads only, so what an interrupted
+load left behind is never seen, and the restarted run loads those files again.
+
+The number of Spark jobs follows the landing days, not the files, and no file
+name comes to the driver.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import os
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from milemarts import schema as S
+from milemarts.functions import calendar as cal
 from milemarts.operators import load
 from milemarts.sources import tables as io
 
-RAW_COLUMNS = [f.name for f in S.RAW_EVENTS.fields]
-LANDED_COLUMNS = [f.name for f in S.LANDED_EVENTS.fields]
+LOAD_ID = T.StructField("load_id", T.StringType())
+QUARANTINE = T.StructType([*S.LANDED_EVENTS.fields, T.StructField("reason", T.StringType())])
+COMMITS = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("committed_run", T.TimestampType()), LOAD_ID])
 
+#: Stands for the landing day of files that the manifest does not list; it sorts after all days.
+UNLISTED = "unlisted"
 
-def file_key(name: str) -> str:
-    """A stable, path-safe partition value for a landed file name."""
-    return hashlib.sha256(name.encode("utf-8")).hexdigest()
 
+def work_list(landed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every file once, with its landing day and its place within that day."""
+    listed = manifest.select(F.col("file_name").alias("source_file"), "landed_at")
+    seen = landed.select("source_file", F.lit(None).cast("timestamp").alias("landed_at")).distinct()
+    files = listed.unionByName(seen).groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    day = F.coalesce(cal.yyyymmdd(cal.utc_date(F.col("landed_at"))), F.lit(UNLISTED))
+    in_day = Window.partitionBy("landing_day").orderBy("landed_at", "source_file")
+    return files.withColumn("landing_day", day).withColumn("place", F.row_number().over(in_day)).drop("landed_at")
 
-def work_list(landed: DataFrame, manifest: DataFrame) -> list[str]:
-    """File names in load order: the manifest, then unlisted files by name."""
-    listed = manifest.select("file_name", "landed_at")
-    seen = landed.select(F.col("source_file").alias("file_name")).distinct()
-    unlisted = seen.join(listed, "file_name", "left_anti").select("file_name", F.lit(None).cast("timestamp").alias("landed_at"))
-    ordered = listed.unionByName(unlisted).orderBy(
-        F.col("landed_at").isNull(), F.col("landed_at"), F.col("file_name")
-    )
-    return [r["file_name"] for r in ordered.select("file_name").toLocalIterator()]
 
-
-COMMITTED = "committed"
+def _stored(spark: SparkSession, store: str, name: str, columns: T.StructType) -> DataFrame:
+    """All loads of a stored table; empty before the first one."""
+    path = os.path.join(store, name)
+    if io.read_if_exists(spark, path) is None:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path)
 
 
 def commit_log(spark: SparkSession, store: str) -> DataFrame:
     """The committed files: one row per file whose rows are all stored."""
-    loaded = io.read_if_exists(spark, os.path.join(store, "loaded"))
-    if loaded is None:
-        return spark.createDataFrame([], "file_name string, committed_run timestamp")
-    return loaded.where(F.col("reason") == F.lit(COMMITTED)).select(
-        F.col("source_file").alias("file_name"), F.col("etl_at_utc").alias("committed_run")
-    )
-
-
-def committed_files(spark: SparkSession, store: str) -> set[str]:
-    return {r["file_name"] for r in commit_log(spark, store).select("file_name").toLocalIterator()}
-
-
-def _loaded_rows(spark: SparkSession, records: DataFrame, names: list[str], as_of: Column) -> DataFrame:
-    """Raw rows, quarantined rows and one commit row per file, in one table."""
-    raw = load.load_raw_events(records, as_of=as_of).select(
-        *RAW_COLUMNS,
-        F.lit(None).cast("string").alias("landed_event_time"),
-        F.lit(None).cast("string").alias("landed_miles_amount"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    bad = load.quarantine_bad_events(records)
-    quarantined = bad.select(
-        F.lit(None).cast("timestamp_ntz").alias("event_time"),
-        *[F.col(c) for c in ("user_id", "event_type", "transaction_category")],
-        F.lit(None).cast("double").alias("miles_amount"),
-        *[F.col(c) for c in ("platform", "utm_source", "country", "received_at", "source_file", "line_no")],
-        as_of.cast("timestamp").alias("etl_at_utc"),
-        F.lit(None).cast("string").alias("dt"),
-        F.col("event_time").alias("landed_event_time"),
-        F.col("miles_amount").alias("landed_miles_amount"),
-        "reason",
-    )
-    markers = spark.createDataFrame([(n,) for n in names], "source_file string").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.RAW_EVENTS.fields if f.name not in ("source_file", "etl_at_utc")],
-        "source_file",
-        as_of.cast("timestamp").alias("etl_at_utc"),
-        F.lit(None).cast("string").alias("landed_event_time"),
-        F.lit(None).cast("string").alias("landed_miles_amount"),
-        F.lit(COMMITTED).alias("reason"),
-    )
-    return raw.unionByName(quarantined).unionByName(markers.select(*raw.columns))
+    return _stored(spark, store, "commits", COMMITS)
+
+
+def _load_day(records: DataFrame, files: DataFrame, store: str, day: str, stamp: Column) -> None:
+    """Store the rows of one landing day's files, then commit the files."""
+    load_id = f"load_id={day}-{uuid.uuid4().hex}"
+    load.load_raw_events(records, as_of=stamp).write.parquet(os.path.join(store, "raw", load_id))
+    load.quarantine_bad_events(records).write.parquet(os.path.join(store, "quarantine", load_id))
+    commits = files.select("source_file", stamp.alias("committed_run"))
+    commits.write.parquet(os.path.join(store, "commits", load_id))
 
 
 def ingest_files(
@@ -106,56 +74,48 @@ def ingest_files(
     store: str,
     as_of: _dt.datetime | Column | None = None,
     stop_after: int | None = None,
-    files_per_commit: int = 1,
 ) -> int:
-    """Load the uncommitted files of the work list; return how many were committed.
+    """Load the files that are not committed yet; return how many were committed.
 
-    Files are committed in units of ``files_per_commit`` consecutive files
-    of the work list, one Spark job and one partition per unit (keyed by
-    its first file). A restart forms the same units from the same order, so
-    an interrupted unit is rewritten whole. ``stop_after`` stops the run
-    after that many files were committed in it, as an interrupted run would.
+    ``stop_after`` ends the run after that many files, as an interruption
+    would, also in the middle of a landing day.
     """
     stamp = load.as_of_literal(as_of)
-    done = committed_files(spark, store)
-    pending = [name for name in work_list(landed, manifest) if name not in done]
-    loaded_path = os.path.join(store, "loaded")
+    staged = os.path.join(store, "_staged", uuid.uuid4().hex)
+    pending = work_list(landed, manifest).join(commit_log(spark, store), "source_file", "left_anti")
+    in_day = Window.partitionBy("landing_day").orderBy("place")
+    io.write_table(pending.withColumn("place", F.row_number().over(in_day)), os.path.join(staged, "files"))
+    files = io.read_table(spark, os.path.join(staged, "files"))
+    days = files.groupBy("landing_day").agg(F.count(F.lit(1)).alias("files")).orderBy("landing_day").collect()
+    if not days:
+        return 0
+    io.write_table(landed.join(files, "source_file"), os.path.join(staged, "records"), partition_by="landing_day")
+    columns = T.StructType([*S.LANDED_EVENTS.fields, T.StructField("place", T.IntegerType()), T.StructField("landing_day", T.StringType())])
+    records = io.read_table(spark, os.path.join(staged, "records"), columns)
     committed = 0
-    for i in range(0, len(pending), files_per_commit):
-        if stop_after is not None and committed >= stop_after:
+    for day in days:
+        count = day["files"] if stop_after is None else min(day["files"], stop_after - committed)
+        if count <= 0:
             break
-        unit = pending[i : i + files_per_commit]
-        rows = _loaded_rows(spark, landed.where(F.col("source_file").isin(unit)), unit, stamp)
-        rows = rows.withColumn("file_key", F.lit(file_key(unit[0]))).coalesce(1)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(loaded_path)
-        committed += len(unit)
+        chosen = (F.col("landing_day") == day["landing_day"]) & (F.col("place") <= count)
+        _load_day(records.where(chosen), files.where(chosen), store, day["landing_day"], stamp)
+        committed += count
     return committed
 
 
-def _committed_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Rows of committed files only; an interrupted file's rows stay invisible."""
-    loaded = spark.read.parquet(os.path.join(store, "loaded"))
-    files = commit_log(spark, store).select(F.col("file_name").alias("source_file"))
-    return loaded.join(files, "source_file", "left_semi")
+def _committed_rows(spark: SparkSession, store: str, name: str, columns: T.StructType) -> DataFrame:
+    rows = _stored(spark, store, name, T.StructType([*columns.fields, LOAD_ID]))
+    return rows.join(commit_log(spark, store), ["load_id", "source_file"], "left_semi").select(*columns.names)
 
 
 def loaded_raw(spark: SparkSession, store: str) -> DataFrame:
     """The raw table assembled from every committed file."""
-    return _committed_rows(spark, store).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    return _committed_rows(spark, store, "raw", S.RAW_EVENTS)
 
 
 def loaded_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """The quarantined records of every committed file, as landed."""
-    loaded = _committed_rows(spark, store).where(F.col("reason") == F.lit(load.QUARANTINE_REASON))
-    return loaded.select(
-        F.col("landed_event_time").alias("event_time"),
-        "user_id",
-        "event_type",
-        "transaction_category",
-        F.col("landed_miles_amount").alias("miles_amount"),
-        *[c for c in LANDED_COLUMNS[5:]],
-        "reason",
-    )
+    return _committed_rows(spark, store, "quarantine", QUARANTINE)
 
 
 def resume_ingest_run(
@@ -171,7 +131,7 @@ def resume_ingest_run(
     Returns the raw table assembled from the committed files.
     """
     if stop_after is None:
-        stop_after = len(work_list(landed, manifest)) // 2
+        stop_after = work_list(landed, manifest).count() // 2
     ingest_files(spark, landed, manifest, store, as_of, stop_after=stop_after)
     ingest_files(spark, landed, manifest, store, as_of)
     return loaded_raw(spark, store)

@@ -135,35 +135,38 @@ def test_dimension_upsert_equals_full_dimension(spark, small_dir, landed, landin
     same(jobs.dim_users(spark, small_dir), final)
 
 
-def test_resume_after_a_stop_and_a_half_written_file(spark, small_dir, landed):
+def test_resume_after_a_stop_and_a_half_written_load(spark, small_dir, landed):
     store = fresh()
     manifest = jobs.landing_files(spark, small_dir)
     stamp = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
-    files = resume.work_list(landed, manifest)
+    files = resume.work_list(landed, manifest).count()
     assert resume.ingest_files(spark, landed, manifest, store, stamp, stop_after=2) == 2
-    # An interrupted write: some rows of the next file stored, no commit row.
-    nxt = files[2]
-    partial = resume._loaded_rows(spark, landed.where(F.col("source_file") == nxt).limit(3), [nxt], load.as_of_literal(stamp))
-    partial = partial.where(F.col("reason").isNull()).withColumn("file_key", F.lit(resume.file_key(nxt)))
-    partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(
-        os.path.join(store, "loaded")
-    )
+    first_two = {r.file_name for r in manifest.orderBy("landed_at", "file_name").limit(2).collect()}
+    assert {r.source_file for r in resume.commit_log(spark, store).collect()} == first_two
+    # An interrupted load: rows stored, its files not committed.
+    load.load_raw_events(landed.limit(30), as_of=stamp).write.parquet(os.path.join(store, "raw", "load_id=interrupted"))
     resume.ingest_files(spark, landed, manifest, store, stamp)
     same(load.load_raw_events(landed, as_of=stamp), resume.loaded_raw(spark, store))
-    assert resume.commit_log(spark, store).count() == len(files)
+    same(load.quarantine_bad_events(landed), resume.loaded_quarantine(spark, store))
+    assert resume.commit_log(spark, store).count() == files
     assert resume.ingest_files(spark, landed, manifest, store, stamp) == 0
 
 
-def test_resume_with_several_files_per_commit(spark, small_dir, landed):
+def test_resume_stops_within_a_landing_day_and_takes_unlisted_files_last(spark, landed):
     store = fresh()
-    manifest = jobs.landing_files(spark, small_dir)
+    manifest = spark.createDataFrame(
+        [("b", dt.datetime(2025, 3, 1, 9)), ("c", dt.datetime(2025, 3, 1, 9)), ("empty", dt.datetime(2025, 3, 1, 10))],
+        "file_name string, landed_at timestamp",
+    )
+    names = F.element_at(F.array(*[F.lit(n) for n in "abc"]), (F.col("line_no") % 3 + 1).cast("int"))
+    records = landed.limit(60).withColumn("source_file", names).cache()
     stamp = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
-    files = resume.work_list(landed, manifest)
-    first = resume.ingest_files(spark, landed, manifest, store, stamp, stop_after=1, files_per_commit=3)
-    assert first == min(3, len(files))
-    resume.ingest_files(spark, landed, manifest, store, stamp, files_per_commit=3)
-    same(load.load_raw_events(landed, as_of=stamp), resume.loaded_raw(spark, store))
-    assert resume.commit_log(spark, store).count() == len(files)
+    loaded = []
+    for _ in range(4):
+        assert resume.ingest_files(spark, records, manifest, store, stamp, stop_after=1) == 1
+        loaded.append({r.source_file for r in resume.commit_log(spark, store).collect()})
+    assert loaded == [{"b"}, {"b", "c"}, {"b", "c", "empty"}, {"a", "b", "c", "empty"}]
+    same(load.load_raw_events(records, as_of=stamp), resume.loaded_raw(spark, store))
 
 
 def test_refresh_after_quiet_weeks_reports_the_churn_between(spark, landed):

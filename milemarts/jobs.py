@@ -31,7 +31,7 @@ from milemarts.operators import (
     reports,
     sessions,
 )
-from milemarts.plans import build, incremental, resume
+from milemarts.plans import build, incremental, publish, resume
 from milemarts.streaming import streams
 from milemarts.sources import tables as io
 
@@ -406,6 +406,23 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_marts(spark, landed, io.fresh_dir(spark, "build_marts"), as_of=run_stamp(landed))
 
 
+def _built_marts(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a fresh full build."""
+    landed, store = landed_events(spark, data_dir), io.fresh_dir(spark, name)
+    build.build_marts(spark, landed, store, as_of=run_stamp(landed))
+    return store
+
+
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts and test them against each other; an error names failed checks."""
+    return publish.require_sound_marts(spark, _built_marts(spark, data_dir, "mart_checks"))
+
+
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts and publish the dashboard's numbers from them as one table."""
+    return publish.publish_dashboard(spark, _built_marts(spark, data_dir, "dashboard"))
+
+
 def lifetime_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime snapshot of records received before 2025-06-01, merged with the rest."""
     store = io.fresh_dir(spark, "lifetime_snapshots")

@@ -30,7 +30,9 @@ from pyspark.sql import types as T
 from milemarts import schema as S
 from milemarts.functions import calendar as cal
 from milemarts.functions.calendar import grain_of
+from milemarts.functions.numeric import exact_sum
 from milemarts.operators import activity, cohorts, fact, growth, load
+from milemarts.plans import build
 from milemarts.sources import tables as io
 
 LIFETIME_COLUMNS = ["user_id", "first_event_date", "last_event_date", "total_event_count", "total_miles_amount"]
@@ -63,7 +65,7 @@ def fold_lifetimes(parts: DataFrame) -> DataFrame:
         F.min("first_event_date").alias("first_event_date"),
         F.max("last_event_date").alias("last_event_date"),
         F.sum("total_event_count").cast("long").alias("total_event_count"),
-        F.sum("total_miles_amount").alias("total_miles_amount"),
+        exact_sum(F.col("total_miles_amount")).alias("total_miles_amount"),
     )
 
 
@@ -159,7 +161,7 @@ def build_snapshot_chain(spark: SparkSession, landed: DataFrame, store: str) ->
         F.min("event_date_utc").alias("first_event_date"),
         F.max("event_date_utc").alias("last_event_date"),
         F.count(F.lit(1)).alias("total_event_count"),
-        F.sum("miles_amount").alias("total_miles_amount"),
+        exact_sum(F.col("miles_amount")).alias("total_miles_amount"),
     )
     landing_days = landed.select(cal.utc_date(F.col("received_at")).alias("snapshot_date")).distinct()
     last_day = landing_days.agg(F.max("snapshot_date")).scalar()
@@ -171,7 +173,7 @@ def build_snapshot_chain(spark: SparkSession, landed: DataFrame, store: str) ->
         F.min("first_event_date").over(upto).alias("first_event_date"),
         F.max("last_event_date").over(upto).alias("last_event_date"),
         F.sum("total_event_count").over(upto).cast("long").alias("total_event_count"),
-        F.sum("total_miles_amount").over(upto).alias("total_miles_amount"),
+        exact_sum(F.col("total_miles_amount"), upto).alias("total_miles_amount"),
         F.lead("batch_date").over(by_day).alias("_next"),
     )
     until = F.coalesce(F.date_sub(F.col("_next"), 1), last_day)
@@ -264,7 +266,7 @@ def read_fact(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(store, "fct_events_d"))
 
 
-def apply_batches(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFrame:
+def apply_batches(spark: SparkSession, store: str, landed_batch: DataFrame, stamp: Column) -> DataFrame:
     """Write the fact and per-user summary sub-partitions of the given landing days.
 
     Returns the distinct (dt, batch_date) pairs written. Quarantined records
@@ -272,12 +274,13 @@ def apply_batches(spark: SparkSession, store: str, landed_batch: DataFrame) -> D
     days, so a replay rewrites the same rows.
     """
     rows = dated_fact(landed_batch)
-    io.write_table(rows, os.path.join(store, "fct_events_d"), partition_by=["dt", "batch_date"], dynamic=True)
+    stamped = rows.withColumn("etl_at_utc", stamp)
+    io.write_table(stamped, os.path.join(store, "fct_events_d"), partition_by=["dt", "batch_date"], dynamic=True)
     summary = rows.groupBy("batch_date", "user_id").agg(
         F.min("event_date_utc").alias("first_event_date"),
         F.max("event_date_utc").alias("last_event_date"),
         F.count(F.lit(1)).alias("total_event_count"),
-        F.sum("miles_amount").alias("total_miles_amount"),
+        exact_sum(F.col("miles_amount")).alias("total_miles_amount"),
     )
     io.write_table(summary, os.path.join(store, "_user_day_summary"), partition_by="batch_date", dynamic=True)
     return rows.select("dt", "batch_date").distinct()
@@ -316,25 +319,29 @@ def _dt_filter(dts: set[str | None]) -> Column:
     return cond | F.col("dt").isNull() if None in dts else cond
 
 
-def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None]) -> None:
+def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None], stamp: Column) -> None:
     """Recompute the marts for the periods of the touched ``dt`` values.
 
     The fact is read with a ``dt`` filter (the touched days for daily marts,
     every day of the touched weeks or months for the others), so the scan
     reads only those partitions. Growth is restated for the touched periods
     and all later ones from the stored per-user activity; triangles and
-    lifetime are rebuilt from the stored per-user tables.
+    lifetime are rebuilt from the stored per-user tables. Written rows carry
+    the run's ``stamp``, and tables without periods its date as ``dt``, as in
+    the full build.
     """
+    run_date = cal.utc_date(stamp)
     f = read_fact(spark, store).drop("batch_date")
     io.write_table(
-        activity.active_users(f.where(_dt_filter(touched_dts)), "day"),
+        activity.active_users(f.where(_dt_filter(touched_dts)), "day").withColumn("etl_at_utc", stamp),
         os.path.join(store, "s_active_users_d"),
         partition_by="dt",
         dynamic=True,
     )
     summaries = spark.read.parquet(os.path.join(store, "_user_day_summary"))
     lifetime_path = os.path.join(store, "s_user_total_activity_d")
-    io.write_table(fold_lifetimes(summaries), lifetime_path)
+    dated = fold_lifetimes(summaries).withColumn("dt", cal.iso_date(run_date))
+    io.write_table(dated.withColumn("etl_at_utc", stamp), lifetime_path)
     lifetime = io.read_table(spark, lifetime_path)
     days = [_dt.datetime.strptime(v, "%Y%m%d").date() for v in touched_dts if v is not None]
     for grain, suffix in (("week", "w"), ("month", "m")):
@@ -345,12 +352,9 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None])
         scope = f.where(_dt_filter(covering))
         known = io.read_if_exists(spark, os.path.join(store, f"s_user_activity_{suffix}"))
         latest = known.agg(F.max(g.start_col)).first()[0] if known is not None else None
-        io.write_table(
-            activity.active_users(scope, grain), os.path.join(store, f"s_active_users_{suffix}"), partition_by="dt", dynamic=True
-        )
-        io.write_table(
-            activity.user_activity(scope, grain), os.path.join(store, f"s_user_activity_{suffix}"), partition_by="dt", dynamic=True
-        )
+        for name, mart in (("active_users", activity.active_users(scope, grain)), ("user_activity", activity.user_activity(scope, grain))):
+            path = os.path.join(store, f"s_{name}_{suffix}")
+            io.write_table(mart.withColumn("etl_at_utc", stamp), path, partition_by="dt", dynamic=True)
         stored_activity = io.read_table(spark, os.path.join(store, f"s_user_activity_{suffix}"))
         users = stored_activity.select(F.col(g.start_col).alias("event_date_utc"), "user_id")
         # Users of the latest period known so far churn in the next one, even if
@@ -367,8 +371,10 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None])
             "user_id", g.start(F.col("first_event_date")).alias("first_period")
         )
         restated = growth.growth_accounting_since(recent, firsts, grain, first_touched)
-        io.write_table(restated, os.path.join(store, f"s_user_retention_{suffix}"), partition_by="dt", dynamic=True)
-        io.write_table(cohorts.retention_triangle(users, grain), os.path.join(store, f"s_user_retention_triangle_{suffix}"))
+        retention = os.path.join(store, f"s_user_retention_{suffix}")
+        io.write_table(restated.withColumn("etl_at_utc", stamp), retention, partition_by="dt", dynamic=True)
+        triangle = cohorts.retention_triangle(users, grain).withColumn("dt", cal.yyyymmdd(run_date))
+        io.write_table(triangle.withColumn("etl_at_utc", stamp), os.path.join(store, f"s_user_retention_triangle_{suffix}"))
 
 
 def refresh(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFrame:
@@ -378,11 +384,13 @@ def refresh(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFra
     the driver as a short list so that every later read prunes partitions
     statically. Returns one row per (batch_date, dt) written with
     ``rows_after``: the fact rows with that ``dt`` among records received on
-    or before ``batch_date``, counted from the stored fact.
+    or before ``batch_date``, counted from the stored fact. The load stamp is
+    the batch's latest landing time, so a replay writes the same rows.
     """
-    touched = apply_batches(spark, store, landed_batch)
+    stamp = build.fixed_stamp(spark, landed_batch.agg(F.max("received_at")).scalar())
+    touched = apply_batches(spark, store, landed_batch, stamp)
     touched_dts = {r["dt"] for r in touched.select("dt").distinct().toLocalIterator()}
-    refresh_marts(spark, store, touched_dts)
+    refresh_marts(spark, store, touched_dts, stamp)
     counts = (
         read_fact(spark, store)
         .where(_dt_filter(touched_dts))

@@ -14,6 +14,7 @@ and the query stops; run again later (same checkpoint) to pick up new files.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _computed_once(per_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``per_batch`` with each micro-batch kept while it runs, however often it reads the rows."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            per_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 # ---------------------------------------------------------------- event fact
 
 
@@ -90,10 +104,11 @@ def stream_active_users_daily(spark: SparkSession, stream: DataFrame, out_dir: s
     Each micro-batch stores its distinct on-time (day, user) pairs and its
     late-record counts partitioned by (event_date, batch_id), replacing only
     its own partitions, so a replayed batch rewrites the same files. Then
-    only the days the batch touched are recounted, reading just those days'
-    partitions, and written to ``daily`` with ``closed`` set once some record
-    has landed at or after the end of the following day; a closed day's
-    count is final. The returned table holds every day seen.
+    only the days the batch touched or closed are recounted, reading just
+    those days' partitions, and written to ``daily``. A day closes, with or
+    without records of its own in the batch, once some record has landed at
+    or after the end of the following day; a closed day's count is final.
+    The returned table holds every day seen.
     """
     state = os.path.join(out_dir, "_state")
     daily = os.path.join(out_dir, "daily")
@@ -112,16 +127,18 @@ def stream_active_users_daily(spark: SparkSession, stream: DataFrame, out_dir: s
             F.count_if(~F.col("on_time")).alias("dropped"), F.max("received_at").alias("last_received")
         )
         io.write_table(late, os.path.join(state, "days"), partition_by=["event_date", "batch_id"], dynamic=True)
-        touched = F.broadcast(late.select("event_date").distinct())
-        stored_pairs = spark.read.parquet(os.path.join(state, "pairs")).join(touched, "event_date", "left_semi")
         stored_days = spark.read.parquet(os.path.join(state, "days"))
         seen_until = stored_days.agg(F.max("last_received")).scalar()
+        seen_before = stored_days.where(F.col("batch_id") < batch_id).agg(F.max("last_received")).scalar()
+        closing = _on_time(F.col("event_date"), seen_before) & ~_on_time(F.col("event_date"), seen_until)
+        touched = F.broadcast(stored_days.where((F.col("batch_id") == batch_id) | closing).select("event_date").distinct())
+        stored_pairs = spark.read.parquet(os.path.join(state, "pairs")).join(touched, "event_date", "left_semi")
         counts = _day_counts(stored_pairs, stored_days.join(touched, "event_date", "left_semi"))
         out = counts.withColumn("closed", ~_on_time(F.col("event_date"), seen_until))
         io.write_table(out, daily, partition_by="event_date", dynamic=True)
 
     q = (
-        stream.writeStream.foreachBatch(per_batch)
+        stream.writeStream.foreachBatch(_computed_once(per_batch))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "dau"))
         .trigger(availableNow=True)
         .start()
@@ -172,7 +189,7 @@ def stream_user_lifetime(spark: SparkSession, stream: DataFrame, out_dir: str) -
 
     q = (
         summary.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(_computed_once(upsert))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "lifetime"))
         .trigger(availableNow=True)
         .start()
@@ -223,7 +240,7 @@ def stream_growth_accounting_weekly(spark: SparkSession, stream: DataFrame, out_
 
     q = (
         pairs.writeStream.outputMode("update")
-        .foreachBatch(restate)
+        .foreachBatch(_computed_once(restate))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "growth"))
         .trigger(availableNow=True)
         .start()

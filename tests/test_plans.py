@@ -181,6 +181,13 @@ def test_refresh_after_quiet_weeks_reports_the_churn_between(spark, landed):
         incremental.refresh(spark, store, part)
     both = parts[0].unionByName(parts[1])
     expected = growth.growth_accounting(fact.clean_events(load.load_raw_events(both)), "week")
+    built = fresh()
+    build.build_marts(spark, both, built, both.agg(F.max("received_at")).scalar())
+    for name, _ in build.TABLES:
+        if name.startswith(("fct_", "s_")):
+            full, kept = (io.read_table(spark, os.path.join(path, name)) for path in (built, store))
+            same(full.drop("etl_at_utc"), kept)
+            assert kept.where(F.col("etl_at_utc").isNull()).count() == 0
     assert expected.count() == 3  # the two active weeks, and the first one's churn in the week after it
     stored = io.read_table(spark, os.path.join(store, "s_user_retention_w"))
     same(expected, stored.select(*expected.columns))

@@ -81,3 +81,16 @@ def test_stream_daily_active_users_with_lateness(spark, small_dir, source_parts)
         F.count_if(~on_time).alias("dropped_records"),
     )
     same(expected, got)
+
+
+def test_a_day_closes_without_records_of_its_own(spark, small_dir):
+    landed = jobs.landed_events(spark, small_dir).limit(1)
+    src, out = tempfile.mkdtemp(prefix="milemarts-stream-in-"), tempfile.mkdtemp(prefix="milemarts-stream-out-")
+    closed = []
+    for day in ("2025-03-01", "2025-03-02", "2025-03-20"):
+        landing = F.timestamp_micros(cal.date_micros(F.lit(day).cast("date")) + 3_600_000_000)
+        landed.withColumn("event_time", F.lit(f"{day} 00:30:00")).withColumn("received_at", landing).write.mode("append").parquet(src)
+        streams.stream_active_users_daily(spark, streams.landed_stream(spark, src), out)
+        days = spark.read.parquet(os.path.join(out, "daily")).where("closed").select(F.col("event_date").cast("string"))
+        closed.append(sorted(r[0] for r in days.collect()))
+    assert closed == [[], [], ["2025-03-01", "2025-03-02"]]

@@ -2,10 +2,13 @@
 
 Texts are made canonical word by word: numbers, names (capitalised inside a
 sentence) and units (after a number) become typed placeholders, other words are
-lower-cased. Runs of five canonical words are looked up among those of the
-benchmark. Matches are then aligned: hits of one item must lie in the item's
-order, and what fills its slots must be consistent: one value of the item stands for one
-value in the document throughout, as in a re-parameterised question.
+lower-cased. Runs of five canonical words (three for short items) are looked
+up among those of the benchmark. Around a hit, the item is aligned with the
+document word by word, in the item's order, so a changed word costs that word
+only. What fills an item's slots must be consistent: a changed value of the item
+stands for one value in the document throughout, as in a re-parameterised question.
+A document holds an item if most of its words are aligned, or a long stretch
+of unchanged ones.
 
 The benchmark's run hashes go to all tasks in blocks of bounded size, so a
 larger benchmark means more passes over the documents, not more memory.
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,14 @@ from milemarts.sources import tables
 
 #: Canonical words in a run.
 WIDTH = 5
-#: Share of an item's runs that a document must hold.
+#: Canonical words in a run of items so short that one changed word may leave no longer run.
+SHORT_WIDTH = 3
+#: Share of an item's words that a document must hold.
 LEAST_SHARE = 0.8
+#: Unchanged words in one stretch that are enough without that share: this part of the item, or so many.
+STRETCH_SHARE, STRETCH_WORDS = 0.75, 13
+#: Words compared at a time.
+COMPARED = 1 << 20
 #: Text of benchmark items sent to the tasks at a time.
 BLOCK_BYTES = 2 << 20
 
@@ -79,85 +89,138 @@ class Canonical:
         self.slot = (number | unit | name)[keep]
         self.plain = plain[keep]
         self.words = canonical[keep]
-        self.runs, self.run_first = hash_shingles(self.words, self.first, WIDTH)
 
-    def document(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Run hashes, plain words and slot flags of one text."""
-        words = slice(self.first[i], self.first[i + 1])
-        return self.runs[self.run_first[i] : self.run_first[i + 1]], self.plain[words], self.slot[words]
+    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, first word and number of slots of each run of ``width`` words."""
+        hashes, at = hash_shingles(self.words, self.first, width)
+        counts = np.diff(at)
+        starts = np.arange(at[-1]) + np.repeat(self.first[:-1] - at[:-1], counts)
+        whole = np.repeat(np.diff(self.first) >= width, counts)
+        starts, slots = starts[whole], np.concatenate([[0], np.cumsum(self.slot)])
+        return hashes[whole], starts, slots[starts + width] - slots[starts]
 
 
 class Benchmark:
     """Items of one block, and where each of their runs occurs."""
 
     def __init__(self, ids: list[int], text: pa.Array):
-        canonical = Canonical(texts_of(text))
-        self.ids = ids
-        self.items = [canonical.document(i) for i in range(len(ids))]
-        self.places = defaultdict(list)
-        self.n_runs = []
-        for number, (runs, _, slot) in enumerate(self.items):
-            count = 0
-            for at, run in enumerate(runs.tolist()):
-                # A run of little but placeholders would match too much.
-                if slot[at : at + WIDTH].sum() <= WIDTH // 2:
-                    self.places[run].append((number, at))
-                    count += 1
-            self.n_runs.append(count)
-        self.hashes = np.sort(np.array(list(self.places), dtype=np.uint64))
+        self.ids, self.items = ids, Canonical(texts_of(text))
+        self.sizes = np.diff(self.items.first)
+        self.longest = int(self.sizes.max(initial=0))
+        self.widths, hashes, places = [], [], []
+        for width, most in ((WIDTH, self.longest), (SHORT_WIDTH, 2 * WIDTH)):
+            runs, starts, slots = self.items.runs(width)
+            # A run of little but placeholders would match too much.
+            use = (slots <= width // 2) & (self.sizes[self._item_at(starts)] <= most)
+            if use.any():
+                self.widths.append(width)
+                hashes.append(runs[use])
+                places.append(starts[use])
+        self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes, self.places = self.hashes[order], np.concatenate([np.zeros(0, np.int64), *places])[order]
         self.low = np.zeros(1 << 18, dtype=bool)
         self.low[(self.hashes & np.uint64(0x3FFFF)).astype(np.int64)] = True
 
-    def hits(self, runs: np.ndarray) -> np.ndarray:
-        """Positions of runs that some item has."""
-        maybe = np.flatnonzero(self.low[(runs & np.uint64(0x3FFFF)).astype(np.int64)])
-        if not len(maybe) or not len(self.hashes):
-            return maybe[:0]
-        return maybe[self.hashes[np.minimum(np.searchsorted(self.hashes, runs[maybe]), len(self.hashes) - 1)] == runs[maybe]]
-
-    def _consistent(self, number: int, pairs: list[tuple[int, int]], plain: np.ndarray) -> tuple[set[int], int]:
-        """The item's runs whose slots agree with the usual filling, and how many values were changed."""
-        _, item_plain, slot = self.items[number]
+    def _item_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.items.first, places, side="right") - 1
+
+    def hits(self, texts: Canonical) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First words of runs that some item has, in order, and the range of their places in the benchmark."""
+        found = [(np.zeros(0, np.int64),) * 3]
+        for width in self.widths:
+            runs, starts, _ = texts.runs(width)
+            maybe = np.flatnonzero(self.low[(runs & np.uint64(0x3FFFF)).astype(np.int64)])
+            left, right = (np.searchsorted(self.hashes, runs[maybe], side=side) for side in ("left", "right"))
+            hit = right > left
+            found.append((starts[maybe[hit]], left[hit], right[hit]))
+        at, left, right = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(at, kind="stable")
+        return at[order], left[order], right[order]
+
+    def _equal_words(self, texts: Canonical, row: int, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """How many words of each item the text has in place if the item's first word stands at ``start``."""
+        begin, end = texts.first[row], texts.first[row + 1]
+        out = [np.zeros(0, np.int64)]
+        for part in np.array_split(np.arange(len(item)), 1 + int(self.sizes[item].sum()) // COMPARED):
+            if len(part):
+                size = self.sizes[item[part]]
+                into = np.cumsum(size) - size
+                word = np.arange(size.sum()) - np.repeat(into, size)
+                here = np.repeat(start[part], size) + word
+                same = texts.words[np.clip(here, begin, end - 1)] == self.items.words[np.repeat(self.items.first[item[part]], size) + word]
+                out.append(np.add.reduceat((same & (here >= begin) & (here < end)).astype(np.int64), into))
+        return np.concatenate(out)
+
+    def _align(self, number: int, texts: Canonical, begin: int, end: int) -> np.ndarray:
+        """For each word of the item, the word from ``begin`` to ``end`` it is aligned with, or -1."""
+        own = slice(self.items.first[number], self.items.first[number + 1])
+        at = np.full(self.sizes[number], -1)
+        for i, j, n in SequenceMatcher(None, self.items.words[own].tolist(), texts.words[begin:end].tolist(), autojunk=False).get_matching_blocks():
+            at[i : i + n] = np.arange(begin + j, begin + j + n)
+        return at
+
+    def _cover(self, number: int, texts: Canonical, begin: int, end: int) -> tuple[float, int, int, int] | None:
+        """Share of the item that the words from ``begin`` to ``end`` hold, its first and last word, changed values; None if too little."""
+        at = self._align(number, texts, begin, end)
+        plain = self.items.plain[self.items.first[number] : self.items.first[number + 1]]
+        covered = at >= 0
+        unchanged = covered & (plain == texts.plain[at])
         votes = defaultdict(Counter)
-        aligned = {(place + k, at + k) for place, at in pairs for k in range(min(WIDTH, len(item_plain) - place)) if slot[place + k]}
-        for in_item, in_document in aligned:
-            votes[int(item_plain[in_item])][int(plain[in_document])] += 1
+        changed = np.flatnonzero(covered & ~unchanged).tolist()
+        for i in changed:
+            votes[int(plain[i])][int(texts.plain[at[i]])] += 1
         filling = {value: max(seen.items(), key=lambda x: (x[1], -x[0]))[0] for value, seen in votes.items()}
-        fits = lambda place, at: all(int(plain[at + k]) == filling[int(item_plain[place + k])] for k in range(min(WIDTH, len(item_plain) - place)) if slot[place + k])
-        return {place for place, at in pairs if fits(place, at)}, sum(a != b for a, b in filling.items())
-
-    def match(self, runs: np.ndarray, at: np.ndarray, plain: np.ndarray) -> list[tuple]:
-        """Items that a document holds: id, share, first and last word, changed values."""
-        by_item = defaultdict(list)
-        for position in at.tolist():
-            for number, place in self.places[int(runs[position])]:
-                by_item[number].append((place, position))
-        out = []
-        for number, pairs in by_item.items():
-            size = len(self.items[number][1])
-            if len({p for p, _ in pairs}) < LEAST_SHARE * self.n_runs[number]:
+        for i in changed:
+            if int(texts.plain[at[i]]) != filling[int(plain[i])]:
+                # Filled in two ways: the words around it speak of something else.
+                covered[max(0, i - WIDTH // 2) : i + WIDTH // 2 + 1] = False
+        share = float(covered.mean())
+        stretch = np.cumsum(~covered | (np.diff(at, prepend=at[0] - 1) != 1))
+        longest = np.bincount(stretch, weights=covered & unchanged).max()
+        if share < LEAST_SHARE and longest < min(STRETCH_WORDS, STRETCH_SHARE * len(at)):
+            return None
+        return share, int(at[covered].min()), int(at[covered].max()), len(filling)
+
+    def match(self, texts: Canonical, row: int, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple]:
+        """Items that a text holds: id, share, first and last word, changed values."""
+        begin, end = int(texts.first[row]), int(texts.first[row + 1])
+        counts = right - left
+        place = self.places[np.arange(counts.sum()) + np.repeat(left - np.cumsum(counts) + counts, counts)]
+        item = self._item_at(place)
+        # Where the item's first word would stand, counted from the earliest such place.
+        start = np.repeat(at, counts) - (place - self.items.first[item]) - begin + self.longest
+        span = end - begin + self.longest + 1
+        item, start = np.divmod(np.unique(item * span + start), span)
+        equal = self._equal_words(texts, row, item, start + begin - self.longest)
+        # One copy of an item spans little more than its length, so its hits share one of two overlapping stretches.
+        stretch = start // (self.sizes[item] + WIDTH)
+        groups, which = np.unique(np.concatenate([item * (span + 1) + stretch, item * (span + 1) + stretch + 1]), return_inverse=True)
+        start, number = np.tile(start, 2), groups // (span + 1)
+        words = np.bincount(which, weights=np.tile(equal, 2), minlength=len(groups))
+        first, last = np.full(len(groups), span), np.zeros(len(groups), np.int64)
+        np.minimum.at(first, which, start)
+        np.maximum.at(last, which, start)
+        best = {}
+        for group in np.flatnonzero(words >= np.minimum(STRETCH_WORDS, self.sizes[number] / 2)).tolist():
+            i = int(number[group])
+            if i in best and best[i][0] == 1:
                 continue
-            # One copy of the item spans little more than its length; take the densest such stretch.
-            groups = defaultdict(list)
-            for place, position in pairs:
-                groups[(position - place) // (size + WIDTH)].append((place, position))
-                groups[(position - place) // (size + WIDTH) + 1].append((place, position))
-            best = max((self._consistent(number, g, plain) + (g,) for g in groups.values()), key=lambda x: len(x[0]))
-            share = len(best[0]) / self.n_runs[number]
-            if share >= LEAST_SHARE:
-                positions = [p for _, p in best[2]]
-                out.append((self.ids[number], share, min(positions), max(positions) + min(WIDTH, size) - 1, best[1]))
-        return out
+            from_word = int(first[group]) + begin - self.longest
+            to_word = int(last[group]) + begin - self.longest + int(self.sizes[i])
+            found = self._cover(i, texts, max(begin, from_word), min(end, to_word))
+            if found and (i not in best or found[0] > best[i][0]):
+                best[i] = found
+        return [(self.ids[i], share, a - begin, b - begin, changed) for i, (share, a, b, changed) in best.items()]
 
 
 def _matches(benchmark: Benchmark, batch: pa.RecordBatch) -> Iterator[tuple[int, list[tuple]]]:
     """Rows of the batch that hold benchmark items, and those items."""
-    canonical = Canonical(texts_of(batch["text"]))
-    hits = benchmark.hits(canonical.runs)
-    document = np.searchsorted(canonical.run_first, hits, side="right") - 1
-    for row in np.unique(document).tolist():
-        runs, plain, _ = canonical.document(row)
-        found = benchmark.match(runs, hits[document == row] - canonical.run_first[row], plain)
+    texts = Canonical(texts_of(batch["text"]))
+    hits = benchmark.hits(texts)
+    rows, bounds = np.unique(np.searchsorted(texts.first, hits[0], side="right") - 1, return_index=True)
+    for row, a, b in zip(rows.tolist(), bounds.tolist(), [*bounds[1:].tolist(), len(hits[0])]):
+        found = benchmark.match(texts, row, *(part[a:b] for part in hits))
         if found:
             yield row, found
 
@@ -194,7 +257,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], pa.Array]]:
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items in documents: doc_id, item_id, share of the item's runs, place, changed slot values.
+    """Benchmark items in documents: doc_id, item_id, share of the item's words, place, changed slot values.
 
     Whole documents are compared with every item of any number. Null and
     empty texts hold nothing; an item with fewer than five words is one run.

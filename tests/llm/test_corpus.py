@@ -100,6 +100,24 @@ def test_reparameterised_question_is_found():
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 7)]  # the second text fills one slot in two ways
 
 
+def _items_in(items, texts):
+    """(text, item) pairs that are found, by position."""
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    return {(r["doc_id"], r["item_id"]) for b in templates._find(list(range(len(items))), pa.array(items))(iter([batch])) for r in b.to_pylist()}
+
+
+def test_question_with_a_changed_word_or_cut_short_is_found():
+    words = _vocabulary()
+    for size in (7, 9, 12, 16, 20, 28, 60):
+        item = words[:size]
+        changed = [" ".join(["so", *item[:i], "other", *item[i + 1 :], "end"]) for i in range(size)]
+        longer = " ".join([*item[: size // 2], "one", "more", *item[size // 2 :]])
+        assert _items_in([" ".join(item)], [*changed, longer]) == {(i, 0) for i in range(size + 1)}
+        quoted, half = -(-3 * size // 4), min(size // 2, 12)
+        texts = [" ".join([*words[100:150], *item[a : a + n], *words[200:250]]) for n in (quoted, half) for a in (0, size - n)]
+        assert _items_in([" ".join(item)], texts) == {(0, 0), (1, 0)}
+
+
 def test_repeated_passage_goes_from_all_but_the_first(spark):
     passage = "The quick fox runs over a very lazy dog today. It then sleeps under some old tree near the long river. Nobody knows why it does so each day of the week."
     rows = [(2, f"My own text here {passage} And more."), (1, f"Other words {passage}"), (3, "Nothing shared. Yes."), (4, None), (5, "Yes.")]

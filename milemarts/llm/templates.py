@@ -8,7 +8,8 @@ document word by word, in the item's order, so a changed word costs that word
 only. What fills an item's slots must be consistent: a changed value of the item
 stands for one value in the document throughout, as in a re-parameterised question.
 A document holds an item if most of its words are aligned, or a long stretch
-of unchanged ones.
+of unchanged ones. Items of under five words, or of little but placeholders, are
+looked up by their plain words, numbers included, and only unchanged words count.
 
 The benchmark's run hashes go to all tasks in blocks of bounded size, so a
 larger benchmark means more passes over the documents, not more memory.
@@ -87,12 +88,14 @@ class Canonical:
         kept_before = np.concatenate([[0], np.cumsum(keep)])
         self.first = kept_before[words.first]
         self.slot = (number | unit | name)[keep]
-        self.plain = plain[keep]
+        # A number of several parts is told apart by all of them.
+        part = np.arange(len(plain)) - np.maximum.accumulate(np.where(keep, np.arange(len(plain)), 0))
+        self.plain = np.add.reduceat(plain * (2 * part + 1).astype(np.uint64), np.flatnonzero(keep)) if len(plain) else plain
         self.words = canonical[keep]
 
-    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, first word and number of slots of each run of ``width`` words."""
-        hashes, at = hash_shingles(self.words, self.first, width)
+    def runs(self, width: int, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, first word and number of slots of each run of ``width`` canonical or plain words."""
+        hashes, at = hash_shingles(self.plain if plain else self.words, self.first, width)
         counts = np.diff(at)
         starts = np.arange(at[-1]) + np.repeat(self.first[:-1] - at[:-1], counts)
         whole = np.repeat(np.diff(self.first) >= width, counts)
@@ -107,13 +110,26 @@ class Benchmark:
         self.ids, self.items = ids, Canonical(texts_of(text))
         self.sizes = np.diff(self.items.first)
         self.longest = int(self.sizes.max(initial=0))
-        self.widths, hashes, places = [], [], []
+        self.kinds, hashes, places = [], [], []
+        self.exact = np.ones(len(ids), dtype=bool)
         for width, most in ((WIDTH, self.longest), (SHORT_WIDTH, 2 * WIDTH)):
             runs, starts, slots = self.items.runs(width)
             # A run of little but placeholders would match too much.
             use = (slots <= width // 2) & (self.sizes[self._item_at(starts)] <= most)
+            if width == WIDTH:
+                self.exact[self._item_at(starts[use])] = False
+            use &= ~self.exact[self._item_at(starts)]
             if use.any():
-                self.widths.append(width)
+                self.kinds.append((width, False))
+                hashes.append(runs[use])
+                places.append(starts[use])
+        for width in range(1, WIDTH + 1):
+            # Shorter items are one window of their own length.
+            runs, starts, _ = self.items.runs(width, plain=True)
+            item = self._item_at(starts)
+            use = self.exact[item] & (np.minimum(self.sizes[item], WIDTH) == width)
+            if use.any():
+                self.kinds.append((width, True))
                 hashes.append(runs[use])
                 places.append(starts[use])
         self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
@@ -128,8 +144,8 @@ class Benchmark:
     def hits(self, texts: Canonical) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First words of runs that some item has, in order, and the range of their places in the benchmark."""
         found = [(np.zeros(0, np.int64),) * 3]
-        for width in self.widths:
-            runs, starts, _ = texts.runs(width)
+        for kind in self.kinds:
+            runs, starts, _ = texts.runs(*kind)
             maybe = np.flatnonzero(self.low[(runs & np.uint64(0x3FFFF)).astype(np.int64)])
             left, right = (np.searchsorted(self.hashes, runs[maybe], side=side) for side in ("left", "right"))
             hit = right > left
@@ -148,7 +164,8 @@ class Benchmark:
                 into = np.cumsum(size) - size
                 word = np.arange(size.sum()) - np.repeat(into, size)
                 here = np.repeat(start[part], size) + word
-                same = texts.words[np.clip(here, begin, end - 1)] == self.items.words[np.repeat(self.items.first[item[part]], size) + word]
+                there, own = np.clip(here, begin, end - 1), np.repeat(self.items.first[item[part]], size) + word
+                same = (texts.words[there] == self.items.words[own]) | (texts.plain[there] == self.items.plain[own])
                 out.append(np.add.reduceat((same & (here >= begin) & (here < end)).astype(np.int64), into))
         return np.concatenate(out)
 
@@ -156,7 +173,8 @@ class Benchmark:
         """For each word of the item, the word from ``begin`` to ``end`` it is aligned with, or -1."""
         own = slice(self.items.first[number], self.items.first[number + 1])
         at = np.full(self.sizes[number], -1)
-        for i, j, n in SequenceMatcher(None, self.items.words[own].tolist(), texts.words[begin:end].tolist(), autojunk=False).get_matching_blocks():
+        item, text = (x.plain if self.exact[number] else x.words for x in (self.items, texts))
+        for i, j, n in SequenceMatcher(None, item[own].tolist(), text[begin:end].tolist(), autojunk=False).get_matching_blocks():
             at[i : i + n] = np.arange(begin + j, begin + j + n)
         return at
 
@@ -260,7 +278,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """Benchmark items in documents: doc_id, item_id, share of the item's words, place, changed slot values.
 
     Whole documents are compared with every item of any number. Null and
-    empty texts hold nothing; an item with fewer than five words is one run.
+    empty texts hold nothing; an item with fewer than five words is found
+    wherever its words follow each other.
     Repeated items and documents give repeated rows. Rows without doc_id are
     reported with a null id.
     """

@@ -118,6 +118,13 @@ def test_question_with_a_changed_word_or_cut_short_is_found():
         assert _items_in([" ".join(item)], texts) == {(0, 0), (1, 0)}
 
 
+def test_short_items_and_items_of_numbers_are_found_as_they_are():
+    items = ["What is 12 + 30 - 7 * 3?", "Define entropy.", "Is 3.5 > 3.25?", "17 + 4", "Paris"]
+    texts = [f"What is 9 + 31 - 8 * 2? Now {item} And some after." for item in items]
+    others = ["What is 9 + 31 - 8 * 2? Define it. Is 3.5 > 3.75? 17 + 5", "12 + 31 - 7 * 4, define the entropy"]
+    assert _items_in(items, [*texts, *others]) == {(i, i) for i in range(len(items))}
+
+
 def test_repeated_passage_goes_from_all_but_the_first(spark):
     passage = "The quick fox runs over a very lazy dog today. It then sleeps under some old tree near the long river. Nobody knows why it does so each day of the week."
     rows = [(2, f"My own text here {passage} And more."), (1, f"Other words {passage}"), (3, "Nothing shared. Yes."), (4, None), (5, "Yes.")]

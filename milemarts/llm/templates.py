@@ -2,7 +2,8 @@
 
 Texts are made canonical word by word: numbers, names (capitalised inside a
 sentence) and units (after a number) become typed placeholders, other words are
-lower-cased. Runs of five canonical words (three for short items) are looked
+lower-cased. A capitalised word that opens a sentence may be either, so it is
+looked up as a plain word and as a name. Runs of five canonical words (three for short items) are looked
 up among those of the benchmark. Around a hit, the item is aligned with the
 document word by word, in the item's order, so a changed word costs that word
 only. What fills an item's slots must be consistent: a changed value of the item
@@ -92,14 +93,21 @@ class Canonical:
         part = np.arange(len(plain)) - np.maximum.accumulate(np.where(keep, np.arange(len(plain)), 0))
         self.plain = np.add.reduceat(plain * (2 * part + 1).astype(np.uint64), np.flatnonzero(keep)) if len(plain) else plain
         self.words = canonical[keep]
+        self.may_name = (_UPPER[data[words.starts]] & ~number & ~unit)[keep]
 
-    def runs(self, width: int, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, first word and number of slots of each run of ``width`` canonical or plain words."""
-        hashes, at = hash_shingles(self.plain if plain else self.words, self.first, width)
+    def runs(self, width: int, reading: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, first word and number of slots of each run of ``width`` words.
+
+        They are read as "plain" words or canonical, with sentence-opening
+        capitalised words as "words" or as "names".
+        """
+        names = reading == "names"
+        read = self.plain if reading == "plain" else np.where(self.may_name, _NAME, self.words) if names else self.words
+        hashes, at = hash_shingles(read, self.first, width)
         counts = np.diff(at)
         starts = np.arange(at[-1]) + np.repeat(self.first[:-1] - at[:-1], counts)
         whole = np.repeat(np.diff(self.first) >= width, counts)
-        starts, slots = starts[whole], np.concatenate([[0], np.cumsum(self.slot)])
+        starts, slots = starts[whole], np.concatenate([[0], np.cumsum(self.slot | self.may_name if names else self.slot)])
         return hashes[whole], starts, slots[starts + width] - slots[starts]
 
 
@@ -112,24 +120,24 @@ class Benchmark:
         self.longest = int(self.sizes.max(initial=0))
         self.kinds, hashes, places = [], [], []
         self.exact = np.ones(len(ids), dtype=bool)
-        for width, most in ((WIDTH, self.longest), (SHORT_WIDTH, 2 * WIDTH)):
-            runs, starts, slots = self.items.runs(width)
+        for width, reading, most in ((w, r, m) for w, m in ((WIDTH, self.longest), (SHORT_WIDTH, 2 * WIDTH)) for r in ("words", "names")):
+            runs, starts, slots = self.items.runs(width, reading)
             # A run of little but placeholders would match too much.
             use = (slots <= width // 2) & (self.sizes[self._item_at(starts)] <= most)
-            if width == WIDTH:
+            if (width, reading) == (WIDTH, "words"):
                 self.exact[self._item_at(starts[use])] = False
             use &= ~self.exact[self._item_at(starts)]
             if use.any():
-                self.kinds.append((width, False))
+                self.kinds.append((width, reading))
                 hashes.append(runs[use])
                 places.append(starts[use])
         for width in range(1, WIDTH + 1):
             # Shorter items are one window of their own length.
-            runs, starts, _ = self.items.runs(width, plain=True)
+            runs, starts, _ = self.items.runs(width, "plain")
             item = self._item_at(starts)
             use = self.exact[item] & (np.minimum(self.sizes[item], WIDTH) == width)
             if use.any():
-                self.kinds.append((width, True))
+                self.kinds.append((width, "plain"))
                 hashes.append(runs[use])
                 places.append(starts[use])
         self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
@@ -165,7 +173,7 @@ class Benchmark:
                 word = np.arange(size.sum()) - np.repeat(into, size)
                 here = np.repeat(start[part], size) + word
                 there, own = np.clip(here, begin, end - 1), np.repeat(self.items.first[item[part]], size) + word
-                same = (texts.words[there] == self.items.words[own]) | (texts.plain[there] == self.items.plain[own])
+                same = (texts.words[there] == self.items.words[own]) | (texts.plain[there] == self.items.plain[own]) | (texts.may_name[there] & self.items.may_name[own])
                 out.append(np.add.reduceat((same & (here >= begin) & (here < end)).astype(np.int64), into))
         return np.concatenate(out)
 
@@ -176,12 +184,22 @@ class Benchmark:
         item, text = (x.plain if self.exact[number] else x.words for x in (self.items, texts))
         for i, j, n in SequenceMatcher(None, item[own].tolist(), text[begin:end].tolist(), autojunk=False).get_matching_blocks():
             at[i : i + n] = np.arange(begin + j, begin + j + n)
+        if not self.exact[number]:
+            # Names left over, as one of the two opens a sentence, belong beside their neighbours.
+            used = set(at.tolist())
+            for i in np.flatnonzero((at < 0) & self.items.may_name[own]).tolist():
+                beside = [int(at[k]) + i - k for k in (i - 1, i + 1) if 0 <= k < len(at) and at[k] >= 0]
+                free = [j for j in beside if begin <= j < end and j not in used and texts.may_name[j]]
+                if free:
+                    at[i] = free[0]
+                    used.add(free[0])
         return at
 
     def _cover(self, number: int, texts: Canonical, begin: int, end: int) -> tuple[float, int, int, int] | None:
         """Share of the item that the words from ``begin`` to ``end`` hold, its first and last word, changed values; None if too little."""
         at = self._align(number, texts, begin, end)
-        plain = self.items.plain[self.items.first[number] : self.items.first[number + 1]]
+        own = slice(self.items.first[number], self.items.first[number + 1])
+        plain, slot = self.items.plain[own], self.items.slot[own]
         covered = at >= 0
         unchanged = covered & (plain == texts.plain[at])
         votes = defaultdict(Counter)
@@ -191,8 +209,9 @@ class Benchmark:
         filling = {value: max(seen.items(), key=lambda x: (x[1], -x[0]))[0] for value, seen in votes.items()}
         for i in changed:
             if int(texts.plain[at[i]]) != filling[int(plain[i])]:
-                # Filled in two ways: the words around it speak of something else.
-                covered[max(0, i - WIDTH // 2) : i + WIDTH // 2 + 1] = False
+                # Filled in two ways: the words around it speak of something else. A word that opens a sentence may just be another word.
+                around = WIDTH // 2 if slot[i] else 0
+                covered[max(0, i - around) : i + around + 1] = False
         share = float(covered.mean())
         stretch = np.cumsum(~covered | (np.diff(at, prepend=at[0] - 1) != 1))
         longest = np.bincount(stretch, weights=covered & unchanged).max()

@@ -125,6 +125,12 @@ def test_short_items_and_items_of_numbers_are_found_as_they_are():
     assert _items_in(items, [*texts, *others]) == {(i, i) for i in range(len(items))}
 
 
+def test_changed_names_that_open_sentences_are_found():
+    items = ["Tom ran home. Tom ate lunch. Tom slept well.", "Yesterday Tom ran. Tom fell. Tom cried. Tom left."]
+    texts = [item.replace("Tom", "Ben") for item in items] + [f"We know that {items[0].replace('Tom', 'Ben')}", "Ben ran home. Zoe ate lunch. Kim slept well."]
+    assert _items_in(items, texts) == {(0, 0), (1, 1), (2, 0)}
+
+
 def test_repeated_passage_goes_from_all_but_the_first(spark):
     passage = "The quick fox runs over a very lazy dog today. It then sleeps under some old tree near the long river. Nobody knows why it does so each day of the week."
     rows = [(2, f"My own text here {passage} And more."), (1, f"Other words {passage}"), (3, "Nothing shared. Yes."), (4, None), (5, "Yes.")]

@@ -4,13 +4,15 @@ A byte-level BPE tokenizer never joins bytes across a single white-space
 character that stands between two words, nor a letter with the punctuation
 after it, so a text may be cut there. Words repeat a lot; each distinct piece goes through the tokenizer once per worker
 (while it is remembered) and whole texts are put together from the pieces'
-ids with numpy. The ids are those of encoding each text as a whole.
+ids with numpy. Strings of added tokens, such as ``<|endoftext|>``, are found first
+and stay whole. The ids are those of encoding each text as a whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +68,19 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(path, encoding="utf-8") as f:
-            vocab = json.load(f)["model"]["vocab"]
+            stored = json.load(f)
+        vocab, added = stored["model"]["vocab"], stored.get("added_tokens") or []
         # The vocabulary writes one character for each byte of a token.
-        self.token_bytes = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+        self.token_bytes = np.zeros(max([*vocab.values(), *(t["id"] for t in added)]) + 1, dtype=np.int64)
         for token, i in vocab.items():
             self.token_bytes[i] = len(token)
+        strings = sorted((t["content"].encode() for t in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, strings))) if strings else None
+        # Tokens that look at the text around them need the whole text.
+        self.needs_text = any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip", "normalized"))
+        # Joined pieces could spell a token that has white space.
+        self.may_join = not any(c.isspace() for t in added for c in t["content"])
         self._forget()
 
     def _forget(self) -> None:
@@ -105,13 +113,35 @@ class WordEncoder:
             parts = [np.array(e.ids, np.int64) for i in range(0, len(alone), 64) for e in encode(alone[i : i + 64], add_special_tokens=False)]
             self._remember(alone, np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts)))
 
+    def _added_spans(self, texts: Texts) -> np.ndarray:
+        """Start and end of each added token in the texts, or of the texts that have one if it needs them whole."""
+        out, at, data = [], 0, texts.data.tobytes()
+        while self.added and (found := self.added.search(data, at)):
+            text = int(np.searchsorted(texts.offsets, found.start(), side="right"))
+            begin, end = int(texts.offsets[text - 1]), int(texts.offsets[text])
+            inside = self.added.match(data, found.start(), end)  # not across two texts
+            if inside:
+                out.append((begin, end) if self.needs_text else inside.span())
+            at = out[-1][1] if inside else found.start() + 1
+        return np.array(out, dtype=np.int64).reshape(-1, 2)
+
+    def _pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """``cut_pieces`` with every added token as a piece, and what stands between them cut like texts."""
+        spans = self._added_spans(texts)
+        bounds, joinable = cut_pieces(Texts(texts.data, np.sort(np.concatenate([texts.offsets, spans.ravel()]))))
+        span = np.searchsorted(spans[:, 0], bounds) - 1  # the last one that starts before
+        keep = np.ones(len(bounds), dtype=bool)
+        if len(spans):
+            keep = (span < 0) | (bounds >= spans[span, 1])
+        return bounds[keep], joinable[keep[:-1]] & self.may_join
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin (with the end of the last)."""
         if not len(texts.data):
             return np.zeros(0, self.ids.dtype), np.zeros(len(texts.offsets), np.int64)
         if len(self.known) > REMEMBERED:
             self._forget()
-        bounds, joinable = cut_pieces(texts)
+        bounds, joinable = self._pieces(texts)
         pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(texts.data)))
         coded = pieces.dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()

@@ -67,17 +67,21 @@ def test_source_targets_share_what_is_cut_off(spark):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_token_shards_hold_the_ids_of_whole_texts(spark, documents, tmp_path):
+    from tokenizers import Tokenizer
+
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoder = tokens.WordEncoder(path)
+    encoder, tokenizer = tokens.WordEncoder(path), Tokenizer.from_file(path)
     texts = ["", "  a  b\n\n c\t d ", "é é　x été à", "don't  's's\n 's", "a.b, c!! d?e", "x" * 500, "1 2 3\r\nx  "]
+    texts += ["<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext|>'s\n", "x <|endof", "text|> y", "<|endoftext|"]
     ids, at = encoder.encode(texts_of(pa.array(texts)))
     for i, text in enumerate(texts):
-        assert ids[at[i] : at[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids[at[i] : at[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    documents = documents.union(spark.createDataFrame([(15, "one text <|endoftext|> and another", "a", "x")], DOCUMENTS))
     token_files.write_tokens(documents, str(tmp_path / "t"), path)
     found = token_files.read_digests(spark.read.parquet(str(tmp_path / "t"))).orderBy("start").collect()
     rows, start = sorted((r["doc_id"] is not None, r["doc_id"] or 0, r["text"] or "") for r in documents.collect()), 0
     for row, (_, doc_id, text) in zip(found, rows, strict=True):
-        ids = [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         assert (row["doc_id"] or 0, row["start"], row["n_tokens"], row["ids_crc32"]) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
 

@@ -1,12 +1,13 @@
 """Remove passages that repeat across documents, by hashing sentences and lines.
 
-Texts are cut at line ends and sentence ends, since repeated passages are also
-pasted into the middle of lines. Each unit is normalised (lower case, single
+Texts are cut at line ends, sentence ends and the ends of longer clauses, since
+repeated passages are also pasted into the middle of lines. Each unit is normalised (lower case, single
 blanks) and hashed; digests are grouped over the whole corpus, and the
 occurrence that ranks first (smallest doc_id, then position) is kept. Later
 occurrences go if neighbouring repeated units add up to a passage of
-``LEAST_WORDS``: a short sentence that many texts happen to share stays. Spans
-keep the offsets of the original text.
+``LEAST_WORDS``, or of ``LEAST_LETTERS`` in scripts without blanks between words:
+a short sentence that many texts happen to share stays. Spans keep the offsets
+of the original text.
 """
 
 from __future__ import annotations
@@ -24,20 +25,39 @@ from milemarts.sources import tables
 
 #: Words that a removed passage has at least.
 LEAST_WORDS = 20
-#: A unit ends with a line, or with a sentence: one full stop, exclamation or question mark before white space.
-_UNIT = re.compile(r"[^\n]*?(?:(?<![.!?])[.!?](?=\s)|\n|\Z)")
-
-UNIT_SCHEMA = "doc_id long, text_key long, unit int, start int, stop int, n_words int, digest long, check long"
-UNIT_TYPES = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("unit", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()), ("n_words", pa.int32()), ("digest", pa.int64()), ("check", pa.int64())])
-
-
-def units_of(text: str) -> list[tuple[int, int, int, bytes]]:
-    """Start, end, words and 16-byte digest of each unit that has words."""
-    out = []
-    for m in _UNIT.finditer(text):
-        words = m[0].split()
+#: The same for Chinese, Japanese, Thai and other scripts that put no blanks between words, in letters.
+LEAST_LETTERS = 40
+#: Words or such letters of a clause that ends a unit; the items of a list are shorter and stay together.
+CLAUSE_WORDS, CLAUSE_LETTERS = 6, 12
+_LETTERS = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{_LETTERS}]")
+#: A line end, a sentence end (one full stop, exclamation or question mark before white space, or one of another script), or else a clause end.
+_END = re.compile(r"\n|(?<![.!?])[.!?](?=\s)|[。！？｡．؟۔।॥።။។]|([,;:](?=\s)|[，、；：､،؛]|(?<=[" + _LETTERS + r"])[ \u3000])")
+
+UNIT_SCHEMA = "doc_id long, text_key long, unit int, start int, stop int, n_words int, n_letters int, digest long, check long"
+UNIT_TYPES = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("unit", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()), ("n_words", pa.int32()), ("n_letters", pa.int32()), ("digest", pa.int64()), ("check", pa.int64())])
+
+
+def _ends(text: str, unspaced: bool) -> Iterator[int]:
+    """Where the units of a text end."""
+    clause = 0
+    for m in _END.finditer(text):
+        part, clause = (text[clause : m.end()] if m[1] else ""), m.end()
+        if not m[1] or len(part.split()) >= CLAUSE_WORDS or unspaced and len(_UNSPACED.findall(part)) >= CLAUSE_LETTERS:
+            yield clause
+    yield len(text)
+
+
+def units_of(text: str) -> list[tuple[int, int, int, int, bytes]]:
+    """Start, end, words, letters of scripts without blanks, and 16-byte digest of each unit that has words."""
+    out, start, unspaced = [], 0, not text.isascii() and bool(_UNSPACED.search(text))
+    for end in _ends(text, unspaced):
+        unit = text[start:end]
+        words = unit.split()
         if words:
-            out.append((m.start(), m.end(), len(words), hashlib.blake2b(" ".join(words).lower().encode(), digest_size=16).digest()))
+            letters = len(_UNSPACED.findall(unit)) if unspaced else 0
+            out.append((start, end, len(words), letters, hashlib.blake2b(" ".join(words).lower().encode(), digest_size=16).digest()))
+        start = end
     return out
 
 
@@ -49,14 +69,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not found:
                 continue
             n = len(found)
-            start, stop, words, digests = zip(*found)
+            start, stop, words, letters, digests = zip(*found)
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(n, 2)
             key = int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
-            columns = [pa.repeat(doc_id, n), np.full(n, key), np.arange(n), start, stop, words, halves[:, 0], halves[:, 1]]
+            columns = [pa.repeat(doc_id, n), np.full(n, key), np.arange(n), start, stop, words, letters, halves[:, 0], halves[:, 1]]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, UNIT_TYPES)], schema=UNIT_TYPES)
 
 
-def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, least_letters: int = LEAST_LETTERS) -> DataFrame:
     """Passages to remove: doc_id, start and stop (characters of the original text), n_words, kept_doc_id.
 
     ``kept_doc_id`` has the first occurrence of the passage's first unit.
@@ -78,8 +98,8 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     once = later.dropDuplicates([*own, "unit"]).withColumn("run", run)
     return (
         once.groupBy(*own, "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"), F.min_by("first", "unit").alias("first"))
-        .where(F.col("n_words") >= least_words)
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"), F.sum("n_letters").alias("n_letters"), F.min_by("first", "unit").alias("first"))
+        .where((F.col("n_words") >= least_words) | (F.col("n_letters") >= least_letters))
         .select("doc_id", "start", "stop", "n_words", F.col("first.doc_id").alias("kept_doc_id"), "text_key")
     )
 

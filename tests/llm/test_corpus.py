@@ -143,6 +143,17 @@ def test_repeated_passage_goes_from_all_but_the_first(spark):
     assert passages.cut_spans(rows[0][1], [(found[0]["start"], found[0]["stop"])]).endswith("And more.")
 
 
+def test_repeated_passages_without_blanks_or_sentence_ends_are_found(spark):
+    chinese = "今天早上我们一起去了城外的小河边散步。河水很清，可以看见许多小鱼在石头中间游来游去。中午我们坐在大树下面吃饭聊天。"
+    thai = "เมื่อเช้านี้เราไปเดินเล่นที่ริมแม่น้ำใกล้หมู่บ้านด้วยกัน น้ำใสมากจนมองเห็นปลาว่ายอยู่ระหว่างก้อนหิน"
+    clauses = "and then the old man walked slowly down to the river, where his brother had left the small boat, which nobody in the village had used for years, and"
+    rows = [(10 * i + k, f"{start}{i}。{passage}{end}") for i, passage in enumerate((chinese, thai, clauses), 1) for k, (start, end) in enumerate((("第", "\n完"), ("其他的话", " more")))]
+    lists = ["red, green, blue, " * 9, "blue, red, green, " * 9]
+    rows += [(40 + i, text) for i, text in enumerate(lists)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(11, 10), (21, 20), (31, 30)}
+
+
 def test_archives_return_every_page(spark, tmp_path):
     rows = [(3, "http://a/", "<p>x</p>"), (1, "http://b/\r\n%", "<p>x</p>"), (2, None, None), (5, "u", ""), (7, "http://é", "é" * 1000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

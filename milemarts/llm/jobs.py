@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milemarts.llm import licences, mixing, near_duplicates, nearest, passages, quality, templates, token_files, warc
+from milemarts.llm import alignment, licences, mixing, near_duplicates, nearest, passages, personal_data, quality, ranked_search, templates, token_files, warc
 from milemarts.sources import tables
 
 
@@ -20,6 +20,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_tokenizer_path() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the weighted mix takes of every document."""
     return mixing.mixed_sizes(_read(spark, data_dir, "documents"))
@@ -71,3 +76,19 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group and decision for every document, over shingles of four words."""
     return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), width=4)
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: e-mail and IP addresses, card and phone numbers."""
+    documents = _read(spark, data_dir, "documents")
+    return personal_data.find_personal_data(documents, personal_data.fit_on(documents))
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_read(spark, data_dir, "benchmark"), _read(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers correspond in every document."""
+    return alignment.alignment_measures(_read(spark, data_dir, "documents"), tokenizer_path(), piece_tokenizer_path())

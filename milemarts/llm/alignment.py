@@ -12,17 +12,18 @@ text occurs, and the measures are joined back to the documents.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milemarts.llm.words import slices
+from milemarts.llm.tokens import WordEncoder
+from milemarts.llm.words import Texts, slices, texts_of
 from milemarts.sources import tables
 
 _ALIGNED_SCHEMA = (
@@ -48,6 +49,34 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@dataclass
+class Ids:
+    """Token ids of several texts; text i has values[at[i]:at[i+1]]."""
+
+    values: np.ndarray
+    at: np.ndarray
+
+    def of(self, keep: np.ndarray) -> Ids:
+        """The same without the ids of some texts."""
+        counts = np.diff(self.at)
+        return Ids(self.values[np.repeat(keep, counts)], np.concatenate([[0], np.cumsum(counts * keep)]))
+
+
+class Spelling:
+    """The bytes that each id of a vocabulary stands for."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(t) for t in tokens])
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def texts(self, ids: Ids) -> Texts:
+        """What the ids spell."""
+        sizes = self.sizes[ids.values]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return Texts(self._bytes[np.repeat(self._starts[ids.values] - ends[:-1], sizes) + np.arange(ends[-1])], ends[ids.at])
+
+
 class TokenizerPair:
     """A byte-level BPE tokenizer (A) and a piece tokenizer with byte fallback (B), both given plain text.
 
@@ -55,28 +84,35 @@ class TokenizerPair:
     """
 
     def __init__(self, a_path: str, b_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
-        byte_of = _byte_of_character()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+
+        self.a, self.b = WordEncoder(a_path, added_as_text=True), SentencePieceProcessor(model_file=b_path)
+        byte_of, tokens = _byte_of_character(), [b""] * len(self.a.token_bytes)
+        for token, i in self.a.tokenizer.get_vocab().items():
+            tokens[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace("▁", " ").encode() for piece, is_byte in pieces]
+        self.a_spelling = Spelling(tokens)
+        self.b_spelling = Spelling([bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace("▁", " ").encode() for piece, is_byte in pieces])
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+    def encode(self, column: pa.Array) -> tuple[Ids, Ids]:
         """The ids of each text by A and by B; none where their bytes are not those of the text."""
-        of_a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        out = []
-        for text, a, b in zip(texts, of_a, self.b.encode(texts, num_threads=1)):
-            whole = f" {text}".encode()
-            same = text and all(b"".join([table[i] for i in ids]) == whole for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-            out.append((a, b) if same else ([], []))
-        return out
+        column = column.fill_null("")
+        spaced = texts_of(pc.binary_join_element_wise(pa.scalar(" ", column.type), column, pa.scalar("", column.type)))
+        a = Ids(*self.a.encode(spaced))
+        of_b = [np.array(ids, dtype=np.int64) for ids in self.b.encode(column.to_pylist(), num_threads=1)]
+        b = Ids(np.concatenate([np.zeros(0, np.int64), *of_b]), np.concatenate([[0], np.cumsum([len(ids) for ids in of_b])]).astype(np.int64))
+        keep = np.diff(spaced.offsets) > 1
+        for spelling, ids in ((self.a_spelling, a), (self.b_spelling, b)):
+            keep &= _same_texts(spelling.texts(ids), spaced)
+        return a.of(keep), b.of(keep)
+
+
+def _same_texts(a: Texts, b: Texts) -> np.ndarray:
+    """Whether each text of ``a`` has the bytes of that of ``b``."""
+    if np.array_equal(a.offsets, b.offsets) and np.array_equal(a.data, b.data):
+        return np.ones(len(a.offsets) - 1, dtype=bool)
+    spans = zip(a.offsets[:-1], a.offsets[1:], b.offsets[:-1], b.offsets[1:])
+    return np.array([np.array_equal(a.data[i:j], b.data[k:m]) for i, j, k, m in spans], dtype=bool)
 
 
 def _tokenizers_of(a_path: str, b_path: str) -> TokenizerPair:
@@ -104,7 +140,8 @@ class Alignment:
 
 def _write_groups(ids: np.ndarray, separators: np.ndarray, first: np.ndarray) -> list[bytes]:
     """The ids of each text as decimal numbers, each but a text's last followed by its separator."""
-    places = 10 ** np.arange(len(str(int(ids.max(initial=0)))))[::-1]
+    ids = ids.astype(np.int32)
+    places = 10 ** np.arange(len(str(int(ids.max(initial=0)))), dtype=np.int32)[::-1]
     characters = np.empty((len(ids), len(places) + 1), dtype=np.uint8)
     characters[:, :-1] = ids[:, None] // places % 10 + ord("0")
     characters[:, -1] = separators
@@ -116,10 +153,9 @@ def _write_groups(ids: np.ndarray, separators: np.ndarray, first: np.ndarray) ->
     return [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
-def align(encoded: list[tuple[list[int], list[int]]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
-    """Align the ids that A and B give each text; ``a_sizes`` and ``b_sizes`` hold the bytes of each id."""
-    flat = lambda side: np.fromiter((i for pair in encoded for i in pair[side]), np.int64, sum(len(pair[side]) for pair in encoded))
-    a, b = flat(0), flat(1)
+def align(a_ids: Ids, b_ids: Ids, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
+    """Align the ids that A and B give the same texts; ``a_sizes`` and ``b_sizes`` hold the bytes of each id."""
+    a, b, n_texts = a_ids.values.astype(np.int64), b_ids.values, len(a_ids.at) - 1
     a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
     # What ends at each byte, and how much of it ended before.
     n = int(a_ends[-1]) + 1 if len(a) else 1
@@ -127,13 +163,13 @@ def align(encoded: list[tuple[list[int], list[int]]], a_sizes: np.ndarray, b_siz
     of_a[a_ends], of_b[b_ends] = True, True
     before = lambda ending: np.cumsum(ending) - ending
     common = before(of_a & of_b)
-    text_of_a = np.repeat(np.arange(len(encoded)), [len(pair[0]) for pair in encoded])
+    text_of_a = np.repeat(np.arange(n_texts), np.diff(a_ids.at))
 
     # Between two neighbouring ends lies the overlap of exactly one A token and one B token.
     ends = np.flatnonzero(of_a | of_b)
     link_a, link_b = before(of_a)[ends], before(of_b)[ends]
     keys, links = np.unique((text_of_a[link_a] << 2 * ID_BITS) + (a[link_a] << ID_BITS) + b[link_b], return_counts=True)
-    at = np.searchsorted(keys, np.arange(len(encoded) + 1) << 2 * ID_BITS)
+    at = np.searchsorted(keys, np.arange(n_texts + 1) << 2 * ID_BITS)
 
     # Ids by group, A's before B's.
     group = np.concatenate([common[a_ends], common[b_ends]])
@@ -142,19 +178,17 @@ def align(encoded: list[tuple[list[int], list[int]]], a_sizes: np.ndarray, b_siz
     group, side, ids = group[order], side[order], np.concatenate([a, b])[order]
     same_group, same_side = np.diff(group, append=-1) == 0, np.diff(side, append=-1) == 0
     separators = np.where(same_group, np.where(same_side, ord(","), ord("|")), ord(";"))
-    first = np.concatenate([[0], np.cumsum([len(x) + len(y) for x, y in encoded])])
-    groups = np.bincount(text_of_a[(of_a & of_b)[a_ends]], minlength=len(encoded))
-    return Alignment(groups, _write_groups(ids, separators, first), keys & (1 << 2 * ID_BITS) - 1, links, at)
+    groups = np.bincount(text_of_a[(of_a & of_b)[a_ends]], minlength=n_texts)
+    return Alignment(groups, _write_groups(ids, separators, a_ids.at + b_ids.at), keys & (1 << 2 * ID_BITS) - 1, links, at)
 
 
 def _align_texts(a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = _tokenizers_of(a_path, b_path), TaskContext.get().partitionId() << 33
-        a_sizes, b_sizes = (np.array([len(t) for t in table]) for table in (pair.a_bytes, pair.b_bytes))
         for batch in slices(batches, "text"):
-            encoded = pair.encode(batch["text"].to_pylist())
-            found = align(encoded, a_sizes, b_sizes)
-            n_a, n_b = (np.array([len(ids[side]) for ids in encoded], dtype=np.int64) for side in (0, 1))
+            a, b = pair.encode(batch["text"])
+            found = align(a, b, pair.a_spelling.sizes, pair.b_spelling.sizes)
+            n_a, n_b = np.diff(a.at), np.diff(b.at)
             offsets = pa.array(found.at.astype(np.int32))
             columns = {
                 "number": pa.array(number + np.arange(len(batch))),
@@ -200,10 +234,9 @@ def alignment_measures(documents: DataFrame, a_path: str, b_path: str) -> DataFr
     Every row is a document, repeated ids and rows without doc_id included;
     other columns are ignored.
     """
-    spark, path = documents.sparkSession, tables.fresh_dir(documents.sparkSession, "pair_counts")
     aligned = align_distinct_texts(documents, a_path, b_path)
-    pair_counts(aligned).write.parquet(path)  # its size is then known, and a small table is broadcast
-    linked = aligned.select("number", F.inline(F.arrays_zip("pairs", "links"))).withColumnRenamed("pairs", "pair").join(spark.read.parquet(path), "pair")
+    # Two vocabularies can have over a billion pairs, so these are never broadcast.
+    linked = aligned.select("number", F.inline(F.arrays_zip("pairs", "links"))).withColumnRenamed("pairs", "pair").join(pair_counts(aligned).hint("merge"), "pair")
     sums = linked.groupBy("number").agg(
         F.sum(F.when(F.col("is_best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("documents")).alias("count_sum")
     )

@@ -61,13 +61,17 @@ def cut_pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordEncoder:
-    """Encodes batches of texts with the tokenizer file at ``path``."""
+    """Encodes batches of texts with the tokenizer file at ``path``.
 
-    def __init__(self, path: str):
+    Strings of added tokens stand for these tokens, or with ``added_as_text`` for themselves.
+    """
+
+    def __init__(self, path: str, added_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = added_as_text
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         vocab, added = stored["model"]["vocab"], stored.get("added_tokens") or []
@@ -75,6 +79,7 @@ class WordEncoder:
         self.token_bytes = np.zeros(max([*vocab.values(), *(t["id"] for t in added)]) + 1, dtype=np.int64)
         for token, i in vocab.items():
             self.token_bytes[i] = len(token)
+        added = [] if added_as_text else added
         strings = sorted((t["content"].encode() for t in added), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, strings))) if strings else None
         # Tokens that look at the text around them need the whole text.

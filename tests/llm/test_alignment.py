@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from milemarts.llm import alignment
@@ -19,12 +21,12 @@ def _paths():
 def _by_loops(texts):
     """Measures of each text from every pair of tokens whose bytes overlap."""
     pair = alignment.TokenizerPair(*_paths())
-    places, links, encoded = [], [], pair.encode([t or "" for t in texts])
-    for a, b in encoded:
+    places, links, encoded = [], [], pair.encode(pa.array(texts))
+    for text in range(len(texts)):
         spans = []
-        for ids, table in ((a, pair.a_bytes), (b, pair.b_bytes)):
+        for ids, spelling in zip(encoded, (pair.a_spelling, pair.b_spelling)):
             end = 0
-            spans.append([(i, end, end := end + len(table[i])) for i in ids])
+            spans.append([(i, end, end := end + int(spelling.sizes[i])) for i in ids.values[ids.at[text] : ids.at[text + 1]].tolist()])
         places.append(spans)
         links.append([(i, j) for i, s, e in spans[0] for j, t, f in spans[1] if s < f and t < e])
     held = Counter(p for own in links for p in set(own))
@@ -53,8 +55,22 @@ def test_measures_against_all_token_pairs(spark):
 
 
 def test_text_that_a_tokenizer_changes_has_no_tokens():
-    plain, changed = alignment.TokenizerPair(*_paths()).encode(["<s> and <|endoftext|>", "a▁b"])
-    assert min(map(len, plain)) > 5 and changed == ([], [])
+    for ids in alignment.TokenizerPair(*_paths()).encode(pa.array(["<s> and <|endoftext|>", "a▁b", "b"])):
+        plain, changed, last = np.diff(ids.at)
+        assert plain > 5 and changed == 0 and last > 0
+
+
+def test_ids_are_those_of_the_tokenizers():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    a, b = Tokenizer.from_file(_paths()[0]), SentencePieceProcessor(model_file=_paths()[1])
+    a.encode_special_tokens = True
+    texts = ["  a  b\n\n c\t d ", "é é　x été à", "don't  's's\n 's", "a.b, c!! d?e", "x" * 500, "a <|endoftext|>  b<|endoftext|><|endoftext|>'s\n", "<s> </s>", "🙂數"]
+    of_a, of_b = alignment.TokenizerPair(*_paths()).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert of_a.values[of_a.at[i] : of_a.at[i + 1]].tolist() == a.encode(" " + text, add_special_tokens=False).ids
+        assert of_b.values[of_b.at[i] : of_b.at[i + 1]].tolist() == b.encode(text)
 
 
 def test_very_long_text_and_empty_table(spark):

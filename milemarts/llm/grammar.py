@@ -20,10 +20,6 @@ import numpy as np
 
 _HEADER = struct.Struct("<4sqqqqqq")
 _MAGIC = b"RPG1"
-#: Frequent symbols whose pairs are counted in one round.
-_COUNTED = 1024
-#: Pairs that become new symbols in one round, at most.
-_PER_ROUND = 1024
 
 
 @dataclass
@@ -89,47 +85,44 @@ def _pair_positions(chosen: np.ndarray) -> np.ndarray:
     return at[(np.arange(len(at)) - run_start) % 2 == 0]
 
 
-def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int, end_id: int, least: int = 32, gain: float = 0.03) -> Shard:
+def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int, end_id: int, least: int = 32) -> Shard:
     """Build a shard from documents' ids (document i has ids[starts[i]:starts[i+1]], without end id).
 
-    Each round counts the pairs of the most frequent symbols and replaces
-    those that occur at least ``least`` times and a 64th as often as the most
-    frequent one. It ends when no such pair is left or when a round shortens
-    the sequence by less than ``gain``.
+    Each round counts all pairs of neighbours and replaces those that occur at
+    least ``least`` times and a 64th as often as the most frequent one. It ends
+    when no pair occurs that often.
     """
     symbols, bounds = ids.astype(np.int32), starts.astype(np.int64)
     left, right = np.zeros(0, np.int64), np.zeros(0, np.int64)
     lengths = np.ones(vocabulary, dtype=np.int64)
-    before = len(symbols) * 2
-    while len(symbols) > 1 and len(symbols) <= before * (1 - gain):
-        before = len(symbols)
+    while len(symbols) > 1:
+        # Only symbols that are frequent themselves can form a frequent pair; these are numbered anew.
         counts = np.bincount(symbols, minlength=len(lengths))
-        top = np.argsort(-counts, kind="stable")[: _COUNTED - 1]
-        top = top[counts[top] >= least]
-        rank = np.zeros(len(lengths), dtype=np.int32)
-        rank[top] = np.arange(1, len(top) + 1)
+        frequent = np.flatnonzero(counts >= least)
+        rank = np.full(len(lengths), -1, dtype=np.int32 if len(frequent) < 1 << 15 else np.int64)
+        rank[frequent] = np.arange(len(frequent))
         ranks = rank[symbols]
-        pairs = ranks[:-1] * np.int32(_COUNTED) + ranks[1:]
+        inside = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
         last = bounds[1:-1] - 1
-        pairs[last[(last >= 0) & (last < len(pairs))]] = 0  # a pair across two documents
-        often = np.bincount(pairs, minlength=_COUNTED * _COUNTED)
-        often[:_COUNTED] = 0
-        often[::_COUNTED] = 0
-        best = np.argpartition(-often, _PER_ROUND)[:_PER_ROUND]
-        best = best[often[best] >= max(least, often.max() // 64)]
+        inside[last[(last >= 0) & (last < len(inside))]] = False  # a pair across two documents
+        places = np.flatnonzero(inside)
+        pairs = ranks[places] * ranks.dtype.type(len(frequent)) + ranks[places + 1]
+        distinct, often = np.unique(pairs, return_counts=True)
+        chosen = often >= max(least, often.max(initial=0) // 64)
+        best = distinct[chosen]
         if not len(best):
             break
-        best = best[np.argsort(-often[best], kind="stable")]
-        new_symbol = np.zeros(_COUNTED * _COUNTED, dtype=np.int32)
-        new_symbol[best] = len(lengths) + np.arange(len(best))
-        a, b = top[best // _COUNTED - 1], top[best % _COUNTED - 1]
-        replaced = new_symbol[pairs]
-        at = _pair_positions(replaced)
-        symbols[at] = replaced[at]
+        entry = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
+        new_symbol = np.full(len(symbols), -1, dtype=np.int32)
+        hit = best[entry] == pairs
+        new_symbol[places[hit]] = len(lengths) + entry[hit]
+        at = _pair_positions(new_symbol >= 0)
+        symbols[at] = new_symbol[at]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
         symbols = symbols[keep]
         bounds = bounds - np.searchsorted(at + 1, bounds)
+        a, b = frequent[best // len(frequent)], frequent[best % len(frequent)]
         left, right = np.concatenate([left, a]), np.concatenate([right, b])
         lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
     return Shard(bounds, np.diff(starts) + 1, left, right, lengths[vocabulary:], symbols, vocabulary, end_id)

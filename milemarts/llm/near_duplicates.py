@@ -261,13 +261,16 @@ def drop_near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
     Of rows with equal doc_id one stays. Documents without doc_id all stay.
     """
-    removed = near_duplicates(documents, width).where(~F.col("kept")).select(F.col("doc_id").alias("_removed")).distinct()
+    # Names that no column of the documents has.
+    taken = {c.lower() for c in documents.columns}
+    gone, twice, whole = (next(n for i in range(len(taken) + 1) if (n := f"_{stem}{i}") not in taken) for stem in ("gone", "twice", "whole"))
+    removed = near_duplicates(documents, width).where(~F.col("kept")).select(F.col("doc_id").alias(gone)).distinct()
     path = tables.fresh_dir(documents.sparkSession, "removed")
     removed.write.parquet(path)  # its size is then known, and a small table is broadcast
-    left = documents.join(documents.sparkSession.read.parquet(path), F.col("doc_id") == F.col("_removed"), "left_anti")
-    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
+    left = documents.join(documents.sparkSession.read.parquet(path), F.col("doc_id") == F.col(gone), "left_anti")
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias(twice)).where(F.col(twice) > 1).select(F.col("doc_id").alias(twice))
     if repeated.isEmpty():
         return left
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    one = left.join(repeated, F.col("doc_id") == F.col("_repeated"), "left_semi").groupBy("doc_id").agg(F.min_by(row, F.col("text")).alias("_row")).select("_row.*")
-    return left.join(repeated, F.col("doc_id") == F.col("_repeated"), "left_anti").unionByName(one)
+    one = left.join(repeated, F.col("doc_id") == F.col(twice), "left_semi").groupBy("doc_id").agg(F.min_by(row, F.col("text")).alias(whole)).select(f"{whole}.*")
+    return left.join(repeated, F.col("doc_id") == F.col(twice), "left_anti").unionByName(one)

@@ -70,6 +70,7 @@ class TopK:
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = query_ids, queries, k
         self.statistics = [segment_statistics(queries, s) for s in RESOLUTIONS]
+        self.lengths = np.linalg.norm(queries, axis=1)
         self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in query_ids]
         self.least = np.full(len(query_ids), -np.inf)
 
@@ -82,13 +83,14 @@ class TopK:
     def add(self, ids: np.ndarray, candidates: np.ndarray) -> None:
         coarse, *finer = [segment_statistics(candidates, s) for s in RESOLUTIONS]
         bounds = self.statistics[0] @ coarse.T
+        lengths = np.linalg.norm(candidates, axis=1)
         for q, query in enumerate(self.queries):
-            # A little room for rounding, so that no tie is lost.
-            least = self.least[q] - 1e-9 * (1 + abs(self.least[q])) if np.isfinite(self.least[q]) else -np.inf
+            # Bounds are rounded in proportion to both vectors' lengths; with that much room no tie is lost.
+            least = self.least[q] - 1e-9 * self.lengths[q] * lengths
             left = np.flatnonzero(bounds[q] >= least)
             for level, statistics in enumerate(finer, 1):
                 if len(left):
-                    left = left[statistics[left] @ self.statistics[level][q] >= least]
+                    left = left[statistics[left] @ self.statistics[level][q] >= least[left]]
             left = left[ids[left] != self.ids[q]]
             if not len(left):
                 continue

@@ -58,9 +58,10 @@ class Network:
     weights: np.ndarray
     offset: float
 
-    def responses(self, groups: np.ndarray) -> np.ndarray:
-        """Each filter at each group of four bytes, covering that group and the next."""
+    def responses(self, groups: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Each filter at each group of four bytes, covering that group and the next one of its text."""
         both = groups @ np.concatenate([self.first, self.second], axis=1)
+        both[text_starts, _FILTERS:] = 0  # the group before belongs to another text
         out = both[:, :_FILTERS]
         out[:-1] += both[1:, _FILTERS:]
         return out
@@ -91,14 +92,14 @@ def _chunk_starts(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _pool(network: Network, texts: Texts) -> tuple[np.ndarray, tuple]:
     """The inputs of the output layer for each text, and what fitting needs to trace them back."""
     groups, at = _groups(texts)
-    raw = network.responses(groups).reshape(-1, _HALF, _FILTERS)
+    raw = network.responses(groups, at[:-1] * _HALF).reshape(-1, _HALF, _FILTERS)
     halves = np.maximum(raw.max(axis=1) + network.bias, 0)
     first, second = _chunk_starts(at)
     chunks = np.maximum(halves[first], halves[second])
     starts = np.concatenate([[0], np.cumsum(np.maximum(1, np.diff(at) - 1))])
     n = np.diff(starts)[:, None]
     inputs = np.concatenate([np.maximum.reduceat(chunks, starts[:-1]), np.add.reduceat(chunks, starts[:-1]) / n], axis=1)
-    return inputs, (groups, raw, halves, chunks, first, second, starts)
+    return inputs, (groups, at * _HALF, raw, halves, chunks, first, second, starts)
 
 
 def score_texts(network: Network, texts: Texts) -> np.ndarray:
@@ -127,7 +128,7 @@ def fit(texts: list[bytes], labels: np.ndarray, least_epochs: int = 12, least_st
             pick = order[begin : begin + 32]
             sizes = [len(texts[i]) for i in pick]
             batch = Texts(np.frombuffer(b"".join(texts[i] for i in pick), np.uint8), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
-            inputs, (groups, raw, halves, chunks, first, second, starts) = _pool(net, batch)
+            inputs, (groups, bounds, raw, halves, chunks, first, second, starts) = _pool(net, batch)
             error = 1 / (1 + np.exp(-np.clip(inputs @ net.weights + net.offset, -30, 30))) - labels[pick]
             error = (error / len(pick)).astype(np.float32)
             back = error[:, None] * net.weights
@@ -144,10 +145,11 @@ def fit(texts: list[bytes], labels: np.ndarray, least_epochs: int = 12, least_st
             to_halves *= halves > 0
             # Only the strongest position of each filter in each half chunk has a gradient.
             at = raw.argmax(axis=1) + np.arange(len(raw))[:, None] * _HALF
-            following = np.minimum(at + 1, len(groups) - 1)
+            following = np.append(groups, groups[:1] * 0, axis=0)
+            following[bounds] = 0  # past the end of a text there is nothing
             gradient = {
                 "first": np.einsum("hfc,hf->cf", groups[at], to_halves),
-                "second": np.einsum("hfc,hf->cf", groups[following], to_halves),
+                "second": np.einsum("hfc,hf->cf", following[at + 1], to_halves),
                 "bias": to_halves.sum(axis=0), "weights": inputs.T @ error, "offset": error.sum(),
             }
             step += 1

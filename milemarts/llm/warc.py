@@ -43,9 +43,16 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if re.match(r"\w+:", folder) else f"file://{os.path.abspath(folder)}")
 
 
-def _header(value: str | None) -> str:
-    """A header value on one line: control characters are percent-encoded."""
-    return re.sub(r"[\x00-\x1f\x7f%]", lambda m: f"%{ord(m[0]):02X}", value or "")
+def _address_lines(url: str) -> list[str]:
+    """The headers for a URL, written as it is.
+
+    One with control characters would break the header: these are
+    percent-encoded, percent signs too, and a second header tells so.
+    """
+    if not re.search(r"[\x00-\x1f\x7f]", url):
+        return [f"WARC-Target-URI: {url}"]
+    encoded = re.sub(r"[\x00-\x1f\x7f%]", lambda m: f"%{ord(m[0]):02X}", url)
+    return [f"WARC-Target-URI: {encoded}", "X-Target-URI-Encoded: yes"]
 
 
 def _record_id(page_id: int | None) -> str:
@@ -59,7 +66,7 @@ def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (payload if refers_to is None else b"")
     lines = [
         "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_record_id(page_id)}", "WARC-Date: 1970-01-01T00:00:00Z",
-        *([f"WARC-Target-URI: {_header(url)}"] if url is not None else []),
+        *(_address_lines(url) if url is not None else []),
         f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}",
         *([f"WARC-Refers-To: {_record_id(refers_to)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"] if refers_to is not None else []),
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", "",
@@ -78,7 +85,7 @@ def read_record(data: bytes) -> dict:
     payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2] if kind == "response" else None
     return {
         "page_id": number(fields["WARC-Record-ID"]),
-        "url": None if url is None else re.sub("%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), url),
+        "url": re.sub("%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), url) if "X-Target-URI-Encoded" in fields else url,
         "payload": payload,
         "payload_bytes": int(fields["X-Payload-Length"]) if payload is None else len(payload),
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if payload is None else base64.b32encode(hashlib.sha1(payload).digest()).decode(),

@@ -1,5 +1,6 @@
 """Corpus operators against brute force and exact round trips. All texts are made up for the tests."""
 
+import gzip
 import os
 import random
 import re
@@ -96,6 +97,19 @@ def test_grammar_decodes_every_document_alone():
         assert shard.decode(i).tolist() == [*ids[starts[i] : starts[i + 1]], 2]
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(2)
+    ids = np.minimum(rng.geometric(0.05, 60_000), 3000)
+    ids[rng.integers(0, 59_000, 2000)[:, None] + np.arange(3)] = [7, 8, 7]
+    starts = np.sort(np.concatenate([[0, len(ids)], rng.integers(0, len(ids), 40)]))
+    shard = grammar.compress(ids, starts, 3001, 2, least=32)
+    pairs = Counter()
+    for a, b in zip(shard.starts[:-1], shard.starts[1:]):
+        pairs.update(zip(shard.symbols[a : b - 1].tolist(), shard.symbols[a + 1 : b].tolist()))
+    assert len(shard.left) > 20 and max(pairs.values()) < 32
+    assert all(shard.decode(i).tolist() == [*ids[a:b], 2] for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])))
+
+
 def test_reparameterised_question_is_found():
     item = pa.array(["Tom has 12 apples and gives 3.5 kg to his friend Anna before he walks 12 miles home, how many are left?"])
     texts = ["So. Ben has 1,200 apples and gives 7 pounds to his friend Zoe before he walks 1,200 km home, how many are left? Ok", "Ben has 15 apples and gives 7 pounds to his friend Zoe before he walks 99 km home, how many are left?", None, ""]
@@ -155,7 +169,7 @@ def test_repeated_passages_without_blanks_or_sentence_ends_are_found(spark):
 
 
 def test_archives_return_every_page(spark, tmp_path):
-    rows = [(3, "http://a/", "<p>x</p>"), (1, "http://b/\r\n%", "<p>x</p>"), (2, None, None), (5, "u", ""), (7, "http://é", "é" * 1000)]
+    rows = [(3, "http://a/", "<p>x</p>"), (1, "http://b/\r\n%", "<p>x</p>"), (2, None, None), (5, "u", ""), (7, "http://é/caf%C3%A9", "é" * 1000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"))
     index = spark.read.parquet(str(tmp_path / "w" / "index"))
@@ -163,6 +177,8 @@ def test_archives_return_every_page(spark, tmp_path):
     assert {i: r["refers_to"] for i, r in found.items()} == {1: None, 2: None, 3: 1, 5: 2, 7: None}
     assert {i: r["url"] for i, r in found.items()} == {i: url for i, url, _ in rows}
     assert bytes(found[7]["payload"]).decode() == "é" * 1000 and found[3]["payload_bytes"] == 8
+    record, _ = warc.write_record(7, rows[4][1], b"", None)
+    assert "WARC-Target-URI: http://é/caf%C3%A9\r\n".encode() in gzip.decompress(record)  # as other readers expect it
     assert [r["page_id"] for r in warc.read_records(index.where("page_id = 7"), str(tmp_path / "w")).collect()] == [7]
 
 
@@ -198,6 +214,33 @@ def test_quality_network_separates_held_out_texts():
     assert np.mean((scores[:60] >= 0.3) == (np.arange(60) % 2 == 1)) > 0.95 and scores[60] == scores[61]
 
 
+def test_quality_of_a_text_depends_on_nothing_else():
+    rng, words = random.Random(3), _vocabulary()
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 900))) for _ in range(40)] + ["", "x", None, "!" * 1024]
+    network = quality.fit([t.encode() for t in texts[:40]], np.array([i % 2 for i in range(40)], dtype=np.float32), least_steps=40)
+    together = quality.score_texts(network, texts_of(pa.array(texts)))
+    assert np.allclose(together, quality.score_texts(network, texts_of(pa.array(texts[::-1])))[::-1], atol=1e-5)
+    for text, score in zip(texts, together):
+        # The same network, one byte group and one chunk at a time.
+        data = (text or "").encode()
+        data += b"\0" * (-len(data) % 512 or (0 if data else 512))
+        groups = [np.concatenate([quality._PROPERTIES[b] for b in data[i : i + 4]]) for i in range(0, len(data), 4)]
+        responses = [g @ network.first + (groups[i + 1] @ network.second if i + 1 < len(groups) else 0) for i, g in enumerate(groups)]
+        chunks = [np.maximum(np.max(responses[i : i + 256], axis=0) + network.bias, 0) for i in range(0, max(1, len(groups) - 128), 128)]
+        out = np.concatenate([np.max(chunks, axis=0), np.mean(chunks, axis=0)]) @ network.weights + network.offset
+        assert abs(1 / (1 + np.exp(-out)) - score) < 1e-4
+
+
+def test_nearest_vectors_with_large_components_and_ties(spark):
+    rng = np.random.default_rng(5)
+    half = rng.normal(size=(60, 10)) * 10
+    # Each vector is at right angles to the query, so all scores are close to 0 or 0 itself.
+    rows = [(i, [*v, *v[::-1]]) for i, v in enumerate(np.floor(half * 8) / 8)]
+    rows[0] = (0, [*np.arange(10.0), *-np.arange(10.0)[::-1]])
+    found = nearest.nearest(spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>"), mod_hundred(), k=7)
+    assert [(r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(i, 0) for i in range(1, 8)]
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(size=20)]) for i in range(300)] + [(400, rng.normal(size=20).tolist())] * 3
@@ -234,6 +277,19 @@ def test_near_duplicates_against_all_pairs(documents):
     assert kept.columns == documents.columns and set(counts) == {None, *group.values()} and max(counts.values()) == 1
 
 
+def test_stages_keep_columns_whatever_they_are_called(spark):
+    names = ["_gone0", "_twice0", "_whole0", "_removed", "_repeated", "_row", "score", "item_id", "kept", "copies"]
+    rows = [(i, text, "a", *[k] * len(names)) for k, (i, text) in enumerate([(1, "one two"), (1, "one two"), (2, "one two"), (3, None), (None, "x")])]
+    documents = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "source string", *(f"{n} int" for n in names)]))
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns and sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["1", "3", "None"]
+    everything = quality.keep_good(documents, quality.fit([], np.zeros(0)), 0.0)
+    assert everything.columns == documents.columns and everything.count() == 5
+    items = spark.createDataFrame([(1, "one two")], "item_id long, text string")
+    for stage in (templates.drop_contaminated(documents, items), mixing.mix_sources(documents)):
+        assert stage.columns == documents.columns and stage.count() <= 5
+
+
 def test_chat_round_trip_and_rewriting_template(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n", "<\\|a", "<<SYS>>\\", "<", "", None]
     rows = [(i, t, ("user", "assistant")[t], texts[(i + t) % 7]) for i in range(7) for t in range(4) if t < 2]

@@ -1,21 +1,16 @@
 """Reference SQL (DuckDB) for cohorts, retention triangles and their reports.
 
-Cohorts come from a per-user lifetime table joined back to the activity,
-where the jobs use a window. Rates are rounded from the exact decimal
-expansion of the double (``printf`` with 30 places), independently of the
-floating-point method the jobs use.
+Every user has a diary: the list of their active periods in order. Its first
+entry is the cohort, and a cohort's triangle row is a histogram of how far its
+users' entries lie from the first. The jobs use windows and counts instead.
+Rates are rounded from the exact decimal expansion of the double (``printf``
+with 30 places), independently of the floating-point method the jobs use.
 """
 
 from milemarts.operators.fact_sql import EVENT_CTES
 
-_PERIOD = {
-    "week": "CAST(date_trunc('week', {d}) AS DATE)",
-    "month": "CAST(date_trunc('month', {d}) AS DATE)",
-}
-_OFFSET = {
-    "week": "CAST(datediff('day', c.cohort, a.p) // 7 AS BIGINT)",
-    "month": "CAST(datediff('month', c.cohort, a.p) AS BIGINT)",
-}
+#: Periods between two period starts.
+_APART = {"week": "datediff('day', {a}, {b}) // 7", "month": "datediff('month', {a}, {b})"}
 
 
 def exact_round4(k: str, n: str) -> str:
@@ -25,22 +20,27 @@ def exact_round4(k: str, n: str) -> str:
     return f"(CAST(replace(left({s}, 6), '.', '') AS BIGINT) + {up}) / 10000.0"
 
 
-def cohort_ctes(grain: str, date_range: tuple[str, str] | None = None) -> str:
-    """CTEs ``life``, ``coh``, ``act``, ``ca`` (cohort activity), ``sizes``, ``cells``."""
-    p = _PERIOD[grain].format(d="event_date_utc")
-    clip = ""
-    if date_range:
-        clip = f" AND event_date_utc BETWEEN DATE '{date_range[0]}' AND DATE '{date_range[1]}'"
+def diaries(grain: str, date_range: tuple[str, str] | None = None, key: str = "", condition: str = "true") -> str:
+    """CTEs ``diary`` (a row per user) and ``cells`` (a row per cohort and distance).
+
+    Only periods with an event inside ``date_range`` are counted in the cells.
+    ``key`` is an aggregate that splits users further, ``condition`` selects events.
+    """
+    counted = f"event_date_utc BETWEEN DATE '{date_range[0]}' AND DATE '{date_range[1]}'" if date_range else "true"
+    split, by = (f"{key} AS split, ", "split, ") if key else ("", "")
     return EVENT_CTES + f"""
-, life AS (SELECT user_id, min(event_date_utc) AS first_date FROM fact
-           WHERE event_date_utc IS NOT NULL GROUP BY user_id),
-coh AS (SELECT user_id, {_PERIOD[grain].format(d="first_date")} AS cohort FROM life),
-act AS (SELECT DISTINCT user_id, {p} AS p FROM fact WHERE event_date_utc IS NOT NULL{clip}),
-ca AS (SELECT a.user_id, c.cohort, a.p, {_OFFSET[grain]} AS off
-       FROM act a JOIN coh c ON c.user_id = a.user_id WHERE a.p >= c.cohort),
-sizes AS (SELECT cohort, CAST(count(*) AS BIGINT) AS n FROM coh GROUP BY cohort),
-cells AS (SELECT ca.cohort, off, CAST(count(DISTINCT user_id) AS BIGINT) AS k, s.n
-          FROM ca JOIN sizes s ON s.cohort = ca.cohort GROUP BY ca.cohort, off, s.n)
+, diary AS (
+  SELECT user_id, {split}list_sort(list(DISTINCT p)) AS periods, list(DISTINCT p) FILTER (counted) AS shown
+  FROM (SELECT *, CAST(date_trunc('{grain}', event_date_utc) AS DATE) AS p, {counted} AS counted FROM fact
+        WHERE event_date_utc IS NOT NULL AND {condition})
+  GROUP BY user_id
+),
+cells AS (
+  SELECT {by}cohort, n, CAST(cell.key AS BIGINT) AS off, CAST(cell.value AS BIGINT) AS k FROM (
+    SELECT {by}periods[1] AS cohort, count(*) AS n,
+           unnest(map_entries(list_aggregate(flatten(list([{_APART[grain].format(a="periods[1]", b="x")} for x in shown])), 'histogram'))) AS cell
+    FROM diary GROUP BY {by}periods[1])
+)
 """
 
 
@@ -48,53 +48,42 @@ def _triangle(grain: str, date_range=None, shift_text: bool = False) -> str:
     label = "cohort"
     if shift_text:
         label = "strftime(CAST(cohort + INTERVAL 1 MONTH AS DATE), '%Y-%m-%d')"
-    return cohort_ctes(grain, date_range) + f"""
+    return diaries(grain, date_range) + f"""
 SELECT {label} AS cohort_{grain}, off AS {grain}_offset, k AS retained_users, n AS cohort_size,
        {exact_round4('k', 'n')} AS retention_rate
 FROM cells
 """
 
 
-USER_COHORTS_WEEKLY_SQL = cohort_ctes("week") + "SELECT user_id, cohort AS cohort_week FROM coh"
-USER_COHORTS_MONTHLY_SQL = cohort_ctes("month") + "SELECT user_id, cohort AS cohort_month FROM coh"
-COHORT_ACTIVITY_WEEKLY_SQL = cohort_ctes("week") + (
-    "SELECT user_id, cohort AS cohort_week, p AS activity_week, off AS week_offset FROM ca"
-)
-COHORT_ACTIVITY_MONTHLY_SQL = cohort_ctes("month") + (
-    "SELECT user_id, cohort AS cohort_month, p AS activity_month, off AS month_offset FROM ca"
-)
-COHORT_SIZES_WEEKLY_SQL = cohort_ctes("week") + "SELECT cohort AS cohort_week, n AS cohort_size FROM sizes"
-COHORT_SIZES_MONTHLY_SQL = cohort_ctes("month") + "SELECT cohort AS cohort_month, n AS cohort_size FROM sizes"
+def _activity(grain: str) -> str:
+    return diaries(grain) + f"""
+SELECT user_id, periods[1] AS cohort_{grain}, p AS activity_{grain}, CAST({_APART[grain].format(a="periods[1]", b="p")} AS BIGINT) AS {grain}_offset
+FROM (SELECT *, unnest(periods) AS p FROM diary)
+"""
+
+
+USER_COHORTS_WEEKLY_SQL = diaries("week") + "SELECT user_id, periods[1] AS cohort_week FROM diary"
+USER_COHORTS_MONTHLY_SQL = diaries("month") + "SELECT user_id, periods[1] AS cohort_month FROM diary"
+COHORT_ACTIVITY_WEEKLY_SQL = _activity("week")
+COHORT_ACTIVITY_MONTHLY_SQL = _activity("month")
+COHORT_SIZES_WEEKLY_SQL = diaries("week") + "SELECT periods[1] AS cohort_week, count(*) AS cohort_size FROM diary GROUP BY ALL"
+COHORT_SIZES_MONTHLY_SQL = diaries("month") + "SELECT periods[1] AS cohort_month, count(*) AS cohort_size FROM diary GROUP BY ALL"
 
 RETENTION_TRIANGLE_WEEKLY_SQL = _triangle("week")
 RETENTION_TRIANGLE_MONTHLY_SQL = _triangle("month")
 RETENTION_TRIANGLE_WEEKLY_REFERENCE_SQL = _triangle("week", ("2025-01-01", "2025-12-31"), shift_text=True)
 RETENTION_TRIANGLE_MONTHLY_REFERENCE_SQL = _triangle("month", ("2025-01-01", "2025-12-31"), shift_text=True)
 
-RETENTION_TRIANGLE_BY_COUNTRY_MONTHLY_SQL = EVENT_CTES + f"""
-, first_ev AS (
-  SELECT user_id, country,
-         row_number() OVER (PARTITION BY user_id ORDER BY event_time_utc,
-             platform COLLATE "C", utm_source COLLATE "C", country COLLATE "C") AS rn
-  FROM fact WHERE event_time_utc IS NOT NULL AND user_id <> 'null'
-),
-life AS (SELECT user_id, CAST(date_trunc('month', min(event_date_utc)) AS DATE) AS cohort
-         FROM fact WHERE event_date_utc IS NOT NULL AND user_id <> 'null' GROUP BY user_id),
-users AS (SELECT l.user_id, l.cohort, f.country FROM life l JOIN first_ev f ON f.user_id = l.user_id AND f.rn = 1),
-act AS (SELECT DISTINCT user_id, CAST(date_trunc('month', event_date_utc) AS DATE) AS p FROM fact
-        WHERE event_date_utc IS NOT NULL AND user_id <> 'null'),
-sizes AS (SELECT country, cohort, CAST(count(*) AS BIGINT) AS n FROM users GROUP BY ALL),
-cells AS (SELECT u.country, u.cohort, CAST(datediff('month', u.cohort, a.p) AS BIGINT) AS off,
-                 CAST(count(DISTINCT a.user_id) AS BIGINT) AS k
-          FROM act a JOIN users u ON u.user_id = a.user_id GROUP BY ALL)
-SELECT c.country, c.cohort AS cohort_month, c.off AS month_offset, c.k AS retained_users, s.n AS cohort_size,
-       {exact_round4('c.k', 's.n')} AS retention_rate
-FROM cells c JOIN sizes s ON s.country = c.country AND s.cohort = c.cohort
+_FIRST_COUNTRY = "first(country ORDER BY event_time_utc, platform, utm_source, country)"
+RETENTION_TRIANGLE_BY_COUNTRY_MONTHLY_SQL = diaries("month", key=_FIRST_COUNTRY, condition="user_id <> 'null'") + f"""
+SELECT split AS country, cohort AS cohort_month, off AS month_offset, k AS retained_users, n AS cohort_size,
+       {exact_round4('k', 'n')} AS retention_rate
+FROM cells
 """
 
 
 def _report(grain: str) -> str:
-    return cohort_ctes(grain) + f"""
+    return diaries(grain) + f"""
 SELECT cohort AS cohort_{grain}, off AS {grain}_offset, k AS retained_users,
        {exact_round4('k', 'n')} AS retention_rate
 FROM cells ORDER BY cohort, off
@@ -109,7 +98,7 @@ def _pivot(grain: str, offsets: range, display: bool) -> str:
         cell = exact_round4("k", "n")
         fill = "0.0"
     cols = ", ".join(f'coalesce(max(CASE WHEN off = {o} THEN {cell} END), {fill}) AS "{o}"' for o in offsets)
-    return cohort_ctes(grain) + f"SELECT cohort AS cohort_{grain}, {cols} FROM cells GROUP BY cohort ORDER BY cohort"
+    return diaries(grain) + f"SELECT cohort AS cohort_{grain}, {cols} FROM cells GROUP BY cohort ORDER BY cohort"
 
 
 TRIANGLE_REPORT_WEEKLY_SQL = _report("week")

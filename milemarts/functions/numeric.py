@@ -46,10 +46,16 @@ def exact_sum(amount: Column, window: WindowSpec | None = None) -> Column:
     """Sum of a double column that does not depend on the order of its rows.
 
     Amounts are added as decimals with twelve places, so 0.1 + 0.2 equals
-    0.3; amounts or totals too large for that are added as doubles. With a
-    ``window`` the sum runs over its frame.
+    0.3, and what an amount has beyond these places is added apart with
+    thirty. Amounts or totals of 26 digits and more are added as doubles.
+    With a ``window`` the sum runs over its frame.
     """
     exact = amount.try_cast("decimal(38,12)")
-    parts = [F.count(amount), F.count(exact), F.try_sum(exact), F.sum(amount)]
-    given, fitting, total, rough = parts if window is None else [part.over(window) for part in parts]
-    return F.coalesce(F.when(given == fitting, total.cast("double")), rough)
+    beyond = amount - exact.cast("double")
+    parts = [
+        F.count(amount), F.count(exact), F.try_sum(exact), F.sum(amount),
+        F.try_sum(F.when(beyond != 0, beyond.try_cast("decimal(38,30)"))),
+    ]
+    given, fitting, total, rough, small = parts if window is None else [part.over(window) for part in parts]
+    both = total.cast("double") + F.coalesce(small.cast("double"), F.lit(0.0))
+    return F.coalesce(F.when(given == fitting, both), rough)

@@ -14,6 +14,8 @@ same data.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from milemarts.operators import (
     reports,
     sessions,
 )
-from milemarts.plans import build, incremental, publish, resume
+from milemarts.plans import build, incremental, publish, resume, update
 from milemarts.streaming import streams
 from milemarts.sources import tables as io
 
@@ -42,6 +44,11 @@ REFERENCE_DATE_RANGE = ("2025-01-01", "2025-12-31")
 REFERENCE_CHURN_THROUGH = {"week": "2025-06-02", "month": "2025-06-01"}
 REFERENCE_LABEL_SHIFT_MONTHS = 1
 
+#: When the regular update last ran before the one that ``daily_update`` shows.
+LAST_RUN = _dt.datetime(2025, 6, 1, tzinfo=_dt.timezone.utc)
+
+RELEASE_TIMES = [_dt.datetime(2025, month, 1, tzinfo=_dt.timezone.utc) for month in (3, 5, 7)]
+
 WEEKLY_PIVOT_OFFSETS = tuple(range(31))
 MONTHLY_PIVOT_OFFSETS = tuple(range(7))
 
@@ -457,6 +464,18 @@ def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.apply_dimension_batch(spark, store, "backlog", landed)
 
 
+def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from the records landed before 2025-06-01, then update them with the rest."""
+    landed, store = landed_events(spark, data_dir), io.fresh_dir(spark, "daily_update")
+    update.update_tables(spark, landed, store, until=LAST_RUN)
+    return update.update_tables(spark, landed, store)
+
+
+def mart_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three releases of all tables, of which the second is put back at the end."""
+    return update.publish_releases(spark, landed_events(spark, data_dir), io.fresh_dir(spark, "releases"), RELEASE_TIMES, restore=2)
+
+
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed files one by one with a commit log, stop halfway, restart, finish."""
     landed = landed_events(spark, data_dir)

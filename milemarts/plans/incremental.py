@@ -219,7 +219,11 @@ def upsert_dimension(current: DataFrame, delta: DataFrame) -> DataFrame:
     (platform, utm_source, country). Every rule is a min or max, so applying
     a batch twice changes nothing and batch order does not matter.
     """
-    both = current.select(*DIMENSION_COLUMNS).unionByName(delta.select(*DIMENSION_COLUMNS))
+    return merge_profiles(current.select(*DIMENSION_COLUMNS).unionByName(delta.select(*DIMENSION_COLUMNS)))
+
+
+def merge_profiles(both: DataFrame) -> DataFrame:
+    """One profile per user from any number of partial ones."""
     first = F.min(
         F.when(
             F.col("first_event_time").isNotNull(),

@@ -88,3 +88,12 @@ def test_utc_helpers_ignore_the_session_zone(spark):
 def test_no_missing_token_reads_as_a_time(spark):
     df = spark.createDataFrame([(t,) for t in cl.MISSING_TOKENS], "s string")
     assert df.where(F.col("s").try_cast("timestamp_ntz").isNotNull()).count() == 0
+
+
+def test_exact_sum_keeps_small_amounts_in_any_order(spark):
+    amounts = [0.1, 0.2, 4e-13, 25.16, -25.16, 1e-20, None]
+    for order in (amounts, amounts[::-1]):
+        rows = spark.createDataFrame([(x,) for x in order], "x double").repartition(3)
+        assert rows.select(num.exact_sum(F.col("x"))).first()[0] == 0.3 + 4e-13
+    tiny = spark.createDataFrame([(4e-13,), (4e-13,)], "x double")
+    assert tiny.select(num.exact_sum(F.col("x"))).first()[0] == 8e-13

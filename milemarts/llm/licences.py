@@ -24,15 +24,35 @@ from milemarts.llm.words import ALPHANUMERIC, Texts, find_words, hash_words, sli
 #: Short phrases that name a licence wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Opening notices of common licences, recognised also when cut or altered.
+_MIT_WARRANTY = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+    "fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other liability"
+)
+_UNLICENSE = (
+    "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or distribute this software "
+    "either in source code form or as a compiled binary for any purpose commercial or non commercial and by any means"
+)
+
+#: Notices and parts of common licences, recognised also when cut or altered.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction": "mit",
+    "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so": "mit",
+    _MIT_WARRANTY: "mit",
+    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache-2",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer redistributions in binary form must reproduce the above copyright notice": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    _UNLICENSE: "unlicense",
+    f"{_UNLICENSE} {_MIT_WARRANTY}": "unlicense",
+    "this work is licensed under the gnu general public license version 3": "gpl-3",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation": "agpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
 }
 #: Words of a match that counts towards a notice.
 LONG_MATCH = 4
@@ -50,7 +70,7 @@ class LicenceAutomaton:
 
     def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES):
         self.next, self.link, self.length, self.places = [{}], [-1], [0], [{}]
-        texts = [*((label, phrase.split(), True) for phrase, label in phrases.items()), *((label, text.split(), False) for label, text in notices.items())]
+        texts = [*((label, phrase.split(), True) for phrase, label in phrases.items()), *((label, text.split(), False) for text, label in notices.items())]
         self.sizes = [len(words) for _, words, _ in texts]
         self.labels = [label for label, _, _ in texts]
         for number, (_, words, _) in enumerate(texts):
@@ -129,14 +149,18 @@ class LicenceAutomaton:
         return phrases, matches
 
     def chain(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Notices covered well enough: label, first and last word in the document, cover."""
+        """Notices covered well enough: label, first and last word in the document, cover.
+
+        Licences share much of their wording. Of notices that overlap, the one
+        covered best stays; of equally covered ones, that with more words.
+        """
         out, open_chains = [], {}
 
         def close(number: int) -> None:
             covered, first, last, _ = open_chains.pop(number)
             cover = covered / self.sizes[number]
             if cover >= LEAST_COVER:
-                out.append((self.labels[number], first, last, min(1.0, cover)))
+                out.append((first, last, min(1.0, cover), self.sizes[number], self.labels[number]))
 
         for number, at, start, length in sorted(matches, key=lambda m: (m[2], -m[3])):
             if number in open_chains:
@@ -151,7 +175,18 @@ class LicenceAutomaton:
             open_chains[number] = (length, start, start + length - 1, at + length)
         for number in list(open_chains):
             close(number)
-        return sorted(out, key=lambda s: (s[1], s[0]))
+        kept, together, reached = [], [], -1
+        for found in [*sorted(out), None]:
+            if found is None or found[0] > reached:
+                # Nothing before this word overlaps anything after it.
+                for first, last, cover, _, label in sorted(together, key=lambda s: (-s[2], -s[3], s)):
+                    if all(last < k[1] or k[2] < first for k in kept[-len(together) :]):
+                        kept.append((label, first, last, cover))
+                together = []
+            if found:
+                together.append(found)
+                reached = max(reached, found[1])
+        return sorted(kept, key=lambda s: (s[1], s[0]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

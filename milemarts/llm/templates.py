@@ -61,6 +61,10 @@ def _hash_text(text: str) -> np.ndarray:
 _UNIT_HASHES = _hash_text(UNITS)
 
 
+#: Places in the benchmark that a text's runs may have before items are looked at by their words first.
+MANY_PLACES = 20_000
+
+
 class Canonical:
     """Canonical words of several texts, with the plain word behind each slot."""
 
@@ -219,11 +223,30 @@ class Benchmark:
             return None
         return share, int(at[covered].min()), int(at[covered].max()), len(filling)
 
+    def _possible(self, texts: Canonical, begin: int, end: int) -> np.ndarray:
+        """Whether a text has enough of each item's words, wherever they stand, to hold the item."""
+        own, there = self.items, slice(begin, end)
+        present = np.isin(own.words, texts.words[there]) | np.isin(own.plain, texts.plain[there]) | own.may_name
+        before = np.concatenate([[0], np.cumsum(present)])
+        share = (before[own.first[1:]] - before[own.first[:-1]]) / np.maximum(self.sizes, 1)
+        # Words since the last one that is missing, within the item.
+        word = np.arange(len(present))
+        start = np.maximum(np.maximum.accumulate(np.where(present, 0, word + 1)), np.repeat(own.first[:-1], self.sizes))
+        longest = np.zeros(len(self.ids), np.int64)
+        np.maximum.at(longest, np.repeat(np.arange(len(self.ids)), self.sizes), word + 1 - start)
+        return (share >= LEAST_SHARE) | (longest >= np.minimum(STRETCH_WORDS, STRETCH_SHARE * self.sizes))
+
     def match(self, texts: Canonical, row: int, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple]:
         """Items that a text holds: id, share, first and last word, changed values."""
         begin, end = int(texts.first[row]), int(texts.first[row + 1])
+        places = self.places
+        if (right - left).sum() > MANY_PLACES:
+            # A phrase that many items share: leave out those whose other words are not there.
+            keep = self._possible(texts, begin, end)[self._item_at(places)]
+            before = np.concatenate([[0], np.cumsum(keep)])
+            places, left, right = places[keep], before[left], before[right]
         counts = right - left
-        place = self.places[np.arange(counts.sum()) + np.repeat(left - np.cumsum(counts) + counts, counts)]
+        place = places[np.arange(counts.sum()) + np.repeat(left - np.cumsum(counts) + counts, counts)]
         item = self._item_at(place)
         # Where the item's first word would stand, counted from the earliest such place.
         start = np.repeat(at, counts) - (place - self.items.first[item]) - begin + self.longest

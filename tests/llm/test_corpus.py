@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -143,6 +144,17 @@ def test_short_items_and_items_of_numbers_are_found_as_they_are():
     assert _items_in(items, [*texts, *others]) == {(i, i) for i in range(len(items))}
 
 
+def test_many_items_with_a_common_opening_take_little_time():
+    rng, words = random.Random(8), _vocabulary()
+    opening = "which of the following statements is true about"
+    own = lambda: " ".join(rng.choice(words) + rng.choice(words) for _ in range(14))
+    items = [f"{opening} {own()}" for _ in range(4000)]
+    text = f"So {opening} these. " * 20_000
+    began = time.monotonic()
+    assert _items_in(items, [text, f"{text} {items[1234]} {text}", items[77]]) == {(1, 1234), (2, 77)}
+    assert time.monotonic() - began < 60
+
+
 def test_changed_names_that_open_sentences_are_found():
     items = ["Tom ran home. Tom ate lunch. Tom slept well.", "Yesterday Tom ran. Tom fell. Tom cried. Tom left."]
     texts = [item.replace("Tom", "Ben") for item in items] + [f"We know that {items[0].replace('Tom', 'Ben')}", "Ben ran home. Zoe ate lunch. Kim slept well."]
@@ -184,7 +196,7 @@ def test_archives_return_every_page(spark, tmp_path):
 
 def test_matching_statistics_against_all_runs():
     automaton, rng = licences.LicenceAutomaton(), random.Random(1)
-    texts = [p.split() for p in [*licences.PHRASES, *licences.NOTICES.values()]]
+    texts = [p.split() for p in [*licences.PHRASES, *licences.NOTICES]]
     runs = {tuple(t[i:j]) for t in texts for i in range(len(t)) for j in range(i + 1, len(t) + 1)}
     for _ in range(100):
         words = []
@@ -197,13 +209,32 @@ def test_matching_statistics_against_all_runs():
 
 
 def test_licence_phrases_and_notices(spark):
-    rows = [(1, "x Under the MIT License. Apache License, Version 2.0; cc-by-nc"), (2, licences.NOTICES["gpl"]), (3, None), (4, "the license of the software")]
+    rows = [(1, "x Under the MIT License. Apache License, Version 2.0; cc-by-nc"), (2, next(text for text, label in licences.NOTICES.items() if label == "gpl")), (3, None), (4, "the license of the software")]
     found = {r["doc_id"]: r for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (found[1]["n_base"], found[1]["first_word"], found[1]["last_word"], found[1]["base_labels"]) == (3, 1, 10, "apache-2,cc-by-nc,mit")
     assert "gpl" in found[2]["labels"] and found[2]["n_base"] == 0
     assert (found[3]["n_words"], found[3]["labels"], found[4]["labels"]) == (0, "", "")
 
 
+def test_every_notice_gets_its_own_label_and_no_other(spark):
+    rows = [(i, f"Some words before it. {text.capitalize()}, and some after.") for i, text in enumerate(licences.NOTICES)]
+    rows.append((99, "This work is licensed under a Creative Commons Attribution 3.0 Unported License."))
+    found = {r["doc_id"]: r["labels"] for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(licences.NOTICES.values())) | {99: "cc-by", 3: "apache-2"}
+
+
+def test_licence_phrases_against_a_plain_search(spark):
+    rng = random.Random(6)
+    parts = ["under", "the", "MIT", "license", "apache", "Apache License,", "version", "2", "2.0", "cc", "BY", "-nc", "é", "mit"]
+    texts = [" ".join(rng.choices([*parts, "under the MIT License", "apache license version 2", "cc-by-nc"], k=rng.randint(1, 25))) for _ in range(300)]
+    for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in texts[r["doc_id"]]))
+        places = [(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        want = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == want
+
+
 def test_quality_network_separates_held_out_texts():
     rng, words = random.Random(2), _vocabulary()
     text = lambda good: " ".join(w if good else w.upper() + "!!" for w in rng.choices(words, k=rng.randint(5, 300))).encode()

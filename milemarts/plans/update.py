@@ -200,5 +200,5 @@ def publish_releases(spark: SparkSession, landed: DataFrame, path: str, times: l
     rows = []
     for release, version in enumerate(versions, 1):
         kept = Store(spark, path, version)
-        rows += [(release, name, kept.read(name).count(), kept.pieces[name] == current.pieces[name]) for name in TABLES]
+        rows += [(release, name, kept.read(name).count(), release == restore and kept.pieces[name] == current.pieces[name]) for name in TABLES]
     return spark.createDataFrame(rows, "release long, table_name string, row_count long, is_current boolean")

@@ -381,20 +381,46 @@ def refresh_marts(spark: SparkSession, store: str, touched_dts: set[str | None],
         io.write_table(triangle.withColumn("etl_at_utc", stamp), os.path.join(store, f"s_user_retention_triangle_{suffix}"))
 
 
+def _landing_days(landed: DataFrame) -> DataFrame:
+    """Per landing day of some records: their latest landing time, number, and a checksum that ignores their order."""
+    row = F.xxhash64(*[F.col(f.name) for f in S.LANDED_EVENTS.fields]).cast("decimal(38,0)")
+    day = cal.utc_date(F.col("received_at")).alias("batch_date")
+    return landed.groupBy(day).agg(F.max("received_at").alias("latest"), F.count("*").alias("records"), F.sum(row).alias("checksum"))
+
+
 def refresh(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFrame:
     """Apply the landing days in ``landed_batch`` and refresh the marts.
 
     The touched ``dt`` values (at most one per calendar date) are brought to
     the driver as a short list so that every later read prunes partitions
-    statically. Returns one row per (batch_date, dt) written with
+    statically. Returns one row per (batch_date, dt) of the batch with
     ``rows_after``: the fact rows with that ``dt`` among records received on
-    or before ``batch_date``, counted from the stored fact. The load stamp is
-    the batch's latest landing time, so a replay writes the same rows.
+    or before ``batch_date``, counted from the stored fact.
+
+    Days that were applied before with the same records are left out, so
+    applying a batch again changes no stored table. A day is noted as applied
+    at the end, so one whose run failed is applied again. The load stamp is
+    the latest landing time applied so far and never goes back.
     """
-    stamp = build.fixed_stamp(spark, landed_batch.agg(F.max("received_at")).scalar())
-    touched = apply_batches(spark, store, landed_batch, stamp)
+    applied_path = os.path.join(store, "_applied_days")
+    days = _landing_days(landed_batch)
+    applied = io.read_if_exists(spark, applied_path)
+    if applied is not None:
+        days = days.join(applied, ["batch_date", "records", "checksum"], "left_anti")
+    # One row per landing day.
+    new_days = days.select("batch_date", "latest", "records", "checksum").collect()
+    touched = dated_fact(landed_batch).select("dt", "batch_date").distinct()
+    if new_days:
+        latest = max(r["latest"] for r in new_days)
+        if applied is not None:
+            latest = max(latest, applied.agg(F.max("latest")).first()[0])
+        stamp = build.fixed_stamp(spark, F.lit(latest))
+        batch = landed_batch.where(cal.utc_date(F.col("received_at")).isin([r["batch_date"] for r in new_days]))
+        written = apply_batches(spark, store, batch, stamp)
+        refresh_marts(spark, store, {r["dt"] for r in written.select("dt").distinct().toLocalIterator()}, stamp)
+        noted = spark.createDataFrame(new_days, "batch_date date, latest timestamp, records long, checksum decimal(38,0)")
+        noted.coalesce(1).write.mode("append").parquet(applied_path)
     touched_dts = {r["dt"] for r in touched.select("dt").distinct().toLocalIterator()}
-    refresh_marts(spark, store, touched_dts, stamp)
     counts = (
         read_fact(spark, store)
         .where(_dt_filter(touched_dts))

@@ -177,8 +177,8 @@ def test_refresh_after_quiet_weeks_reports_the_churn_between(spark, landed):
         landed.where(event_day.between("2025-03-03", "2025-03-09") & (received <= "2025-03-09")),
         landed.where(event_day.between("2025-03-24", "2025-03-30") & (received >= "2025-03-24")),
     ]
-    for part in parts:
-        incremental.refresh(spark, store, part)
+    first_report = spark_rows(incremental.refresh(spark, store, parts[0]))
+    incremental.refresh(spark, store, parts[1])
     both = parts[0].unionByName(parts[1])
     expected = growth.growth_accounting(fact.clean_events(load.load_raw_events(both)), "week")
     built = fresh()
@@ -191,3 +191,6 @@ def test_refresh_after_quiet_weeks_reports_the_churn_between(spark, landed):
     assert expected.count() == 3  # the two active weeks, and the first one's churn in the week after it
     stored = io.read_table(spark, os.path.join(store, "s_user_retention_w"))
     same(expected, stored.select(*expected.columns))
+    files = {os.path.join(folder, f) for folder, _, names in os.walk(store) for f in names}
+    assert_same_rows(first_report, spark_rows(incremental.refresh(spark, store, parts[0])))
+    assert files == {os.path.join(folder, f) for folder, _, names in os.walk(store) for f in names}  # stamps included

@@ -26,18 +26,18 @@ from milemarts.functions.calendar import Grain, grain_of
 NEW, RETAINED, RESURRECTED, CHURNED = "new", "retained", "resurrected", "churned"
 
 
-def _classified(fact: DataFrame, g: Grain, date_range: tuple[str, str] | None) -> DataFrame:
+def _periods(fact: DataFrame, g: Grain, date_range: tuple[str, str] | None) -> DataFrame:
+    """A row per user and period with events, and whether any of these is dated inside ``date_range``."""
+    d = F.col("event_date_utc")
+    return fact.where(d.isNotNull()).groupBy("user_id", g.start(d).alias("_p")).agg(F.max(_in_range(date_range)).alias("_in"))
+
+
+def _classified(periods: DataFrame) -> DataFrame:
     """Active (user, period) rows with first, previous and next periods.
 
-    With ``date_range`` only events dated inside it make a user active, but
-    the first period still comes from all of the user's dated events.
+    Only events dated inside the range make a user active, but the first
+    period still comes from all of the user's dated events.
     """
-    d = F.col("event_date_utc")
-    periods = (
-        fact.where(d.isNotNull())
-        .groupBy("user_id", g.start(d).alias("_p"))
-        .agg(F.max(_in_range(date_range)).alias("_in"))
-    )
     w = Window.partitionBy("user_id").orderBy("_p")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -70,22 +70,21 @@ def _in_range(date_range: tuple[str, str] | None) -> Column:
     return d.between(F.lit(date_range[0]).cast("date"), F.lit(date_range[1]).cast("date"))
 
 
-def _horizon(fact: DataFrame, g: Grain, churn_through, date_range) -> Column:
+def _horizon(periods: DataFrame, churn_through: str | _dt.date | None) -> Column:
     """The last period churn may be dated to, as a column.
 
-    The default, the latest active period, is a scalar subquery: a global
-    maximum over the events (one partial value per task), evaluated once in
-    the plan, never through the driver.
+    The default, the latest active period, is a scalar subquery over the
+    (user, period) rows. It shares their shuffle, so events are read once.
     """
     if churn_through is not None:
         return F.lit(str(churn_through)).cast("date")
-    return fact.where(_in_range(date_range)).agg(F.max(g.start(F.col("event_date_utc")))).scalar()
+    return periods.where("_in").agg(F.max("_p")).scalar()
 
 
 def user_status(fact: DataFrame, grain: str | Grain, date_range: tuple[str, str] | None = None) -> DataFrame:
     """Each active user-period labelled new, retained or resurrected."""
     g = grain_of(grain)
-    return _classified(fact, g, date_range).select(
+    return _classified(_periods(fact, g, date_range)).select(
         F.col("_p").alias(g.period_col), "user_id", _status(g).alias("user_status")
     )
 
@@ -98,9 +97,9 @@ def churned_users(
 ) -> DataFrame:
     """Users active in one period and not the next, dated to the next."""
     g = grain_of(grain)
-    c = _classified(fact, g, date_range)
+    periods = _periods(fact, g, date_range)
     churn = _churn_date(g)
-    return c.where(churn.isNotNull() & (churn <= _horizon(fact, g, churn_through, date_range))).select(
+    return _classified(periods).where(churn.isNotNull() & (churn <= _horizon(periods, churn_through))).select(
         churn.alias(g.period_col), "user_id", F.lit(CHURNED).alias("user_status")
     )
 
@@ -121,7 +120,7 @@ def growth_accounting(
     events are read once.
     """
     g = grain_of(grain)
-    c = _classified(fact, g, date_range)
+    c = _classified(_periods(fact, g, date_range))
     churn = _churn_date(g)
     keep_churn = churn.isNotNull()
     if churn_through is not None:

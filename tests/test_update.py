@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milemarts import jobs
+from milemarts.operators import load
 from milemarts.plans import build, update
 from milemarts.sources.versions import Change, Store, put_back
 from tests.conftest import assert_same_rows, spark_rows
@@ -110,3 +111,13 @@ def test_first_run_without_records(spark, landed):
     assert set(found.values()) == {(0, 0, 0)} and len(found) == 13
     update.update_tables(spark, landed.limit(50), path)
     assert_holds(spark, path, {"s_user_retention_triangle_m": built(spark, landed.limit(50))["s_user_retention_triangle_m"]})
+
+
+def test_releases_stay_readable_and_the_first_is_put_back(spark, landed):
+    path, times = fresh(), [dt.datetime(2020, 1, 1), dt.datetime(2025, 3, 6), dt.datetime(2025, 3, 6)]
+    rows = update.publish_releases(spark, landed, path, times, restore=1).collect()
+    received = landed.where(F.col("received_at") < F.lit(times[1].replace(tzinfo=dt.timezone.utc)))
+    loaded = load.load_raw_events(received).count()
+    assert [r["row_count"] for r in rows if r["table_name"] == "raw_events_d"] == [0, loaded, loaded]
+    assert {r["release"] for r in rows if r["is_current"]} == {1} and len(rows) == 3 * len(update.TABLES)
+    assert update.read_mart(Store(spark, path), "fct_events_d").count() == 0

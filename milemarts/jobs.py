@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milemarts.operators import (
     acquisition,
     activity,
+    churn,
     cohorts,
     deliveries,
     fact,
@@ -31,9 +33,10 @@ from milemarts.operators import (
     miles,
     quality,
     reports,
+    segments,
     sessions,
 )
-from milemarts.plans import build, incremental, publish, resume, update
+from milemarts.plans import build, incremental, publish, resume, update, user_sets
 from milemarts.streaming import streams
 from milemarts.sources import tables as io
 
@@ -508,3 +511,40 @@ def stream_user_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_growth_accounting_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly growth accounting restated from the stream as events arrive."""
     return streams.stream_growth_accounting_weekly(spark, _stream(spark, data_dir), io.fresh_dir(spark, "stream_growth"))
+
+
+# ---------------------------------------------------------------- stored sets and models
+
+
+def active_users_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active users of the last 7 and 28 days at every date, from stored sets of each day's users."""
+    store = user_sets.add_events(spark, io.fresh_dir(spark, "user-sets"), _fact(spark, data_dir))
+    return user_sets.active_in_windows(store.read("user_days"))
+
+
+def churn_scores_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that users active in the last month but one stay away in the last, learned from earlier months."""
+    path = io.fresh_dir(spark, "churn")
+    events = _fact(spark, data_dir).select("user_id", "event_date_utc")
+    churn.monthly_habits(events).write.parquet(f"{path}/habits")
+    habits = spark.read.parquet(f"{path}/habits")
+    latest = events.agg(F.max(F.trunc("event_date_utc", "month"))).first()[0]
+    score_month = F.add_months(F.lit(latest).cast("date"), -1)
+    model = churn.fit_churn(habits, score_month)
+    if model is not None:
+        model.write().save(f"{path}/model")
+        model = PipelineModel.load(f"{path}/model")
+    return churn.score_churn(habits, score_month, model)
+
+
+def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in five segments by how recently, how often and for how many miles they are active."""
+    path = io.fresh_dir(spark, "segments")
+    segments.user_measures(activity.user_lifetime(_fact(spark, data_dir))).write.parquet(f"{path}/users")
+    users = spark.read.parquet(f"{path}/users")
+    model = segments.fit_segments(users)
+    if model is None:
+        return users.withColumn("segment", F.lit(None).cast("long"))
+    model.write().save(f"{path}/model")
+    segments.segment_order(users, model).write.parquet(f"{path}/order")
+    return segments.place_users(users, PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/order"))

@@ -75,3 +75,15 @@ m AS (SELECT date_trunc('month', event_date_utc) AS m, count(DISTINCT user_id) A
 SELECT d.event_date_utc, CAST(dau AS BIGINT) AS dau, CAST(mau AS BIGINT) AS mau, dau / mau AS stickiness
 FROM d JOIN m ON date_trunc('month', d.event_date_utc) = m.m
 """
+
+#: Every window looks at its own days' events again.
+ACTIVE_USERS_ANY_RANGE_SQL = EVENT_CTES + """
+, seen AS (SELECT DISTINCT event_date_utc AS d, transaction_category AS c, country AS n, user_id FROM fact WHERE event_date_utc IS NOT NULL),
+ends AS (SELECT w, d AS last_day FROM (SELECT DISTINCT d FROM seen), (VALUES (7), (28)) AS lengths(w)),
+inside AS (SELECT w, last_day, c, n, user_id FROM ends JOIN seen ON d BETWEEN last_day - CAST(w - 1 AS INTEGER) AND last_day)
+SELECT CAST(w AS BIGINT) AS window_days, last_day AS event_date_utc,
+       CASE WHEN grouping(c) = 1 THEN 'all' ELSE c END AS transaction_category,
+       CASE WHEN grouping(n) = 1 THEN 'all' ELSE n END AS country,
+       count(DISTINCT user_id) AS active_users
+FROM inside GROUP BY GROUPING SETS ((w, last_day), (w, last_day, c), (w, last_day, n), (w, last_day, c, n))
+"""

@@ -43,6 +43,7 @@ CASES = {
         activity_sql.ACTIVE_USERS_BY_PLATFORM_DAILY_SQL,
         False,
     ),
+    "active_users_any_range": (jobs.active_users_any_range, activity_sql.ACTIVE_USERS_ANY_RANGE_SQL, False),
     "user_lifetime": (jobs.user_lifetime, activity_sql.USER_LIFETIME_SQL, False),
     "user_activity_weekly": (jobs.user_activity_weekly, activity_sql.USER_ACTIVITY_WEEKLY_SQL, False),
     "user_activity_monthly": (jobs.user_activity_monthly, activity_sql.USER_ACTIVITY_MONTHLY_SQL, False),

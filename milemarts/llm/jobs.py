@@ -45,8 +45,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages that repeat across documents, to be cut from all but the first."""
-    return passages.repeated_passages(_read(spark, data_dir, "documents"))
+    """Documents without the passages that an earlier document has, and where these stood."""
+    documents = _read(spark, data_dir, "documents")
+    return passages.cut_documents(documents, passages.repeated_passages(documents))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ are still missing come from a sample without replacement: each document draws
 a random number ``u`` and ranks by Pareto order, the odds of ``u`` divided by
 the odds of its inclusion probability, and the lowest ranks are taken until
 the source's words are reached. The number of sampled words is thus fixed,
-while each document keeps (nearly) its own inclusion probability.
+while each document keeps (nearly) its own inclusion probability. Longer
+documents get higher odds, since a corpus has too few long contexts.
 
 No source is ever sorted as a whole: ranks are first summed up in a fixed
 number of slices per source, and only the slice in which the target is
@@ -24,6 +25,8 @@ from milemarts.sources import tables
 WEIGHTS = (5.0, 2.0, 1.0)
 #: A source is repeated at most this often.
 MOST_COPIES = 3
+#: A document's inclusion odds follow its words to this power; at 0 all documents of a source have equal odds.
+LENGTH_POWER = 0.5
 #: Rank slices per source; one of them is ordered, about a thousandth of the source.
 SLICES = 1024
 
@@ -46,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     source's size; what is cut off is shared again by weight until no target
     is above its limit. In order of limit per weight, the sources that stop
     come first, so one running sum finds the final share per weight.
-    Works on one row per source.
+    Works on one row per source; further columns of ``sizes`` pass through.
     """
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn + 1).cast("int"))
@@ -59,22 +62,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     ).withColumn("stops", F.col("limit") <= F.col("level") * F.col("weight"))
     # The level at the first source that does not stop holds for all after it; there it is highest.
     level = F.max(F.when(~F.col("stops"), F.col("level"))).over(Window.partitionBy())
-    return shared.select("source", "source_size", F.least(F.col("limit"), F.coalesce(level * F.col("weight"), F.col("limit"))).alias("target"))
+    return shared.select(*sizes.columns, F.least(F.col("limit"), F.coalesce(level * F.col("weight"), F.col("limit"))).alias("target"))
 
 
-def _ranked(sized: DataFrame, targets: DataFrame) -> DataFrame:
+def _ranked(sized: DataFrame, targets: DataFrame, length_power: float) -> DataFrame:
     """Sized documents with their source's figures, certain copies and Pareto rank."""
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     joined = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     whole = F.floor(F.col("_rate") + F.lit(1e-12))
     odds = lambda p: p / (1 - p)
+    # Relative to the source's mean, so that ranks of all sources spread over the slices alike.
+    preference = F.pow(F.col("size") / F.col("mean_size"), F.lit(float(length_power)))
     return (
         joined.withColumn("_rate", rate)
         .withColumn("whole", whole)
         .withColumn("chance", F.greatest(F.lit(0.0), F.col("_rate") - F.col("whole")))
-        .withColumn("rank", F.when(F.col("chance") > 0, odds(F.col("draw")) / (F.col("preference") * odds(F.col("chance")))))
+        .withColumn("rank", F.when((F.col("chance") > 0) & (F.col("size") > 0), odds(F.col("draw")) / (preference * odds(F.col("chance")))))
         .withColumn("slice", F.floor(F.lit(SLICES) * (1 - 1 / (1 + F.col("rank")))))
-        .drop("_rate")
+        .drop("_rate", "mean_size")
     )
 
 
@@ -97,44 +102,42 @@ def _cuts(ranked: DataFrame) -> DataFrame:
 
 
 def _measured(documents: DataFrame, seed: int, *keep) -> DataFrame:
-    """Source, size in words, random draw and preference of each document, beside the columns in ``keep``.
+    """Source, size in words and random draw of each document, beside the columns in ``keep``.
 
-    ``preference`` multiplies a document's inclusion odds; at 1 for all,
-    every word of a source is equally likely. Equal rows draw equal numbers
-    and are taken or left together.
+    Equal rows draw equal numbers and are taken or left together.
     """
     return documents.select(
         *keep,
         F.col("source"),
         count_words(F.col("text")).alias("size"),
         random_draw(seed, F.col("doc_id"), F.col("text")).alias("draw"),
-        F.lit(1.0).alias("preference"),
     )
 
 
-def _source_plan(sized: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+def _source_plan(sized: DataFrame, work_dir: str, length_power: float) -> tuple[DataFrame, DataFrame]:
     """Targets and cuts of the sources, one row each, stored in ``work_dir``.
 
     Read back, the small tables have known sizes, so Spark broadcasts them
     only while they are small indeed.
     """
     spark = sized.sparkSession
-    source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).write.parquet(f"{work_dir}/targets")
+    mean_size = F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean_size")
+    source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), mean_size)).write.parquet(f"{work_dir}/targets")
     targets = spark.read.parquet(f"{work_dir}/targets")
-    _cuts(_ranked(sized, targets)).write.parquet(f"{work_dir}/cuts")
+    _cuts(_ranked(sized, targets, length_power)).write.parquet(f"{work_dir}/cuts")
     return targets, spark.read.parquet(f"{work_dir}/cuts")
 
 
-def _with_copies(measured: DataFrame, targets: DataFrame, cuts: DataFrame) -> DataFrame:
+def _with_copies(measured: DataFrame, targets: DataFrame, cuts: DataFrame, length_power: float) -> DataFrame:
     """Measured documents with ``source_size``, ``target`` and ``copies``."""
     before_cut = F.col("slice") < F.col("cut_slice")
     in_cut = (F.col("slice") == F.col("cut_slice")) & (F.col("rank") <= F.col("cut_rank"))
-    return _ranked(measured, targets).join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
+    return _ranked(measured, targets, length_power).join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
         "copies", F.col("whole") + F.coalesce(before_cut | in_cut, F.lit(False)).cast("long")
     )
 
 
-def mixed_sizes(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mixed_sizes(documents: DataFrame, seed: int = 0, length_power: float = LENGTH_POWER) -> DataFrame:
     """What the mix takes of each document: doc_id, size, source_size, target, taken (words, repeats counted).
 
     Null texts have size 0; a null source is one source; an empty table gives
@@ -144,12 +147,12 @@ def mixed_sizes(documents: DataFrame, seed: int = 0) -> DataFrame:
     work_dir = tables.fresh_dir(spark, "mixing")
     _measured(documents, seed, "doc_id").write.parquet(f"{work_dir}/sizes")
     sized = spark.read.parquet(f"{work_dir}/sizes")
-    return _with_copies(sized, *_source_plan(sized, work_dir)).select(
+    return _with_copies(sized, *_source_plan(sized, work_dir, length_power), length_power).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
 
 
-def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, seed: int = 0, length_power: float = LENGTH_POWER) -> DataFrame:
     """The mixed corpus: the documents' own columns, each row as often as the mix takes it.
 
     All columns pass through unchanged, whatever their names. Documents
@@ -158,7 +161,7 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     spark = documents.sparkSession
     work_dir = tables.fresh_dir(spark, "mixing")
     _measured(documents, seed).write.parquet(f"{work_dir}/sizes")
-    plan = _source_plan(spark.read.parquet(f"{work_dir}/sizes"), work_dir)
+    plan = _source_plan(spark.read.parquet(f"{work_dir}/sizes"), work_dir, length_power)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
-    taken = _with_copies(_measured(documents, seed, row), *plan).where("copies > 0 and size > 0")
+    taken = _with_copies(_measured(documents, seed, row), *plan, length_power).where("copies > 0 and size > 0")
     return taken.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("_row.*")

@@ -17,9 +17,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from milemarts.sources import tables
 
@@ -63,7 +65,7 @@ def units_of(text: str) -> list[tuple[int, int, int, int, bytes]]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
             text = text.as_py() or ""
             found = units_of(text)
             if not found:
@@ -71,11 +73,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(found)
             start, stop, words, letters, digests = zip(*found)
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(n, 2)
-            key = int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
-            columns = [pa.repeat(doc_id, n), np.full(n, key), np.arange(n), start, stop, words, letters, halves[:, 0], halves[:, 1]]
+            columns = [pa.repeat(doc_id, n), pa.repeat(key, n), np.arange(n), start, stop, words, letters, halves[:, 0], halves[:, 1]]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, UNIT_TYPES)], schema=UNIT_TYPES)
 
 
+def _document_keys() -> list[Column]:
+    """What tells documents apart: doc_id, and a hash of the text where ids repeat."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")]
+
+
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, least_letters: int = LEAST_LETTERS) -> DataFrame:
     """Passages to remove: doc_id, start and stop (characters of the original text), n_words, kept_doc_id.
 
@@ -85,7 +91,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, leas
     without doc_id rank first.
     """
     spark, path = documents.sparkSession, tables.fresh_dir(documents.sparkSession, "passages")
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_cut, UNIT_SCHEMA).write.parquet(f"{path}/units")
+    documents.select(*_document_keys(), "text").mapInArrow(_cut, UNIT_SCHEMA).write.parquet(f"{path}/units")
     units = spark.read.parquet(f"{path}/units")
     place = F.struct("doc_id", "text_key", "unit")
     first = units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
@@ -113,3 +119,37 @@ def cut_spans(text: str | None, spans: list[tuple[int, int]]) -> str | None:
         out.append(text[at:start])
         at = max(at, stop)
     return "".join([*out, text[at:]])
+
+
+@F.pandas_udf(T.StringType())
+def _without_spans(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    return pd.Series([cut_spans(t, [] if spans is None else [(s["start"], s["stop"]) for s in spans]) for t, spans in zip(texts, removed)], dtype=object)
+
+
+def _spans_by_document(passages: DataFrame) -> DataFrame:
+    """The removed spans of each document in one row; a text's own length bounds their number."""
+    spans = F.sort_array(F.collect_list(F.struct("start", "stop", "n_words", "kept_doc_id"))).alias("_removed")
+    return passages.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(spans)
+
+
+def _with_spans(documents: DataFrame, passages: DataFrame, how: str) -> DataFrame:
+    """Each document as ``_row``, with ``_text`` and its spans in ``_removed``."""
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
+    keyed = documents.select(row, *_document_keys(), F.col("text").alias("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    return keyed.join(_spans_by_document(passages), same, how)
+
+
+def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
+    """The documents without the passages that ``repeated_passages`` found in them.
+
+    All rows and columns stay; only ``text`` changes. Texts may end up empty,
+    and null texts stay null. The places of what was removed are in ``passages``.
+    """
+    cut = _with_spans(documents, passages, "left").withColumn("_cut", _without_spans("_text", "_removed"))
+    return cut.select(*[F.col("_cut").alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in documents.columns])
+
+
+def cut_documents(documents: DataFrame, passages: DataFrame) -> DataFrame:
+    """Only the documents that lose passages: doc_id, removed (places in the original text and who keeps them), text."""
+    return _with_spans(documents, passages, "inner").select("doc_id", F.col("_removed").alias("removed"), _without_spans("_text", "_removed").alias("text"))

@@ -61,6 +61,18 @@ def test_mix_reaches_targets_and_agrees_with_itself(documents):
     assert mixed.columns == documents.columns and mixed.count() == sum(r["copies"] for r in rows if r["size"])
 
 
+def test_longer_documents_have_higher_odds_in_the_mix(spark):
+    # The second source grows at the cost of the first, half of which is left out.
+    rows = [(i, "b", f"w{i} " * (10 if i % 2 else 40)) for i in range(6000)] + [(10_000 + i, "a", "x " * 25) for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for power in (0.5, 0.0):
+        taken = [r for r in mixing.mixed_sizes(documents, length_power=power).collect() if r["source"] == "b"]
+        assert abs(sum(r["taken"] for r in taken) - taken[0]["target"]) <= 40
+        shares = [np.mean([r["taken"] > 0 for r in taken if r["size"] == size]) for size in (10, 40)]
+        low, high = (p / (1 - p) for p in shares)
+        assert high / low == pytest.approx(4**power, rel=0.2)
+
+
 def test_source_targets_share_what_is_cut_off(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -169,6 +181,26 @@ def test_repeated_passage_goes_from_all_but_the_first(spark):
     assert passages.cut_spans(rows[0][1], [(found[0]["start"], found[0]["stop"])]).endswith("And more.")
 
 
+def test_removed_passages_leave_the_rest_of_every_text(spark):
+    passage = "The quick fox runs over a very lazy dog today. It then sleeps under some old tree near the long river. "
+    long_text = "".join(f"Line {i} of a long text has its own words.\n" for i in range(40_000))
+    texts = [(1, passage), (2, "Mine first. " + passage + "Mine last."), (2, "Same id. " + passage), (3, None), (4, ""), (5, long_text + passage + "End."), (6, "Alone."), (None, "Before all. " + passage)]
+    documents = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, _removed string")
+    found = passages.repeated_passages(documents)
+    left = passages.remove_passages(documents, found)
+    assert left.columns == documents.columns
+    expected = [(1, ""), (2, "Mine first.Mine last."), (2, "Same id."), (3, None), (4, ""), (5, long_text + "End."), (6, "Alone."), (None, "Before all. " + passage)]
+    plain = lambda rows: sorted((str(i), t and "".join(t.split())) for i, t in rows if t is not None)
+    assert plain((r[0], r[1]) for r in left.collect()) == plain(expected)
+    originals = {(i, t) for i, t in texts}
+    for row in passages.cut_documents(documents, found).collect():
+        spans = [(s["start"], s["stop"]) for s in row["removed"]]
+        assert any(i == row["doc_id"] and passages.cut_spans(t, spans) == row["text"] for i, t in originals)
+        assert {s["kept_doc_id"] for s in row["removed"]} == {None}
+    none = documents.limit(0)
+    assert passages.remove_passages(none, passages.repeated_passages(none)).count() == 0
+
+
 def test_repeated_passages_without_blanks_or_sentence_ends_are_found(spark):
     chinese = "今天早上我们一起去了城外的小河边散步。河水很清，可以看见许多小鱼在石头中间游来游去。中午我们坐在大树下面吃饭聊天。"
     thai = "เมื่อเช้านี้เราไปเดินเล่นที่ริมแม่น้ำใกล้หมู่บ้านด้วยกัน น้ำใสมากจนมองเห็นปลาว่ายอยู่ระหว่างก้อนหิน"

@@ -2,14 +2,15 @@
 
 Files are loaded in (landed_at, file_name) order, then those that occur in
 the records but not in the manifest, by name. A run first stages the records
-of its files once, partitioned by landing day, and then loads one day after
-the other from its own partition. Each load writes to new folders under its
-own ``load_id``; only when all rows are stored are its files added to the
-commit log. Readers take rows of committed loads only, so what an interrupted
-load left behind is never seen, and the restarted run loads those files again.
-
-The number of Spark jobs follows the landing days, not the files, and no file
-name comes to the driver.
+of its files once, partitioned by load, and then makes one load after the other
+from its own partition. A load takes whole landing days until it has
+``LOAD_RECORDS`` records. It writes to new folders under its own ``load_id``;
+only when all rows are stored are its files added to the commit log. Readers
+take rows of committed loads only, so what an interrupted load left behind is
+never seen, and the restarted run loads those files again.
+
+The number of Spark jobs follows the records, not the files or days, and no
+file name comes to the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import datetime as _dt
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +35,15 @@ COMMITS = T.StructType([T.StructField("source_file", T.StringType()), T.StructFi
 #: Stands for the landing day of files that the manifest does not list; it sorts after all days.
 UNLISTED = "unlisted"
 
+#: Records after which a load is complete; an interrupted run repeats about so many at most.
+LOAD_RECORDS = 5_000_000
+
 
 def work_list(landed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every file once, with its landing day and its place within that day."""
-    listed = manifest.select(F.col("file_name").alias("source_file"), "landed_at")
-    seen = landed.select("source_file", F.lit(None).cast("timestamp").alias("landed_at")).distinct()
-    files = listed.unionByName(seen).groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    """Every file once, with its number of records, its landing day and its place within that day."""
+    listed = manifest.select(F.col("file_name").alias("source_file"), "landed_at", F.lit(0).cast("long").alias("records"))
+    seen = landed.groupBy("source_file").agg(F.lit(None).cast("timestamp").alias("landed_at"), F.count(F.lit(1)).alias("records"))
+    files = listed.unionByName(seen).groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.sum("records").alias("records"))
     day = F.coalesce(cal.yyyymmdd(cal.utc_date(F.col("landed_at"))), F.lit(UNLISTED))
     in_day = Window.partitionBy("landing_day").orderBy("landed_at", "source_file")
     return files.withColumn("landing_day", day).withColumn("place", F.row_number().over(in_day)).drop("landed_at")
@@ -58,9 +62,20 @@ def commit_log(spark: SparkSession, store: str) -> DataFrame:
     return _stored(spark, store, "commits", COMMITS)
 
 
-def _load_day(records: DataFrame, files: DataFrame, store: str, day: str, stamp: Column) -> None:
-    """Store the rows of one landing day's files, then commit the files."""
-    load_id = f"load_id={day}-{uuid.uuid4().hex}"
+def _first_days(days: list[Row], most: int) -> list[str]:
+    """The first landing day of each load; a load ends before the day that would take it beyond ``most`` records."""
+    first, held = [], 0
+    for day in days:
+        if not first or held + day["records"] > most:
+            first.append(day["landing_day"])
+            held = 0
+        held += day["records"]
+    return first
+
+
+def _load(records: DataFrame, files: DataFrame, store: str, first_day: str, stamp: Column) -> None:
+    """Store the rows of one load's files, then commit the files."""
+    load_id = f"load_id={first_day}-{uuid.uuid4().hex}"
     load.load_raw_events(records, as_of=stamp).write.parquet(os.path.join(store, "raw", load_id))
     load.quarantine_bad_events(records).write.parquet(os.path.join(store, "quarantine", load_id))
     commits = files.select("source_file", stamp.alias("committed_run"))
@@ -74,6 +89,7 @@ def ingest_files(
     store: str,
     as_of: _dt.datetime | Column | None = None,
     stop_after: int | None = None,
+    load_records: int = LOAD_RECORDS,
 ) -> int:
     """Load the files that are not committed yet; return how many were committed.
 
@@ -86,20 +102,26 @@ def ingest_files(
     in_day = Window.partitionBy("landing_day").orderBy("place")
     io.write_table(pending.withColumn("place", F.row_number().over(in_day)), os.path.join(staged, "files"))
     files = io.read_table(spark, os.path.join(staged, "files"))
-    days = files.groupBy("landing_day").agg(F.count(F.lit(1)).alias("files")).orderBy("landing_day").collect()
-    if not days:
-        return 0
-    io.write_table(landed.join(files, "source_file"), os.path.join(staged, "records"), partition_by="landing_day")
-    columns = T.StructType([*S.LANDED_EVENTS.fields, T.StructField("place", T.IntegerType()), T.StructField("landing_day", T.StringType())])
-    records = io.read_table(spark, os.path.join(staged, "records"), columns)
-    committed = 0
+    totals = [F.count(F.lit(1)).alias("files"), F.sum("records").alias("records")]
+    days = files.groupBy("landing_day").agg(*totals).orderBy("landing_day").collect()
+    taken, committed = [], 0
     for day in days:
         count = day["files"] if stop_after is None else min(day["files"], stop_after - committed)
         if count <= 0:
             break
-        chosen = (F.col("landing_day") == day["landing_day"]) & (F.col("place") <= count)
-        _load_day(records.where(chosen), files.where(chosen), store, day["landing_day"], stamp)
+        taken.append(day)
         committed += count
+        last = (F.col("landing_day") == day["landing_day"]) & (F.col("place") <= count)
+    if not taken:
+        return 0
+    first_days = _first_days(taken, load_records)
+    number = sum(((F.col("landing_day") >= day).cast("int") for day in first_days[1:]), F.lit(0))
+    chosen = files.where((F.col("landing_day") < taken[-1]["landing_day"]) | last).withColumn("load", number)
+    io.write_table(landed.join(chosen.select("source_file", "load"), "source_file"), os.path.join(staged, "records"), partition_by="load")
+    columns = T.StructType([*S.LANDED_EVENTS.fields, T.StructField("load", T.IntegerType())])
+    records = io.read_table(spark, os.path.join(staged, "records"), columns)
+    for i, first_day in enumerate(first_days):
+        _load(records.where(F.col("load") == i), chosen.where(F.col("load") == i), store, first_day, stamp)
     return committed
 
 

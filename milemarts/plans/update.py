@@ -137,16 +137,16 @@ def _update_counts(change: Change, before: DataFrame, now: DataFrame, stamp: Col
         change.replace(f"s_user_retention_triangle_{suffix}", _triangle(cells, g).withColumn("dt", run_day).withColumn("etl_at_utc", stamp))
 
 
-def update_tables(spark: SparkSession, landed: DataFrame, path: str, until: _dt.datetime | None = None, user_parts: int = USER_PARTS) -> DataFrame:
+def load_new(
+    spark: SparkSession, landed: DataFrame, path: str, until: _dt.datetime | None = None, user_parts: int = USER_PARTS
+) -> tuple[Store, Store]:
     """Bring the tables of the store at ``path`` up to date with the records that landed since its last run.
 
     ``until`` leaves records that landed at or after it to a later run. Written
     rows carry the latest landing time of the run's records as ``etl_at_utc``.
     Records with an invalid time are added to ``quarantine_events``.
 
-    Returns a row per table: rows_before, rows_after, and changed_rows, the rows
-    that were not there before (when they were written does not matter; repeated
-    rows count by their number). Without new records nothing is written.
+    Returns the store before and after. Without new records nothing is written.
     """
     store = Store(spark, path)
     received = F.col("received_at")
@@ -157,7 +157,7 @@ def update_tables(spark: SparkSession, landed: DataFrame, path: str, until: _dt.
         landed = landed.where(received < F.lit(until).cast("timestamp"))
     latest = landed.agg(F.unix_micros(F.max("received_at"))).first()[0]
     if latest is None and store.version:
-        return _report(store, store)
+        return store, store
 
     stamp = F.timestamp_micros(F.lit(latest).cast("long"))
     parts = int(store.properties.get("user_parts", user_parts))
@@ -176,7 +176,17 @@ def update_tables(spark: SparkSession, landed: DataFrame, path: str, until: _dt.
 
     _update_counts(change, *_changed_users(change, new_fact, parts, work), stamp)
     loaded = {} if latest is None else {"loaded_until": str(latest + 1)}
-    return _report(store, change.publish(user_parts=str(parts), **loaded))
+    return store, change.publish(user_parts=str(parts), **loaded)
+
+
+def update_tables(spark: SparkSession, landed: DataFrame, path: str, until: _dt.datetime | None = None, user_parts: int = USER_PARTS) -> DataFrame:
+    """Load new records as :func:`load_new` does, and report what that changed.
+
+    Returns a row per table: rows_before, rows_after, and changed_rows, the rows
+    that were not there before (when they were written does not matter; repeated
+    rows count by their number).
+    """
+    return _report(*load_new(spark, landed, path, until, user_parts))
 
 
 def _report(before: Store, after: Store) -> DataFrame:
@@ -194,8 +204,7 @@ def publish_releases(spark: SparkSession, landed: DataFrame, path: str, times: l
     """
     versions = []
     for time in times:
-        update_tables(spark, landed, path, until=time)
-        versions.append(Store(spark, path).version)
+        versions.append(load_new(spark, landed, path, until=time)[1].version)
     current = put_back(Store(spark, path), versions[restore - 1])
     rows = []
     for release, version in enumerate(versions, 1):

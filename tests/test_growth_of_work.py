@@ -44,3 +44,12 @@ def test_ingest_loads_many_landing_days_together(spark, landed, tmp_path):
         assert resume.commit_log(spark, store).select("load_id").distinct().count() == loads
         loaded = resume.loaded_raw(spark, store)
         assert loaded.exceptAll(load.load_raw_events(landed, as_of=stamp)).isEmpty() and loaded.count() == landed.count()
+
+
+def test_releases_compare_no_versions(spark, landed, tmp_path, monkeypatch):
+    def unwanted(*_):
+        raise AssertionError("nobody reads what changed between releases")
+
+    monkeypatch.setattr(update, "changed_rows", unwanted)
+    found = update.publish_releases(spark, landed, str(tmp_path), [dt.datetime(2025, 3, 9)], restore=1)
+    assert found.where("table_name = 'raw_events_d'").first()["row_count"] == landed.count()

@@ -1,16 +1,16 @@
 """Active users and per-user activity summaries.
 
 Active users are exact distinct counts per calendar period for four
-segmentations: by country, by category, by both and overall. They are one
-``GROUP BY GROUPING SETS`` with the period in every set, so there is no total
-across periods, and a rolled-up column is labelled through ``grouping()``
-rather than by its value. Periods are calendar buckets, not trailing windows,
-so weekly counts cannot be summed from daily ones and each grain is counted
-from the events.
-
-Spark plans the distinct count as an aggregation on (keys, user) followed by
-a count on keys; both steps combine map-side, so a user holding a large share
-of the events shrinks to one row per task and period before any shuffle.
+segmentations: by country, by category, by both and overall. There is no total
+across periods, and a rolled-up column is labelled by a flag rather than by its
+value. Periods are calendar buckets, not trailing windows, so weekly counts
+cannot be summed from daily ones and each grain is counted from the events.
+
+Events first become one row per period and user with the set of their segments,
+combined map-side, so a user holding a large share of the events shrinks to one
+row per task and period before the shuffle. Each user then adds one to every
+count they belong to. What is shuffled for the counts has no user ids: its size
+follows the calendar and the segments.
 """
 
 from __future__ import annotations
@@ -69,18 +69,17 @@ def active_users(
     d1, d2 = dims
     df, period_out = _period_frame(_clip(fact, date_range), grain)
     count_name = {"day": "dau", "week": "wau", "month": "mau"}[grain]
-    sets = [[F.col("_p"), F.col(d2)], [F.col("_p"), F.col(d1)], [F.col("_p"), F.col(d1), F.col(d2)], [F.col("_p")]]
     if approximate:
         count_name = "active_users_estimate"
         reduced = df.groupBy("_p", d1, d2).agg(F.hll_sketch_agg("user_id", SKETCH_LOG_K).alias("_users"))
+        sets = [[F.col("_p"), F.col(d2)], [F.col("_p"), F.col(d1)], [F.col("_p"), F.col(d1), F.col(d2)], [F.col("_p")]]
         measure = F.hll_sketch_estimate(F.hll_union_agg("_users")).alias(count_name)
+        agg = reduced.groupingSets(sets, "_p", d1, d2).agg(measure, F.grouping(d1).alias("_g1"), F.grouping(d2).alias("_g2"))
     else:
-        # Distinct (period, segment, user) rows first: a map-side reduction of
-        # the events (a hot user becomes one row per period and segment), so the
-        # four-fold grouping-sets expansion runs on the reduced rows.
-        reduced = df.select("_p", d1, d2, "user_id").distinct()
-        measure = F.count_distinct("user_id").cast("long").alias(count_name)
-    agg = reduced.groupingSets(sets, "_p", d1, d2).agg(measure, F.grouping(d1).alias("_g1"), F.grouping(d2).alias("_g2"))
+        # One row per period and user, with the segments they were active in.
+        users = df.groupBy("_p", "user_id").agg(F.collect_set(F.struct(F.col(d1).alias("a"), F.col(d2).alias("b"))).alias("_in"))
+        agg = users.select("_p", "user_id", F.inline(_counted_in("_in"))).groupBy("_p", "_g1", "_g2", F.col("a").alias(d1), F.col("b").alias(d2))
+        agg = agg.agg(F.count("user_id").alias(count_name))
     labelled = [
         F.when(F.col("_g1") == 1, F.lit(all_label)).otherwise(F.col(d1)).alias(d1),
         F.when(F.col("_g2") == 1, F.lit(all_label)).otherwise(F.col(d2)).alias(d2),
@@ -91,6 +90,21 @@ def active_users(
     return agg.select(*period_out, *labelled, F.col(count_name), cal.yyyymmdd(F.col("_p")).alias("dt"))
 
 
+def _counted_in(segments: str) -> Column:
+    """The rows of the result that count a user: each segment once, each value of both columns once, and the total."""
+
+    def cell(a: Column, b: Column, g1: int, g2: int) -> Column:
+        return F.struct(a.alias("a"), b.alias("b"), F.lit(g1).alias("_g1"), F.lit(g2).alias("_g2"))
+
+    none = F.lit(None).cast("string")
+    return F.concat(
+        F.transform(segments, lambda s: cell(s["a"], s["b"], 0, 0)),
+        F.transform(F.array_distinct(F.col(f"{segments}.a")), lambda a: cell(a, none, 0, 1)),
+        F.transform(F.array_distinct(F.col(f"{segments}.b")), lambda b: cell(none, b, 1, 0)),
+        F.array(cell(none, none, 1, 1)),
+    )
+
+
 def segment_active_users(fact: DataFrame, grain: str, country: str = ALL_LABEL, transaction_category: str = ALL_LABEL) -> DataFrame:
     """The rows that ``active_users`` has for one segment, counted from that segment's events alone."""
     segment = {"transaction_category": transaction_category, "country": country}

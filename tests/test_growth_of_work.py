@@ -53,3 +53,9 @@ def test_releases_compare_no_versions(spark, landed, tmp_path, monkeypatch):
     monkeypatch.setattr(update, "changed_rows", unwanted)
     found = update.publish_releases(spark, landed, str(tmp_path), [dt.datetime(2025, 3, 9)], restore=1)
     assert found.where("table_name = 'raw_events_d'").first()["row_count"] == landed.count()
+
+
+def test_active_users_shuffle_one_row_per_user_and_period(events):
+    mart = activity.active_users(events, "day")
+    assert "Expand" not in plan_of(mart)
+    assert {r.dau for r in mart.where("event_date_utc = '2025-03-05'").collect()} == {3}

@@ -409,18 +409,21 @@ def refresh(spark: SparkSession, store: str, landed_batch: DataFrame) -> DataFra
         days = days.join(applied, ["batch_date", "records", "checksum"], "left_anti")
     # One row per landing day.
     new_days = days.select("batch_date", "latest", "records", "checksum").collect()
-    touched = dated_fact(landed_batch).select("dt", "batch_date").distinct()
+    # One row per event date and landing day.
+    pairs = dated_fact(landed_batch).select("dt", "batch_date").distinct().collect()
+    touched = spark.createDataFrame(pairs, "dt string, batch_date date")
     if new_days:
         latest = max(r["latest"] for r in new_days)
         if applied is not None:
             latest = max(latest, applied.agg(F.max("latest")).first()[0])
         stamp = build.fixed_stamp(spark, F.lit(latest))
         batch = landed_batch.where(cal.utc_date(F.col("received_at")).isin([r["batch_date"] for r in new_days]))
-        written = apply_batches(spark, store, batch, stamp)
-        refresh_marts(spark, store, {r["dt"] for r in written.select("dt").distinct().toLocalIterator()}, stamp)
+        apply_batches(spark, store, batch, stamp)
+        applied_now = {r["batch_date"] for r in new_days}
+        refresh_marts(spark, store, {r["dt"] for r in pairs if r["batch_date"] in applied_now}, stamp)
         noted = spark.createDataFrame(new_days, "batch_date date, latest timestamp, records long, checksum decimal(38,0)")
         noted.coalesce(1).write.mode("append").parquet(applied_path)
-    touched_dts = {r["dt"] for r in touched.select("dt").distinct().toLocalIterator()}
+    touched_dts = {r["dt"] for r in pairs}
     counts = (
         read_fact(spark, store)
         .where(_dt_filter(touched_dts))

@@ -59,3 +59,10 @@ def test_active_users_shuffle_one_row_per_user_and_period(events):
     mart = activity.active_users(events, "day")
     assert "Expand" not in plan_of(mart)
     assert {r.dau for r in mart.where("event_date_utc = '2025-03-05'").collect()} == {3}
+
+
+def test_refresh_reports_from_the_stored_fact_alone(spark, landed, tmp_path):
+    landed.write.parquet(str(tmp_path / "landed"))
+    report = incremental.refresh(spark, str(tmp_path / "store"), spark.read.parquet(str(tmp_path / "landed")))
+    assert all("/store/fct_events_d/" in name for name in report.inputFiles())
+    assert report.count() == 6

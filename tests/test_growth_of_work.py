@@ -66,3 +66,18 @@ def test_refresh_reports_from_the_stored_fact_alone(spark, landed, tmp_path):
     report = incremental.refresh(spark, str(tmp_path / "store"), spark.read.parquet(str(tmp_path / "landed")))
     assert all("/store/fct_events_d/" in name for name in report.inputFiles())
     assert report.count() == 6
+
+
+def test_sessions_shuffle_the_events_once(events):
+    found = sessions.session_activity(events)
+    assert plan_of(found).count("Exchange hashpartitioning") == 2
+    assert found.agg(F.sum("events")).first()[0] == events.count()
+
+
+def test_sessions_across_midnight_and_equal_times(spark):
+    times = ["2025-03-01 23:50:00", "2025-03-01 23:50:00", "2025-03-02 00:10:00", "2025-03-02 00:30:00", "2025-03-02 09:00:00", "2025-03-02 09:00:00"]
+    rows = spark.createDataFrame([("u1", t) for t in times], "user_id string, t string").select(
+        "user_id", F.col("t").cast("timestamp_ntz").alias("event_time_utc"), F.to_date("t").alias("event_date_utc")
+    )
+    found = {str(r.event_date_utc): (r.events, r.sessions, r.session_seconds) for r in sessions.session_activity(rows).collect()}
+    assert found == {"2025-03-01": (2, 1, 2400.0), "2025-03-02": (4, 1, 0.0)}

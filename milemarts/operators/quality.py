@@ -42,7 +42,8 @@ def event_quality_report(
     One aggregation reduces the records to one row per file with every
     flag counted; the manifest join happens at that file grain, and a
     final one-row aggregation totals the counts. Duplicates are rows minus
-    distinct (file, line) keys, since a key identifies one record.
+    distinct (file, line) keys, since a key identifies one record. The keys
+    are counted apart, so that no task holds the flags of every record.
     """
     tokens = tuple(missing_tokens)
     text = cl.EVENT_TEXT_COLUMNS
@@ -57,14 +58,14 @@ def event_quality_report(
     flags["late"] = late
     per_file = landed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line_no").alias("lines"),
         *[F.count_if(v).alias(k) for k, v in flags.items()],
     )
     listed = landing_files.select(F.col("file_name").alias("source_file"), F.lit(True).alias("listed")).distinct()
+    lines = landed.where(F.col("line_no").isNotNull()).select(*RECORD_KEY).distinct().agg(F.count(F.lit(1))).scalar()
     joined = per_file.join(listed, "source_file", "left")
     totals = joined.agg(
         *[F.sum(k).alias(k) for k in flags],
-        (F.sum("rows") - F.sum("lines")).alias("duplicate"),
+        (F.sum("rows") - lines).alias("duplicate"),
         F.sum(F.when(F.col("listed").isNull(), F.col("rows")).otherwise(0)).alias("unlisted"),
     )
     entries = [("missing", c, f"m_{c}") for c in text] + [

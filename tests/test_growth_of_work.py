@@ -81,3 +81,11 @@ def test_sessions_across_midnight_and_equal_times(spark):
     )
     found = {str(r.event_date_utc): (r.events, r.sessions, r.session_seconds) for r in sessions.session_activity(rows).collect()}
     assert found == {"2025-03-01": (2, 1, 2400.0), "2025-03-02": (4, 1, 0.0)}
+
+
+def test_quality_flags_are_counted_by_file_not_by_record(landed):
+    manifest = landed.select(F.col("source_file").alias("file_name")).distinct()
+    report = quality.event_quality_report(landed.unionByName(landed.where("source_file = 'f1.csv'")), manifest)
+    by_line = re.findall(r"keys=\[source_file#\d+, line_no#\d+L?\], functions=\[(.*?)\]", plan_of(report))
+    assert by_line and not any(by_line)
+    assert report.where("check = 'duplicate_record'").first()["records"] == landed.where("source_file = 'f1.csv'").count()

@@ -112,6 +112,11 @@ def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int, end_id: int,
         best = distinct[chosen]
         if not len(best):
             break
+        # Most pairs are not chosen; their last bits tell nearly all of these apart without a search.
+        alike = np.zeros(1 << 16, dtype=bool)
+        alike[best & 0xFFFF] = True
+        maybe = np.flatnonzero(alike[pairs & 0xFFFF])
+        places, pairs = places[maybe], pairs[maybe]
         entry = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
         new_symbol = np.full(len(symbols), -1, dtype=np.int32)
         hit = best[entry] == pairs

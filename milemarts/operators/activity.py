@@ -6,11 +6,10 @@ across periods, and a rolled-up column is labelled by a flag rather than by its
 value. Periods are calendar buckets, not trailing windows, so weekly counts
 cannot be summed from daily ones and each grain is counted from the events.
 
-Events first become one row per period and user with the set of their segments,
-combined map-side, so a user holding a large share of the events shrinks to one
-row per task and period before the shuffle. Each user then adds one to every
-count they belong to. What is shuffled for the counts has no user ids: its size
-follows the calendar and the segments.
+Events are dealt to tasks by period and user as four narrow columns. Tasks that
+read events hold none of them back, however large their share of the input is.
+Each user then adds one to every count they belong to. What is shuffled for the
+counts has no user ids: its size follows the calendar and the segments.
 """
 
 from __future__ import annotations
@@ -76,10 +75,8 @@ def active_users(
         measure = F.hll_sketch_estimate(F.hll_union_agg("_users")).alias(count_name)
         agg = reduced.groupingSets(sets, "_p", d1, d2).agg(measure, F.grouping(d1).alias("_g1"), F.grouping(d2).alias("_g2"))
     else:
-        # One row per period and user, with the segments they were active in.
-        users = df.groupBy("_p", "user_id").agg(F.collect_set(F.struct(F.col(d1).alias("a"), F.col(d2).alias("b"))).alias("_in"))
-        agg = users.select("_p", "user_id", F.inline(_counted_in("_in"))).groupBy("_p", "_g1", "_g2", F.col("a").alias(d1), F.col("b").alias(d2))
-        agg = agg.agg(F.count("user_id").alias(count_name))
+        agg = _segment_counts(df.select("_p", "user_id", F.col(d1).alias("a"), F.col(d2).alias("b")))
+        agg = agg.select("_p", "_g1", "_g2", F.col("a").alias(d1), F.col("b").alias(d2), F.col("n").alias(count_name))
     labelled = [
         F.when(F.col("_g1") == 1, F.lit(all_label)).otherwise(F.col(d1)).alias(d1),
         F.when(F.col("_g2") == 1, F.lit(all_label)).otherwise(F.col(d2)).alias(d2),
@@ -90,19 +87,35 @@ def active_users(
     return agg.select(*period_out, *labelled, F.col(count_name), cal.yyyymmdd(F.col("_p")).alias("dt"))
 
 
-def _counted_in(segments: str) -> Column:
-    """The rows of the result that count a user: each segment once, each value of both columns once, and the total."""
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in the same task, over all of the session's shuffle partitions.
 
-    def cell(a: Column, b: Column, g1: int, g2: int) -> Column:
-        return F.struct(a.alias("a"), b.alias("b"), F.lit(g1).alias("_g1"), F.lit(g2).alias("_g2"))
+    Small partitions are not merged by their shuffled size: narrow rows take
+    many times that size once a task holds them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _segment_counts(rows: DataFrame) -> DataFrame:
+    """Distinct users per period for each pair (a, b), each a, each b and in all; ``_g1`` and ``_g2`` mark what is rolled up."""
+    active = deal(rows, "_p", "user_id").distinct()
+    user = ["_p", "user_id"]
 
-    none = F.lit(None).cast("string")
-    return F.concat(
-        F.transform(segments, lambda s: cell(s["a"], s["b"], 0, 0)),
-        F.transform(F.array_distinct(F.col(f"{segments}.a")), lambda a: cell(a, none, 0, 1)),
-        F.transform(F.array_distinct(F.col(f"{segments}.b")), lambda b: cell(none, b, 1, 0)),
-        F.array(cell(none, none, 1, 1)),
+    def first(keys: list[str], *order: str) -> Column:
+        """Whether a row is the one that counts its user under ``keys``."""
+        return (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1) & F.col("user_id").isNotNull()
+
+    marked = active.select(
+        "_p", "a", "b", "user_id", first([*user, "a"], "b").alias("of_a"), first([*user, "b"], "a").alias("of_b"), first(user, "a", "b").alias("of_all")
     )
+    counts = marked.groupBy("_p", "a", "b").agg(F.count("user_id").alias("n"), *[F.count_if(c).alias(c) for c in ("of_a", "of_b", "of_all")])
+
+    def cell(a: Column, b: Column, g1: int, g2: int, n: str) -> Column:
+        return F.struct(a.alias("a"), b.alias("b"), F.lit(g1).alias("_g1"), F.lit(g2).alias("_g2"), F.col(n).alias("n"))
+
+    a, b, none = F.col("a"), F.col("b"), F.lit(None).cast("string")
+    cells = F.array(cell(a, b, 0, 0, "n"), cell(a, none, 0, 1, "of_a"), cell(none, b, 1, 0, "of_b"), cell(none, none, 1, 1, "of_all"))
+    return counts.select("_p", F.inline(cells)).groupBy("_p", "_g1", "_g2", "a", "b").agg(F.sum("n").alias("n"))
 
 
 def segment_active_users(fact: DataFrame, grain: str, country: str = ALL_LABEL, transaction_category: str = ALL_LABEL) -> DataFrame:

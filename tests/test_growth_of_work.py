@@ -61,6 +61,22 @@ def test_active_users_shuffle_one_row_per_user_and_period(events):
     assert {r.dau for r in mart.where("event_date_utc = '2025-03-05'").collect()} == {3}
 
 
+def holds_input(df) -> bool:
+    """Whether a task that reads the input collects rows of it before they are shuffled."""
+    plan = plan_of(df)
+    return "Aggregate" in plan[plan.rindex("Exchange") :]
+
+
+def test_active_users_are_counted_after_the_shuffle(spark):
+    rows = [("u1", "food", "SG"), ("u1", "food", "SG"), ("u1", "fuel", "SG"), ("u1", "food", "TH"), ("u2", "fuel", "SG"), (None, "food", "SG")]
+    events = spark.createDataFrame(rows, "user_id string, transaction_category string, country string").withColumn("event_date_utc", F.lit("2025-03-01").cast("date"))
+    mart = activity.active_users(events, "day")
+    assert not holds_input(mart)
+    assert {(r.transaction_category, r.country): r.dau for r in mart.collect()} == {
+        ("food", "SG"): 1, ("fuel", "SG"): 2, ("food", "TH"): 1, ("food", "all"): 1, ("fuel", "all"): 2, ("all", "SG"): 2, ("all", "TH"): 1, ("all", "all"): 2
+    }
+
+
 def test_refresh_reports_from_the_stored_fact_alone(spark, landed, tmp_path):
     landed.write.parquet(str(tmp_path / "landed"))
     report = incremental.refresh(spark, str(tmp_path / "store"), spark.read.parquet(str(tmp_path / "landed")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milemarts.operators import fact
+from milemarts.operators.activity import deal
 
 EVENT_COLUMNS = ["event_time", "user_id", "event_type", "transaction_category", "miles_amount", "platform", "utm_source", "country"]
 
@@ -18,8 +19,9 @@ def dedup_events(raw: DataFrame) -> DataFrame:
     such rows must also come from the same line of the same file.
     """
     unsure = F.col("user_id").isNull() | F.col("event_time").isNull()
-    place = F.when(unsure, F.struct("source_file", "line_no"))
-    events = raw.groupBy(*EVENT_COLUMNS, place.alias("place")).agg(
+    placed = raw.withColumn("place", F.when(unsure, F.struct("source_file", "line_no")))
+    # Few rows repeat, so they are dealt out before they are counted: a task that reads them would keep nearly all of its own.
+    events = deal(placed, "event_time", "user_id", "place").groupBy(*EVENT_COLUMNS, "place").agg(
         F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("deliveries")
     )
     return fact.clean_events(events, keep=("first_received_at", "deliveries")).drop("dt")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milemarts import schema as S
-from milemarts.operators import activity, fact, load, quality, sessions
+from milemarts.operators import activity, deliveries, fact, load, quality, sessions
 from milemarts.plans import incremental, resume, update
 
 
@@ -77,6 +77,13 @@ def test_active_users_are_counted_after_the_shuffle(spark):
     }
 
 
+def test_deliveries_are_counted_after_the_shuffle(landed):
+    raw = load.load_raw_events(landed)
+    found = deliveries.dedup_events(raw.unionByName(raw))
+    assert not holds_input(found) and plan_of(found).count("Exchange") == 1
+    assert {r.deliveries for r in found.collect()} == {2} and found.count() == landed.count()
+
+
 def test_refresh_reports_from_the_stored_fact_alone(spark, landed, tmp_path):
     landed.write.parquet(str(tmp_path / "landed"))
     report = incremental.refresh(spark, str(tmp_path / "store"), spark.read.parquet(str(tmp_path / "landed")))

@@ -72,8 +72,10 @@ def stream_event_fact(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
     """
     fact_rows = fact.clean_events(load.load_raw_events(stream))
     bad_rows = load.quarantine_bad_events(stream)
+    # As in the batch tables, a day's rows go to few tasks, and a task sorts no more than its part of the days.
     fact_q = (
-        fact_rows.writeStream.format("parquet")
+        fact_rows.hint("rebalance", "dt")
+        .writeStream.format("parquet")
         .partitionBy("dt")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "fact"))
         .trigger(availableNow=True)

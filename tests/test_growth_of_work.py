@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milemarts import schema as S
 from milemarts.operators import activity, deliveries, fact, load, quality, sessions
 from milemarts.plans import incremental, resume, update
+from milemarts.streaming import streams
 
 
 def plan_of(df) -> str:
@@ -84,6 +85,14 @@ def test_deliveries_are_counted_after_the_shuffle(landed):
     assert {r.deliveries for r in found.collect()} == {2} and found.count() == landed.count()
 
 
+def test_streamed_days_are_not_scattered_over_tasks(spark, landed, tmp_path):
+    for part in range(3):
+        landed.coalesce(1).write.mode("append").parquet(str(tmp_path / "landed"))
+    found = streams.stream_event_fact(spark, streams.landed_stream(spark, str(tmp_path / "landed")), str(tmp_path / "out"))
+    assert found.count() == 3 * landed.count()
+    assert len(found.inputFiles()) == 6
+
+
 def test_refresh_reports_from_the_stored_fact_alone(spark, landed, tmp_path):
     landed.write.parquet(str(tmp_path / "landed"))
     report = incremental.refresh(spark, str(tmp_path / "store"), spark.read.parquet(str(tmp_path / "landed")))

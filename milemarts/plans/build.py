@@ -113,7 +113,7 @@ def build_marts(
     # it is not partitioned.
     segments = _store(
         spark,
-        fact_cols.select("event_date_utc", "user_id", "country", "transaction_category").distinct(),
+        activity.deal(fact_cols.select("event_date_utc", "user_id", "country", "transaction_category"), "event_date_utc", "user_id").distinct(),
         out_dir,
         "_user_day_segments",
         False,

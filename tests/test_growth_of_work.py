@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milemarts import schema as S
 from milemarts.operators import activity, deliveries, fact, load, quality, sessions
-from milemarts.plans import incremental, resume, update
+from milemarts.plans import build, incremental, resume, update
 from milemarts.streaming import streams
 
 
@@ -85,6 +85,13 @@ def test_deliveries_are_counted_after_the_shuffle(landed):
     assert {r.deliveries for r in found.collect()} == {2} and found.count() == landed.count()
 
 
+def test_build_finds_active_days_after_the_shuffle(spark, landed, tmp_path, monkeypatch):
+    stored, store = {}, build._store
+    monkeypatch.setattr(build, "_store", lambda spark, df, out, name, *rest: store(spark, stored.setdefault(name, df), out, name, *rest))
+    build.build_marts(spark, landed, str(tmp_path))
+    assert not holds_input(stored["_user_day_segments"])
+
+
 def test_streamed_days_are_not_scattered_over_tasks(spark, landed, tmp_path):
     for part in range(3):
         landed.coalesce(1).write.mode("append").parquet(str(tmp_path / "landed"))

@@ -10,6 +10,7 @@ and stay whole. The ids are those of encoding each text as a whole.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
@@ -19,7 +20,7 @@ import pyarrow as pa
 
 from milemarts.llm.words import NOT_BLANK, Texts, byte_class, texts_of
 
-#: Distinct pieces a worker remembers before it starts anew.
+#: Distinct pieces a worker remembers before it forgets those that did not come up again.
 REMEMBERED = 400_000
 #: Bytes given to the tokenizer as one text.
 JOINED_BYTES = 1 << 15
@@ -93,6 +94,19 @@ class WordEncoder:
         self.ids = np.zeros(1 << 20, dtype=np.uint16 if len(self.token_bytes) <= 1 << 16 else np.uint32)
         self.used = 0
         self.bounds = np.zeros(1 << 20, dtype=np.int64)
+        self.again = np.zeros(1 << 20, dtype=bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the pieces that came up again since the last time, unless they alone fill half of the memory."""
+        kept = np.flatnonzero(self.again[: len(self.known)])
+        if len(kept) > REMEMBERED // 2:
+            return self._forget()
+        pieces, begin = list(self.known), self.bounds[kept]
+        count = self.bounds[kept + 1] - begin
+        out_at = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.repeat(begin - out_at[:-1], count) + np.arange(out_at[-1])]
+        self._forget()
+        self._remember([pieces[i] for i in kept.tolist()], ids, count)
 
     def _remember(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
         at = len(self.known)
@@ -100,6 +114,7 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while at + len(pieces) >= len(self.bounds):
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
+            self.again = np.concatenate([self.again, np.zeros_like(self.again)])
         self.ids[self.used : self.used + len(ids)] = ids
         self.bounds[at + 1 : at + 1 + len(pieces)] = self.used + np.cumsum(counts)
         self.used += len(ids)
@@ -145,16 +160,16 @@ class WordEncoder:
         if not len(texts.data):
             return np.zeros(0, self.ids.dtype), np.zeros(len(texts.offsets), np.int64)
         if len(self.known) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         bounds, joinable = self._pieces(texts)
         pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(texts.data)))
         coded = pieces.dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         can_join = np.zeros(len(distinct), dtype=bool)
         can_join[which] = joinable  # the same piece may also open a text, where it reads the same
-        get = self.known.get
-        entry = np.array([get(p, -1) for p in distinct], dtype=np.int64)
+        entry = np.fromiter(map(self.known.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
         new = entry < 0
+        self.again[entry[~new]] = True
         join, alone = np.flatnonzero(new & can_join), np.flatnonzero(new & ~can_join)
         at = len(self.known)
         entry[join] = at + np.arange(len(join))

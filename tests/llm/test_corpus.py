@@ -79,6 +79,23 @@ def test_source_targets_share_what_is_cut_off(spark):
     assert found == pytest.approx({"a": 30.0, "b": 1480 * 2 / 3, None: 1480 / 3})
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_encoder_forgets_only_words_that_did_not_come_up_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "REMEMBERED", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    learnt, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda joined, *rest: (learnt.extend(joined), learn(joined, *rest)))
+    for n in range(12):
+        text = "the common words stay known " + " ".join(f"rare{n}x{i}" for i in range(15))
+        ids, _ = encoder.encode(texts_of(pa.array([text])))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert learnt.count(" common") == 1
+    assert len(encoder.known) < 100 and " rare0" not in encoder.known
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_token_shards_hold_the_ids_of_whole_texts(spark, documents, tmp_path):
     from tokenizers import Tokenizer

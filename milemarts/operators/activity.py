@@ -30,6 +30,9 @@ DEFAULT_DIMS: tuple[str, str] = ("transaction_category", "country")
 # Small groups keep their few hashes only.
 SKETCH_LOG_K = 13
 
+# Tasks that hold dealt rows, for each of the session's shuffle partitions.
+TASKS_PER_PARTITION = 8
+
 
 def _period_frame(fact: DataFrame, grain: str) -> tuple[DataFrame, list[Column]]:
     """The fact with a ``_p`` period key and the output period columns."""
@@ -88,26 +91,27 @@ def active_users(
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows with equal ``keys`` in the same task, over all of the session's shuffle partitions.
+    """Rows with equal ``keys`` in the same task, over several times the session's shuffle partitions.
 
-    Small partitions are not merged by their shuffled size: narrow rows take
-    many times that size once a task holds them.
+    Narrow rows take many times their shuffled size once a task holds them. So
+    partitions are finer than for other rows, and small ones are not merged.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _segment_counts(rows: DataFrame) -> DataFrame:
     """Distinct users per period for each pair (a, b), each a, each b and in all; ``_g1`` and ``_g2`` mark what is rolled up."""
     active = deal(rows, "_p", "user_id").distinct()
-    user = ["_p", "user_id"]
 
-    def first(keys: list[str], *order: str) -> Column:
-        """Whether a row is the one that counts its user under ``keys``."""
-        return (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1) & F.col("user_id").isNotNull()
+    def firsts(x: str, y: str) -> tuple[Column, Column]:
+        """Whether a row is the one that counts its user in all, and under its ``x``. Both take one sort."""
+        rows = Window.partitionBy("_p", "user_id").orderBy(x, y)
+        of_all = F.row_number().over(rows) == 1
+        of_x = of_all | ~F.col(x).eqNullSafe(F.lag(x).over(rows))
+        return of_all & F.col("user_id").isNotNull(), of_x & F.col("user_id").isNotNull()
 
-    marked = active.select(
-        "_p", "a", "b", "user_id", first([*user, "a"], "b").alias("of_a"), first([*user, "b"], "a").alias("of_b"), first(user, "a", "b").alias("of_all")
-    )
+    (of_all, of_a), (_, of_b) = firsts("a", "b"), firsts("b", "a")
+    marked = active.select("_p", "a", "b", "user_id", of_a.alias("of_a"), of_b.alias("of_b"), of_all.alias("of_all"))
     counts = marked.groupBy("_p", "a", "b").agg(F.count("user_id").alias("n"), *[F.count_if(c).alias(c) for c in ("of_a", "of_b", "of_all")])
 
     def cell(a: Column, b: Column, g1: int, g2: int, n: str) -> Column:

@@ -78,6 +78,13 @@ def test_active_users_are_counted_after_the_shuffle(spark):
     }
 
 
+def test_active_users_are_counted_in_small_tasks_with_two_sorts(spark, events):
+    plan = plan_of(activity.active_users(events, "day", dims=("platform", "country")))
+    (dealt,) = re.findall(r"hashpartitioning\(_p#\d+, user_id#\d+, (\d+)\)", plan)
+    assert int(dealt) >= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+
+
 def test_deliveries_are_counted_after_the_shuffle(landed):
     raw = load.load_raw_events(landed)
     found = deliveries.dedup_events(raw.unionByName(raw))

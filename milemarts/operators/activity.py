@@ -31,7 +31,7 @@ DEFAULT_DIMS: tuple[str, str] = ("transaction_category", "country")
 SKETCH_LOG_K = 13
 
 # Tasks that hold dealt rows, for each of the session's shuffle partitions.
-TASKS_PER_PARTITION = 8
+TASKS_PER_PARTITION = 4
 
 
 def _period_frame(fact: DataFrame, grain: str) -> tuple[DataFrame, list[Column]]:

@@ -75,7 +75,7 @@ def fixed_stamp(spark: SparkSession, as_of: _dt.datetime | Column | None) -> Col
     return load.as_of_literal(as_of)
 
 
-def _as_fact(period_table: DataFrame, start_col: str) -> DataFrame:
+def as_fact(period_table: DataFrame, start_col: str) -> DataFrame:
     """A per-user period table in the shape the growth and cohort code reads."""
     return period_table.select(F.col(start_col).alias("event_date_utc"), "user_id")
 
@@ -134,8 +134,8 @@ def build_marts(
     monthly = _store(spark, activity.user_activity(fact_cols, "month"), out_dir, "s_user_activity_m", True, stamp)
     written["s_user_activity_w"], written["s_user_activity_m"] = weekly, monthly
 
-    week_users = _as_fact(weekly, "week_start_date")
-    month_users = _as_fact(monthly, "month_start_date")
+    week_users = as_fact(weekly, "week_start_date")
+    month_users = as_fact(monthly, "month_start_date")
     written["s_user_retention_w"] = _store(
         spark, growth.growth_accounting(week_users, "week"), out_dir, "s_user_retention_w", True, stamp
     )

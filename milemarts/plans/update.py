@@ -2,15 +2,15 @@
 
 Every count in the marts is a sum over users: what one user adds to the active
 users, growth counts and cohorts depends on that user's active days alone. So
-only users with a new active day (or a new country or category on one) are
-looked at. What they added before is subtracted, what they add now is added,
-however far apart old and new events lie. A late event costs as much as any
-other: it restates no period in which nothing changed.
+only users with new events are looked at. What they added before is subtracted,
+what they add now is added, however far apart old and new events lie. Active
+users are restated only in weeks and months with new events.
 
-The other tables are merged: new records are added to the raw table and the
-fact, whose stored partitions are not touched; totals per user and period are
-added up for the periods that have new events; lifetimes and profiles are
-merged in the parts of the user tables that hold a changed user.
+New records are added to the raw table and the fact, whose stored partitions are
+not touched. They are then summed up once per user, day and segment, and these
+much fewer rows give all totals: those per user and period are added up for the
+periods that have new events; lifetimes and profiles are merged in the parts of
+the user tables that hold a changed user.
 
 All tables of a run are published together (see ``sources.versions``), with the
 landing time up to which records are loaded. A run that fails changes nothing
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from milemarts.functions import calendar as cal
 from milemarts.functions import numeric as num
 from milemarts.functions.calendar import Grain, grain_of
+from milemarts.functions.cleaning import NULL_LABEL
 from milemarts.functions.numeric import exact_sum
 from milemarts.operators import activity, cohorts, fact, growth, load
 from milemarts.plans import build, incremental
@@ -43,6 +44,7 @@ TABLES = tuple(name for name, _ in build.TABLES if name != "dim_date")
 
 _GRAINS = (("day", "d"), ("week", "w"), ("month", "m"))
 _SEGMENT = ["event_date_utc", "user_id", "country", "transaction_category"]
+_TOTALS = ["total_event_count", "total_miles_amount"]
 _STATUSES = ["new_user_count", "retained_user_count", "resurrected_user_count", "churned_user_count"]
 #: Marks subtotals until they are shown; a data value may read like their label.
 _SUBTOTAL = "\x00"
@@ -54,13 +56,15 @@ def read_mart(store: Store, name: str) -> DataFrame:
     return store.read(name).drop("user_part")
 
 
-def restate(stored: DataFrame | None, before: DataFrame, now: DataFrame, counts: list[str]) -> DataFrame:
+def restate(stored: DataFrame | None, before: DataFrame | None, now: DataFrame, counts: list[str]) -> DataFrame:
     """Counts per key after some users changed: ``stored`` less what they added before, plus what they add now.
 
     Keys are all columns but ``counts``; those whose counts are all 0 are left out.
     """
     keys = [c for c in now.columns if c not in counts]
-    rows = now.unionByName(before.select(*keys, *[(-F.col(c)).alias(c) for c in counts]))
+    rows = now
+    if before is not None:
+        rows = rows.unionByName(before.select(*keys, *[(-F.col(c)).alias(c) for c in counts]))
     if stored is not None:
         rows = rows.unionByName(stored.select(*keys, *counts))
     sums = rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
@@ -76,13 +80,26 @@ def _parts_of(rows: DataFrame, column: str) -> list[str | None]:
     return [r[0] for r in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
-def _merge_parts(change: Change, name: str, new: DataFrame, part_column: str, merge, stamp: Column) -> None:
-    """Merge ``new`` into the partitions of a table that it touches, and write only these."""
-    stored = change.before.read(name, _parts_of(new, part_column))
+def _merge_parts(change: Change, name: str, new: DataFrame, parts: list[str | None], part_column: str, merge, stamp: Column) -> None:
+    """Merge ``new`` into ``parts``, the partitions of a table that it touches, and write only these."""
+    stored = change.before.read(name, parts)
     merged = merge(new if stored is None else stored.select(*new.columns).unionByName(new))
     change.replace_parts(name, merged.withColumn("etl_at_utc", stamp), part_column)
 
 
+def _day_totals(events: DataFrame) -> DataFrame:
+    """Event count and miles per user, day and segment. Events without a date count as a day of their own."""
+    dealt = activity.deal(events.select(*_SEGMENT, "miles_amount"), "event_date_utc", "user_id")
+    return dealt.groupBy(*_SEGMENT).agg(F.count(F.lit(1)).alias("total_event_count"), exact_sum(F.col("miles_amount")).alias("total_miles_amount"))
+
+
+def _period_totals(days: DataFrame, grain: Grain) -> DataFrame:
+    """Dated day totals as rows of the table with a row per user and period, to be added up."""
+    start = grain.start(F.col("event_date_utc"))
+    dated = days.where(F.col("event_date_utc").isNotNull())
+    return dated.select(start.alias(grain.start_col), grain.label(start).alias(grain.label_col), "user_id", *_TOTALS, cal.yyyymmdd(start).alias("dt"))
+
+
 def _add_totals(grain: Grain):
     """Sum event counts and miles per user and period."""
 
@@ -93,18 +110,13 @@ def _add_totals(grain: Grain):
     return merge
 
 
-def _changed_users(change: Change, new_fact: DataFrame, parts: int, work: str) -> tuple[DataFrame, DataFrame]:
-    """Active days, by segment, of the users who have new ones: those known before, and all of them now."""
-    spark, store = change.before.spark, change.before
-    stored = lambda df, name: (df.write.parquet(f"{work}/{name}"), spark.read.parquet(f"{work}/{name}"))[1]
-    days = stored(new_fact.select(*_SEGMENT).distinct().withColumn("user_part", _user_part(parts)), "days")
-    known = store.read("_user_days", _parts_of(days, "user_part"))
-    known = days.limit(0) if known is None else known.select(*days.columns)
-    # Events without a date count as a day of their own.
-    same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in _SEGMENT]
-    fresh = change.add("_user_days", days.join(known.select(*[F.col(c).alias(f"known_{c}") for c in _SEGMENT]), same, "left_anti"), "user_part")
-    before = stored(known.join(fresh.select("user_id").distinct(), "user_id", "left_semi").select(*_SEGMENT), "before")
-    return before, before.unionByName(fresh.select(*_SEGMENT))
+def _near(days: DataFrame) -> Column:
+    """Whether a date lies in the week or month of one of ``days``, or is missing. Other periods keep their active users."""
+    date = F.col("event_date_utc")
+    week, month = [F.unix_date(grain_of(grain).start(date)) for grain, _ in _GRAINS[1:]]
+    # One number per week and month with new events.
+    starts = [r[0] for r in days.where(date.isNotNull()).select(F.explode(F.array(week, month))).distinct().collect()]
+    return date.isNull() | week.isin(starts) | month.isin(starts)
 
 
 def _cohort_cells(days: DataFrame, grain: Grain) -> DataFrame:
@@ -118,22 +130,36 @@ def _triangle(cells: DataFrame, grain: Grain) -> DataFrame:
     return sized.withColumn("retention_rate", num.rate(F.col("retained_users"), F.col("cohort_size")))
 
 
-def _update_counts(change: Change, before: DataFrame, now: DataFrame, stamp: Column) -> None:
-    """Restate all counts of users. These tables have a row per period and segment, whatever the number of users."""
+def _update_counts(change: Change, days: DataFrame, parts: list[str | None], stamp: Column, work: str) -> None:
+    """Restate all counts of the users with new ``days``. These tables have a row per period and segment, whatever the number of users."""
     store, run_day = change.before, cal.yyyymmdd(cal.utc_date(stamp))
+    stored = lambda df, name: (df.write.parquet(f"{work}/{name}"), store.spark.read.parquet(f"{work}/{name}"))[1]
+    users = stored(days.select("user_id").distinct(), "users")
+    of_users = lambda rows: None if rows is None else rows.join(users, "user_id", "left_semi")
+    changes = lambda count, before, now: (None if before is None else count(before), count(now))
+
+    now, before = days.select(*_SEGMENT), of_users(store.read("_user_days", parts))
+    if before is not None:
+        before = stored(before.where(_near(days)).select(*_SEGMENT), "before")
+        now = before.unionByName(now)
     for grain, suffix in _GRAINS:
-        count = lambda days: activity.active_users(days, grain, all_label=_SUBTOTAL)
-        counted = change.replace(f"_active_{suffix}", restate(store.read(f"_active_{suffix}"), count(before), count(now), [f"{suffix}au"]))
+        count = lambda rows: activity.active_users(rows, grain, all_label=_SUBTOTAL)
+        counted = change.replace(f"_active_{suffix}", restate(store.read(f"_active_{suffix}"), *changes(count, before, now), [f"{suffix}au"]))
         labels = {c: F.when(F.col(c) == _SUBTOTAL, activity.ALL_LABEL).otherwise(F.col(c)) for c in activity.DEFAULT_DIMS}
         change.replace(f"s_active_users_{suffix}", counted.withColumns(labels).withColumn("etl_at_utc", stamp))
     for grain, suffix in _GRAINS[1:]:
         g = grain_of(grain)
+        # Periods with activity are all that growth and cohorts need of a user.
+        before, now = [
+            None if rows is None else build.as_fact(of_users(rows), g.start_col) for rows in (of.read(f"s_user_activity_{suffix}") for of in (store, change))
+        ]
         # Churn is kept for every period, and shown up to the latest one with activity.
-        count = lambda days: growth.growth_accounting(days, g, churn_through=_FOREVER)
-        all_growth = change.replace(f"_growth_{suffix}", restate(store.read(f"_growth_{suffix}"), count(before), count(now), _STATUSES))
+        count = lambda rows: growth.growth_accounting(rows, g, churn_through=_FOREVER)
+        all_growth = change.replace(f"_growth_{suffix}", restate(store.read(f"_growth_{suffix}"), *changes(count, before, now), _STATUSES))
         latest = all_growth.where(F.greatest(*_STATUSES[:3]) > 0).agg(F.max(g.period_col)).scalar()
         change.replace(f"s_user_retention_{suffix}", all_growth.where(F.col(g.period_col) <= latest).withColumn("etl_at_utc", stamp))
-        cells = change.replace(f"_cohorts_{suffix}", restate(store.read(f"_cohorts_{suffix}"), _cohort_cells(before, g), _cohort_cells(now, g), ["retained_users"]))
+        cells = restate(store.read(f"_cohorts_{suffix}"), *changes(lambda rows: _cohort_cells(rows, g), before, now), ["retained_users"])
+        cells = change.replace(f"_cohorts_{suffix}", cells)
         change.replace(f"s_user_retention_triangle_{suffix}", _triangle(cells, g).withColumn("dt", run_day).withColumn("etl_at_utc", stamp))
 
 
@@ -166,15 +192,21 @@ def load_new(
     raw = change.add("raw_events_d", load.load_raw_events(landed, as_of=stamp), "dt")
     new_fact = change.add("fct_events_d", fact.clean_events(raw).withColumn("etl_at_utc", stamp), "dt")
 
-    for grain, suffix in _GRAINS[1:]:
-        _merge_parts(change, f"s_user_activity_{suffix}", activity.user_activity(new_fact, grain), "dt", _add_totals(grain_of(grain)), stamp)
     split = lambda rows: rows.withColumn("user_part", _user_part(parts))
+    days = change.add("_user_days", split(_day_totals(new_fact)), "user_part")
+    for grain, suffix in _GRAINS[1:]:
+        g = grain_of(grain)
+        totals = _period_totals(days, g)
+        _merge_parts(change, f"s_user_activity_{suffix}", totals, _parts_of(totals, "dt"), "dt", _add_totals(g), stamp)
+    date, touched = F.col("event_date_utc"), _parts_of(days, "user_part")
+    lives = days.select("user_id", date.alias("first_event_date"), date.alias("last_event_date"), *_TOTALS, "user_part")
     lifetimes = lambda rows: split(incremental.fold_lifetimes(rows)).withColumn("dt", cal.iso_date(cal.utc_date(stamp)))
-    _merge_parts(change, "s_user_total_activity_d", split(activity.user_lifetime(new_fact)), "user_part", lifetimes, stamp)
+    _merge_parts(change, "s_user_total_activity_d", lives, touched, "user_part", lifetimes, stamp)
     profiles = lambda rows: split(incremental.merge_profiles(rows))
-    _merge_parts(change, "dim_users", split(fact.user_dimension(raw)), "user_part", profiles, stamp)
+    identified = _parts_of(days.where(F.col("user_id") != NULL_LABEL), "user_part")
+    _merge_parts(change, "dim_users", split(fact.user_dimension(raw)), identified, "user_part", profiles, stamp)
 
-    _update_counts(change, *_changed_users(change, new_fact, parts, work), stamp)
+    _update_counts(change, days, touched, stamp, work)
     loaded = {} if latest is None else {"loaded_until": str(latest + 1)}
     return store, change.publish(user_parts=str(parts), **loaded)
 

@@ -74,11 +74,12 @@ class Store:
 
     def read(self, name: str, parts: list[str | None] | None = None) -> DataFrame | None:
         """A table, or only the named partitions of it; None if it was never written."""
-        frames = [self._frame(p, parts) for p in self.pieces.get(name, [])]
-        out = frames[0] if frames else None
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        return self._union(self.pieces.get(name, []), parts)
+
+    def _union(self, pieces: list[Piece], parts: list[str | None] | None = None) -> DataFrame | None:
+        """The rows of all ``pieces``; columns that a later write added are NULL in earlier ones."""
+        frames = [self._frame(p, parts) for p in pieces]
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames) if frames else None
 
     def change(self) -> Change:
         """Start a run's writes."""
@@ -91,6 +92,10 @@ class Change:
     def __init__(self, store: Store):
         self.before, self.pieces = store, {name: list(pieces) for name, pieces in store.pieces.items()}
 
+    def read(self, name: str) -> DataFrame | None:
+        """A table as it will be once the writes so far are published."""
+        return self.before._union(self.pieces.get(name, []))
+
     def _write(self, name: str, rows: DataFrame, part_column: str | None) -> tuple[Piece, DataFrame]:
         folder = f"{name}/{uuid.uuid4().hex}"
         if part_column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milemarts import schema as S
 from milemarts.operators import activity, deliveries, fact, load, quality, sessions
 from milemarts.plans import build, incremental, resume, update
+from milemarts.sources.versions import Change
 from milemarts.streaming import streams
 
 
@@ -47,6 +48,19 @@ def test_ingest_loads_many_landing_days_together(spark, landed, tmp_path):
         assert loaded.exceptAll(load.load_raw_events(landed, as_of=stamp)).isEmpty() and loaded.count() == landed.count()
 
 
+def test_update_sums_new_events_up_once(spark, landed, tmp_path, monkeypatch):
+    readers, write = set(), Change._write
+
+    def noted(change, name, rows, part_column):
+        if any("/fct_events_d/" in file for file in rows.inputFiles()):
+            readers.add(name)
+        return write(change, name, rows, part_column)
+
+    monkeypatch.setattr(Change, "_write", noted)
+    update.load_new(spark, landed, str(tmp_path))
+    assert readers == {"_user_days"}
+
+
 def test_releases_compare_no_versions(spark, landed, tmp_path, monkeypatch):
     def unwanted(*_):
         raise AssertionError("nobody reads what changed between releases")
